@@ -189,7 +189,7 @@ def band_report(scores: DataFrame, summary: DataFrame | None = None) -> DataFram
 
 
 def recency_band(weighted: DataFrame, keys: Sequence[str], cfg: BandConfig = DEFAULT_CONFIG,
-                 known_groups: int | None = None) -> DataFrame:
+                 known_groups: int | None = None, extra_aggs: Sequence = ()) -> DataFrame:
     """Trimmed, recency-weighted band per group, without targets or overrides.
 
     One row per group with at least one survivor: ``lower_bound``, ``upper_bound`` (NULL with
@@ -200,6 +200,97 @@ def recency_band(weighted: DataFrame, keys: Sequence[str], cfg: BandConfig = DEF
         weighted_mean("price", "weight").alias("_m"),
         F.stddev_samp("price").alias("_s"),
         F.count(F.lit(1)).alias("survivors"),
+        *extra_aggs,
     )
     lo, hi = final_band(F.col("_m"), F.col("_s"), cfg)
-    return stats.select(*keys, lo.alias("lower_bound"), hi.alias("upper_bound"), "survivors")
+    extra = [c for c in stats.columns if c not in (*keys, "_m", "_s", "survivors")]
+    return stats.select(*keys, lo.alias("lower_bound"), hi.alias("upper_bound"), "survivors", *extra)
+
+
+def converged_trim(weighted: DataFrame, cfg: BandConfig = DEFAULT_CONFIG, max_rounds: int = 50,
+                   key: str = KEY) -> DataFrame:
+    """Repeat the trim per group until a round drops nothing, the deviation is undefined, or
+    ``max_rounds`` ran; then the band of the survivors.
+
+    Each round is one aggregation and one broadcast join over the current rows, which are
+    checkpointed between rounds so the lineage stays one round deep. A group that dropped
+    nothing in a round would drop nothing again, so rounds continue while any group changes.
+    ``rounds`` counts the rounds in which a group dropped at least one row.
+    """
+    from pricebands.plans.materialize import checkpoint_small
+
+    current = checkpoint_small(weighted.select(key, "price", "weight"))
+    rounds = None
+    for _ in range(max_rounds):
+        k_lo, k_hi = cfg.trim_sigmas
+        stats = current.groupBy(key).agg(
+            weighted_mean("price", "weight").alias("_m"), F.stddev_samp("price").alias("_s"),
+            F.count(F.lit(1)).alias("_before"),
+        )
+        lo, hi = sigma_band("_m", "_s", k_lo, k_hi)
+        limits = stats.select(key, lo.alias("_lo"), hi.alias("_hi"), F.col("_s").isNull().alias("_stop"), "_before")
+        limits = checkpoint_small(limits)
+        joined = current.join(checked_broadcast(limits, cfg.broadcast_max_rows), key, "inner")
+        kept = checkpoint_small(
+            joined.where(F.col("_stop") | F.col("price").between(F.col("_lo"), F.col("_hi"))).select(key, "price", "weight")
+        )
+        after = kept.groupBy(key).agg(F.count(F.lit(1)).alias("_after"))
+        dropped = limits.join(after, key, "left").select(
+            key, (F.col("_before") - F.coalesce(F.col("_after"), F.lit(0)) > 0).cast("int").alias("_dropped")
+        )
+        if rounds is None:
+            rounds = checkpoint_small(dropped.withColumnRenamed("_dropped", "rounds"))
+        else:
+            rounds = checkpoint_small(rounds.join(dropped, key, "full").select(
+                key, (F.coalesce(F.col("rounds"), F.lit(0)) + F.coalesce(F.col("_dropped"), F.lit(0))).alias("rounds")
+            ))
+        current = kept
+        if dropped.where(F.col("_dropped") > 0).limit(1).count() == 0:
+            break
+    stats = current.groupBy(key).agg(
+        weighted_mean("price", "weight").alias("_m"), F.stddev_samp("price").alias("_s"),
+        F.count(F.lit(1)).alias("survivors"),
+    )
+    lo_b, hi_b = final_band(F.col("_m"), F.col("_s"), cfg)
+    out = stats.select(key, lo_b.alias("lower_bound"), hi_b.alias("upper_bound"), "survivors")
+    return out.join(rounds, key, "left").select(
+        key, "lower_bound", "upper_bound", "survivors", F.coalesce(F.col("rounds"), F.lit(0)).cast("int").alias("rounds")
+    )
+
+
+def override_effect(before: DataFrame, after: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Per overridden variant with a band: the bounds before and after its factors."""
+    b = before.select(KEY, F.col("lower_bound").alias("lower_before"), F.col("upper_bound").alias("upper_before")).distinct()
+    a = after.select(KEY, F.col("lower_bound").alias("lower_after"), F.col("upper_bound").alias("upper_after")).distinct()
+    rules = overrides.select(KEY, "lower_factor", "upper_factor")
+    out = rules.join(b, KEY, "inner").join(a, KEY, "inner")
+    return out.select(
+        KEY, "lower_factor", "upper_factor", "lower_before", "upper_before", "lower_after", "upper_after",
+        (F.col("lower_after") > F.col("upper_after")).alias("inverted"),
+    )
+
+
+def quality_funnel(posts: DataFrame, targets: DataFrame, limits: DataFrame,
+                   cfg: BandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Per variant: listings loaded, clean, matched to a target, and kept by the trim.
+
+    One pass over the listings: each is flagged clean, matched (its variant and family have a
+    target) and within its variant's trim limits, and the flags are counted per variant.
+    """
+    from pricebands.operators.cleaning import is_clean
+
+    pairs = targets.select(KEY, "phone_id").distinct().withColumn("_matched", F.lit(True))
+    rows = (
+        posts.where(F.col(KEY).isNotNull())
+        .select(KEY, "phone_id", "price", is_clean(cfg).alias("_clean"))
+        .join(checked_broadcast(pairs, cfg.broadcast_max_rows), [KEY, "phone_id"], "left")
+        .join(checked_broadcast(limits, cfg.broadcast_max_rows), KEY, "left")
+    )
+    matched = F.col("_clean") & F.col("_matched").isNotNull()
+    kept = matched & F.coalesce(F.col("price").between(F.col("_lo"), F.col("_hi")), F.lit(False))
+    return rows.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("loaded"),
+        F.count_if(F.col("_clean")).alias("cleaned"),
+        F.count_if(matched).alias("matched"),
+        F.count_if(kept).alias("trimmed"),
+    )

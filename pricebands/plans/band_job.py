@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricebands.config import DEFAULT_CONFIG, BandConfig
 from pricebands.operators.bands import (
     apply_trim,
+    trim_bounds,
     band_report,
     error_summary,
     estimate_bands,
@@ -98,6 +99,15 @@ class BandRun:
         return self._stage("weighted", lambda: add_recency_weights(
             self.enriched, self.cfg, anchor=latest_timestamp_value(self.enriched)))
 
+    @property
+    def trim_limits(self) -> DataFrame:
+        """Per targeted variant, the rounded trim limits ``_lo`` and ``_hi``."""
+        return self._stage("trim_limits", lambda: trim_bounds(self.weighted, [KEY], self.cfg))
+
+    @property
+    def bands_before_overrides(self) -> DataFrame:
+        return self._stage("bands_raw", lambda: estimate_bands(self.trimmed, None, self.cfg))
+
     @property
     def trimmed(self) -> DataFrame:
         return self._stage("trimmed", lambda: apply_trim(

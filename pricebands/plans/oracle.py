@@ -36,3 +36,8 @@ def reference_queries() -> list[str]:
     """Names of the queries that have a reference SQL statement."""
     folder = resources.files("pricebands.plans").joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql") and not p.name.startswith("_"))
+
+
+def needs_targets(name: str) -> bool:
+    """Whether the statement parses target bounds, and so fails on unparseable kept rows."""
+    return "band" in _NEEDS.get(name, ())

@@ -14,7 +14,11 @@ from pricebands.operators import bands as B
 from pricebands.operators import catalogue as C
 from pricebands.operators import cleaning as Q
 from pricebands.operators import stats as S
+from pricebands.operators import analytics as A
+from pricebands.operators import changes as CH
+from pricebands.operators import history as H
 from pricebands.plans.band_job import plan_band_run
+from pricebands.plans.materialize import checkpoint_small, spread
 from pricebands.sources.tables import read_inputs, read_table
 
 CFG = DEFAULT_CONFIG
@@ -87,13 +91,291 @@ def price_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_band_run(read_inputs(spark, data_dir), CFG).report
 
 
+def _clean(spark: SparkSession, data_dir: str, columns=None, materialize: bool = False) -> DataFrame:
+    """Clean listings (repeats stay); optionally narrowed and checkpointed for several passes."""
+    rows = A.clean_rows(_posts(spark, data_dir), CFG)
+    if columns:
+        rows = rows.select(*columns)
+    return checkpoint_small(spread(rows)) if materialize else rows
+
+
+def _weighted_clean(spark: SparkSession, data_dir: str, columns=(KEY, "price", "created_at")) -> DataFrame:
+    clean = _clean(spark, data_dir, list(columns), materialize=True)
+    return S.add_recency_weights(clean, CFG, anchor=S.latest_timestamp_value(clean))
+
+
+def _variant_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.recency_band(_weighted_clean(spark, data_dir), [KEY], CFG)
+
+
 def weighted_mean_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recency-weighted mean price per variant over clean listings."""
-    weighted = S.add_recency_weights(Q.load_and_clean(_posts(spark, data_dir), CFG), CFG)
-    return S.group_weighted_mean(weighted, [KEY])
+    return S.group_weighted_mean(_weighted_clean(spark, data_dir), [KEY])
 
 
 def variant_recency_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed recency-weighted band of every variant, without targets or overrides."""
-    weighted = S.add_recency_weights(Q.load_and_clean(_posts(spark, data_dir), CFG), CFG)
-    return B.recency_band(weighted, [KEY], CFG).withColumnRenamed("survivors", "preprocess_posts_count")
+    return _variant_bands(spark, data_dir).withColumnRenamed("survivors", "preprocess_posts_count")
+
+
+def family_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed recency-weighted band per catalogue family, pooling its variants."""
+    clean = _clean(spark, data_dir, [KEY, "price", "created_at"], materialize=True)
+    anchor = S.latest_timestamp_value(clean)
+    families = read_table(spark, data_dir, "phone_models").select(F.col("id").alias(KEY), F.col("phone_id"))
+    rows = clean.join(families, KEY, "inner")
+    weighted = S.add_recency_weights(rows, CFG, anchor=anchor)
+    bands = B.recency_band(weighted, ["phone_id"], CFG, extra_aggs=[F.count_distinct(KEY).alias("variants")])
+    return bands.select("phone_id", "lower_bound", "upper_bound", "variants", "survivors")
+
+
+def converged_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-sigma trim repeated per variant until stable, then the band of the survivors."""
+    return B.converged_trim(_weighted_clean(spark, data_dir), CFG)
+
+
+def monthly_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's band at the end of every month, from a six-month window."""
+    return H.monthly_band_history(_clean(spark, data_dir, [KEY, "price", "created_at"], materialize=True), CFG)
+
+
+def band_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of each variant's band midpoint."""
+    return H.band_month_over_month(checkpoint_small(monthly_band_history(spark, data_dir)))
+
+
+def band_forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each variant's band forecast for the month after the data ends."""
+    return H.forecast_next_month(checkpoint_small(monthly_band_history(spark, data_dir)))
+
+
+def listing_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct clean listing priced below, within or above its variant's band."""
+    clean = _clean(spark, data_dir, ["post_id", KEY, "price", "created_at"], materialize=True)
+    weighted = S.add_recency_weights(clean, CFG, anchor=S.latest_timestamp_value(clean))
+    bands = checkpoint_small(B.recency_band(weighted, [KEY], CFG))
+    return A.price_position(clean, bands, CFG)
+
+
+def band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings inside, below and above their variant's band."""
+    clean = _clean(spark, data_dir, [KEY, "price", "created_at"], materialize=True)
+    weighted = S.add_recency_weights(clean, CFG, anchor=S.latest_timestamp_value(clean))
+    bands = checkpoint_small(B.recency_band(weighted, [KEY], CFG))
+    return A.band_calibration(clean, bands, CFG)
+
+
+def price_typo_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings outside their band that fit it after a tenfold price slip."""
+    bands = checkpoint_small(_variant_bands(spark, data_dir))
+    return A.price_typo_suspects(_posts(spark, data_dir), bands, CFG)
+
+
+def storage_upgrade_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each variant costs than its family's cheapest variant."""
+    bands = checkpoint_small(_variant_bands(spark, data_dir))
+    return A.storage_upgrade_premium(bands, read_table(spark, data_dir, "phone_models"))
+
+
+def variant_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact nearest-rank 10th, 50th and 90th percentile prices per variant."""
+    return A.variant_price_quantiles(_clean(spark, data_dir, [KEY, "price"]))
+
+
+def monthly_variant_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly listing volume and price level per variant."""
+    return A.monthly_variant_price(_clean(spark, data_dir, ["post_id", KEY, "price", "created_at"]))
+
+
+def variant_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares monthly price trend per variant."""
+    return A.variant_price_trend(_clean(spark, data_dir, [KEY, "price", "created_at"]))
+
+
+def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings per variant and one-million-wide price bucket."""
+    return A.price_histogram(_clean(spark, data_dir, [KEY, "price"]))
+
+
+def top_variants_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most listed variants of each month."""
+    return A.top_variants_monthly(_clean(spark, data_dir, [KEY, "created_at"]))
+
+
+def _branded(spark: SparkSession, data_dir: str, columns) -> DataFrame:
+    return A.with_catalogue_brand(
+        _clean(spark, data_dir, list(columns)),
+        read_table(spark, data_dir, "phone_models"), read_table(spark, data_dir, "phone_main"), CFG,
+    )
+
+
+def brand_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly clean listing volume and exact median price per brand."""
+    return A.brand_monthly_volume(_branded(spark, data_dir, [KEY, "price", "created_at"]))
+
+
+def catalogue_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing counts and mean price per variant, family, brand and overall."""
+    return A.catalogue_volume_rollup(_branded(spark, data_dir, [KEY, "phone_id", "price"]))
+
+
+def target_coverage_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of clean listings per brand whose variant has a target band."""
+    return A.target_coverage_by_brand(_branded(spark, data_dir, [KEY, "phone_id"]), _targets(spark, data_dir))
+
+
+def untargeted_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants with clean listings but no target band."""
+    return A.untargeted_variants(
+        _clean(spark, data_dir, [KEY]), _targets(spark, data_dir), read_table(spark, data_dir, "phone_models")
+    )
+
+
+def band_error_by_family(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listing-weighted band error per product family."""
+    return A.band_error_by_family(plan_band_run(read_inputs(spark, data_dir), CFG).scores)
+
+
+def worst_bands_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty report rows whose band misses its target most."""
+    return A.worst_bands(plan_band_run(read_inputs(spark, data_dir), CFG).report, 20)
+
+
+def override_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands of overridden variants before and after their manual correction."""
+    run = plan_band_run(read_inputs(spark, data_dir), CFG, validate=False)
+    return B.override_effect(run.bands_before_overrides, run.bands, run.inputs.band_overrides)
+
+
+def listing_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings per variant surviving each stage of the band job."""
+    run = plan_band_run(read_inputs(spark, data_dir), CFG, validate=False)
+    return B.quality_funnel(_posts(spark, data_dir), run.targets, run.trim_limits, CFG)
+
+
+# Catalogue and delivery checks.
+
+def unmatched_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept target rows that resolve to no catalogue variant, with the reason."""
+    return C.unmatched_targets(
+        read_table(spark, data_dir, "price_targets"), read_table(spark, data_dir, "phone_main"),
+        read_table(spark, data_dir, "phone_models"), CFG,
+    )
+
+
+def duplicate_target_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants resolving to more than one target band row."""
+    return C.duplicate_target_bands(_targets(spark, data_dir))
+
+
+def catalogue_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants whose family is missing from the family table."""
+    return C.catalogue_orphans(read_table(spark, data_dir, "phone_models"), read_table(spark, data_dir, "phone_main"))
+
+
+def variant_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Family, RAM and storage combinations held by several variant ids."""
+    return C.variant_key_collisions(read_table(spark, data_dir, "phone_models"))
+
+
+def nickname_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Family names that are ambiguous or spelt inconsistently."""
+    return C.nickname_conflicts(read_table(spark, data_dir, "phone_main"))
+
+
+def family_mismatch_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose family disagrees with their variant's catalogue family."""
+    return C.family_mismatch_listings(_posts(spark, data_dir), read_table(spark, data_dir, "phone_models"), CFG)
+
+
+def targets_parse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target rows whose bound text is not a number, and whether the run would fail."""
+    return C.target_parse_problems(read_table(spark, data_dir, "price_targets"), CFG)
+
+
+def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected listing with the first rule it breaks."""
+    return Q.quarantine(_posts(spark, data_dir), CFG)
+
+
+def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and listings breaking each quality rule."""
+    return Q.rejection_counts(_posts(spark, data_dir), CFG)
+
+
+def blocked_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings and variants whose description contains each blocked term."""
+    return Q.blocked_term_counts(_posts(spark, data_dir), CFG)
+
+
+def blocklist_spelling_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings passing the blocked-term rule only through Arabic letter spellings."""
+    return Q.blocklist_spelling_gaps(_posts(spark, data_dir), CFG)
+
+
+def listing_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing, blank and distinct values per listing column."""
+    return A.listing_null_profile(_posts(spark, data_dir))
+
+
+def duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings delivered more than once."""
+    return A.duplicate_listings(_posts(spark, data_dir))
+
+
+def listings_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per listing id."""
+    return A.dedup_listings(_posts(spark, data_dir))
+
+
+def description_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search form of each listing's description."""
+    from pricebands.functions.text import normalize_text
+
+    rows = _posts(spark, data_dir).where(F.col("description").isNotNull()).select("post_id", "description")
+    return rows.dropDuplicates(["post_id"]).select("post_id", normalize_text("description").alias("norm_text"))
+
+
+def description_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Description texts reused by at least three listings."""
+    from pricebands.functions.text import squeeze_whitespace
+
+    rows = _posts(spark, data_dir).select("post_id", KEY, F.lower(squeeze_whitespace("description")).alias("text_key"))
+    rows = rows.where(F.col("text_key").isNotNull() & (F.col("text_key") != ""))
+    out = rows.groupBy("text_key").agg(F.count_distinct("post_id").alias("posts"), F.count_distinct(KEY).alias("variants"))
+    return out.where(F.col("posts") >= 3)
+
+
+# Edits and withdrawals.
+
+def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "post_changes")
+
+
+def listing_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state of each listing after edits and withdrawals."""
+    return CH.apply_changes(_posts(spark, data_dir), _changes(spark, data_dir))
+
+
+def current_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The band report over the current state of the listings."""
+    from dataclasses import replace
+
+    inputs = read_inputs(spark, data_dir)
+    current = CH.apply_changes(inputs.market_posts, _changes(spark, data_dir)).drop("last_changed_at")
+    return plan_band_run(replace(inputs, market_posts=current), CFG).report
+
+
+def listing_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price history summary of each edited listing."""
+    return CH.listing_price_changes(_posts(spark, data_dir), _changes(spark, data_dir))
+
+
+def variant_withdrawal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each variant's listings that were withdrawn."""
+    return CH.withdrawal_rate(_posts(spark, data_dir), _changes(spark, data_dir))
+
+
+def time_to_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long listings of each variant stay up before withdrawal."""
+    return CH.time_to_withdrawal(_posts(spark, data_dir), _changes(spark, data_dir))
