@@ -17,6 +17,9 @@ from pricebands.operators import stats as S
 from pricebands.operators import analytics as A
 from pricebands.operators import changes as CH
 from pricebands.operators import history as H
+from pricebands.operators import sketches as SK
+from pricebands.operators.arrival import arrival_lateness
+from pricebands.operators.graph import text_components
 from pricebands.plans.band_job import plan_band_run
 from pricebands.plans.materialize import checkpoint_small, spread
 from pricebands.sources.tables import read_inputs, read_table
@@ -379,3 +382,45 @@ def variant_withdrawal_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_to_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long listings of each variant stay up before withdrawal."""
     return CH.time_to_withdrawal(_posts(spark, data_dir), _changes(spark, data_dir))
+
+
+# Approximate statistics.
+
+def approx_variant_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched 10th, 50th and 90th percentile prices per variant."""
+    return SK.approx_quantiles(_clean(spark, data_dir, [KEY, "price"]))
+
+
+def approx_distinct_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct description texts per variant."""
+    return SK.approx_distinct_descriptions(_clean(spark, data_dir, [KEY, "description"]))
+
+
+def heavy_hitter_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants drawing at least one percent of clean listings."""
+    return SK.heavy_hitters(_clean(spark, data_dir, [KEY]))
+
+
+def approx_brand_monthly_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketched median clean price per brand and month."""
+    return SK.approx_brand_monthly_median(_branded(spark, data_dir, [KEY, "price", "created_at"]))
+
+
+def stratified_listing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to one hundred random clean listings per variant, reproducible by seed."""
+    return SK.stratified_sample(_clean(spark, data_dir, ["post_id", KEY, "price"]), 100, seed=42)
+
+
+def listing_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings delivered more than a day after newer ones."""
+    from pricebands.sources.tables import SCHEMAS, table_path
+
+    rows = spark.read.schema(SCHEMAS["market_posts"]).parquet(table_path(data_dir, "market_posts")).select(
+        "post_id", "created_at", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")
+    )
+    return arrival_lateness(rows, ["_file", "_row"])
+
+
+def reposted_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of variants linked by sellers reusing the same description text."""
+    return text_components(_posts(spark, data_dir), 20)

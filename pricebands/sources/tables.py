@@ -44,6 +44,15 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(base_dir: str, name: str) -> str:
+    """A pattern naming exactly the table's file or folder, for the file stream source.
+
+    The file stream source lists its input through a glob and rejects a single file path;
+    a one-character class keeps the pattern from matching anything but the table itself.
+    """
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet`` with its declared schema, binding columns by name."""
     schema = SCHEMAS[name]
