@@ -42,13 +42,12 @@ class BandRun:
         self.cfg = cfg
         self.keep_text = keep_text
         self.materialize = materialize
+        self._cache: dict[str, DataFrame] = {}
         if validate:
             validate_targets(inputs.price_targets, cfg)
-        self.targets = resolve_targets(
-            inputs.price_targets, inputs.phone_main, inputs.phone_models, cfg
-        ).persist()
+        self.targets = self._stage("targets", lambda: resolve_targets(
+            inputs.price_targets, inputs.phone_main, inputs.phone_models, cfg).persist())
         self.target_rows = self.targets.count()
-        self._cache: dict[str, DataFrame] = {}
 
     def _stage(self, name, build):
         if name not in self._cache:

@@ -424,3 +424,55 @@ def listing_arrival_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
 def reposted_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of variants linked by sellers reusing the same description text."""
     return text_components(_posts(spark, data_dir), 20)
+
+
+# Jobs that write: report sink, job runs, restarts and partitioned tables.
+
+def report_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The band report written twice into its own folder as one CSV file, read back."""
+    from pricebands.plans.jobs import read_report_csv
+    from pricebands.plans.workspace import run_folder
+    from pricebands.sources.csv import write_report_csv
+
+    folder = f"{run_folder(spark, 'report-sink')}/band_report"
+    report = plan_band_run(read_inputs(spark, data_dir), CFG).report
+    write_report_csv(report, folder)
+    write_report_csv(report, folder)
+    return read_report_csv(spark, folder)
+
+
+def band_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole band job into a fresh output folder; one row of status and error summary."""
+    from pricebands.plans.jobs import run_band_job
+    from pricebands.plans.workspace import run_folder
+
+    return run_band_job(spark, data_dir, run_folder(spark, "band-job"), CFG).to_frame(spark)
+
+
+def price_band_report_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The band job stopped after the trim, restarted from its saved stages, report read back."""
+    from pricebands.plans.jobs import StageStop, read_report_csv, run_band_job
+    from pricebands.plans.workspace import run_folder
+
+    work, output = run_folder(spark, "resume-work"), run_folder(spark, "resume-out")
+    try:
+        run_band_job(spark, data_dir, output, CFG, work_dir=work, stop_after="trimmed")
+    except StageStop:
+        pass
+    result = run_band_job(spark, data_dir, output, CFG, work_dir=work)
+    if not result.ok:
+        raise ValueError("the band job failed")
+    return read_report_csv(spark, f"{output}/band_report")
+
+
+def listings_monthly_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings written (twice) to a table partitioned by posting month; rows per month."""
+    from pricebands.plans.jobs import partitioned_monthly_write
+    from pricebands.plans.workspace import run_folder
+
+    folder = run_folder(spark, "monthly-listings")
+    clean = listings_clean(spark, data_dir)
+    partitioned_monthly_write(clean, folder)
+    partitioned_monthly_write(clean, folder)
+    table = spark.read.parquet(folder)
+    return table.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("post_id").alias("posts"))

@@ -19,8 +19,15 @@ NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "<NA>", "N
 # Field texts that mean true in a boolean column (compared lower-cased); anything else is false.
 TRUE_TOKENS = ("true", "1", "1.0")
 
+# Marks an unquoted empty field while reading, so that it reads as NULL while a quoted empty
+# field ("") stays an empty string.
+_ABSENT = "\u0000absent\u0000"
+
 _READ_OPTIONS = {
     "header": "true",
+    "nullValue": _ABSENT,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
     "escape": '"',
     "quote": '"',
@@ -98,6 +105,8 @@ def write_report_csv(report: DataFrame, folder: str) -> str:
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(folder)
     )
     return folder
@@ -117,7 +126,7 @@ def write_listings_csv(listings: DataFrame, folder: str, column_order=None) -> s
         elif isinstance(dtype, T.DoubleType):
             c = F.when(F.isnan(c), F.lit("NaN")).otherwise(plain_number(c))
         elif isinstance(dtype, T.TimestampNTZType):
-            c = F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+            c = c.cast("string")
         cols.append(c.alias(name))
     (
         listings.select(*cols)
@@ -127,6 +136,8 @@ def write_listings_csv(listings: DataFrame, folder: str, column_order=None) -> s
         .option("quoteAll", "false")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
         .csv(folder)
     )
     return folder
