@@ -476,3 +476,80 @@ def listings_monthly_partitioned_write(spark: SparkSession, data_dir: str) -> Da
     partitioned_monthly_write(clean, folder)
     table = spark.read.parquet(folder)
     return table.groupBy("month").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("post_id").alias("posts"))
+
+
+# Point-in-time tables, incremental refresh and learnt models.
+
+def _month_span(df: DataFrame, *cols: str) -> tuple[int, int]:
+    """First and last absolute month number over the timestamp columns ``cols``."""
+    first = df.agg(*[F.min(H.month_index(c)).alias(f"a{i}") for i, c in enumerate(cols)],
+                   *[F.max(H.month_index(c)).alias(f"b{i}") for i, c in enumerate(cols)]).first()
+    lows = [first[f"a{i}"] for i in range(len(cols)) if first[f"a{i}"] is not None]
+    highs = [first[f"b{i}"] for i in range(len(cols)) if first[f"b{i}"] is not None]
+    return min(lows), max(highs)
+
+
+def monthly_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End-of-month state of all live listings, written partitioned by snapshot month."""
+    from pricebands.operators.snapshots import month_end_snapshots
+    from pricebands.plans.workspace import run_folder
+
+    posts, changes = _posts(spark, data_dir), _changes(spark, data_dir)
+    first, _ = _month_span(posts, "created_at")
+    _, last = _month_span(posts.select("created_at").unionByName(changes.select(F.col("changed_at").alias("created_at"))), "created_at")
+    snaps = month_end_snapshots(posts, changes, first, last)
+    folder = run_folder(spark, "snapshots")
+    (snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("snapshot_month").parquet(folder))
+    return spark.read.parquet(folder).select("snapshot_month", "post_id", KEY, "price", "is_original")
+
+
+def band_table_merge(spark: SparkSession, data_dir: str, runs: int = 6) -> DataFrame:
+    """A band table keyed by variant, merged from the monthly runs of the data's last months."""
+    from pricebands.operators.snapshots import cumulative_monthly_bands
+    from pricebands.plans.keyed_table import KeyedTable
+    from pricebands.plans.workspace import run_folder
+
+    clean = _clean(spark, data_dir, [KEY, "price", "created_at"], materialize=True)
+    _, last = _month_span(clean, "created_at")
+    months = list(range(last - runs + 1, last + 1))
+    all_runs = checkpoint_small(cumulative_monthly_bands(clean, months, CFG))
+    table = KeyedTable(spark, run_folder(spark, "band-table"), [KEY])
+    for version, m in enumerate(months):
+        run = all_runs.where(F.col("as_of") == H.month_of_index(F.lit(m)))
+        table.merge(run.select(KEY, "lower_bound", "upper_bound", "preprocess_posts_count", "as_of"), version)
+    return table.read().select(KEY, "lower_bound", "upper_bound", "preprocess_posts_count", "as_of")
+
+
+def incremental_band_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variant bands kept current from daily batches of new listings (replayed here as one batch)."""
+    from pricebands.plans.incremental import IncrementalBands
+    from pricebands.plans.workspace import run_folder
+
+    rows = _posts(spark, data_dir).where(F.col("created_at").isNotNull())
+    bands = IncrementalBands(spark, run_folder(spark, "incremental"), CFG)
+    bands.apply(rows, batch="all-days")
+    return bands.read()
+
+
+def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted asking price of held-out clean listings (post_id divisible by 5)."""
+    from pricebands.operators.learning import fit_price_model, predict_price
+
+    families = read_table(spark, data_dir, "phone_models").select(F.col("id").alias(KEY), F.col("phone_id").alias("family"))
+    rows = _clean(spark, data_dir, ["post_id", KEY, "price", "created_at"]).where(F.col("created_at").isNotNull())
+    rows = checkpoint_small(rows.dropDuplicates(["post_id"]).join(families, KEY, "left"))
+    test = F.col("post_id") % 5 == 0
+    model = fit_price_model(rows.where(~test))
+    out = predict_price(rows.where(test), model)
+    return out.where(F.col("predicted_price") > 0).select("post_id", "predicted_price")
+
+
+def listing_authenticity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that listings without an originality flag are for genuine phones."""
+    from pricebands.operators.learning import fit_authenticity, score_authenticity
+
+    posts = _posts(spark, data_dir).dropDuplicates(["post_id"])
+    model = fit_authenticity(posts.where(F.col("is_original").isNotNull()))
+    scored = score_authenticity(posts.where(F.col("is_original").isNull()), model)
+    return scored.select("post_id", KEY, "p_original", (F.col("p_original") >= 0.5).alias("predicted_original"))
