@@ -294,3 +294,28 @@ def quality_funnel(posts: DataFrame, targets: DataFrame, limits: DataFrame,
         F.count_if(matched).alias("matched"),
         F.count_if(kept).alias("trimmed"),
     )
+
+
+def report_checks(report: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Every (report row, broken rule) of a band report, for a check before release.
+
+    Rules: counts_order (beginning >= cleaned >= preprocess >= 1 must hold), bounds_missing,
+    band_inverted, error_mismatch (error is not the mean of the two errors, relatively) and
+    summary_differs (the run's mean_error and std are not the same on every row).
+    """
+    b, c, p = F.col("beginning_posts_count"), F.col("cleaned_posts_count"), F.col("preprocess_posts_count")
+    lo, hi = F.col("lower_bound"), F.col("upper_bound")
+    mean = (F.col("lower_error") + F.col("upper_error")) / 2
+    summaries = report.select(F.count_distinct(F.struct(F.col("mean_error"), F.col("std")))).scalar()
+    rules = [
+        ("counts_order", ~F.coalesce((b >= c) & (c >= p) & (p >= 1), F.lit(False))),
+        ("bounds_missing", lo.isNull() | hi.isNull()),
+        ("band_inverted", F.coalesce(lo > hi, F.lit(False))),
+        ("error_mismatch", F.coalesce(
+            F.abs(F.col("error") - mean) > F.lit(tolerance) * F.greatest(F.abs(mean), F.lit(1e-300)),
+            F.col("error").isNull() != mean.isNull())),
+        ("summary_differs", F.col("_summaries") > 1),
+    ]
+    broken = F.filter(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules]), lambda x: x.isNotNull())
+    return report.withColumn("_summaries", summaries).select(
+        KEY, "lower_bound", "upper_bound", F.explode(broken).alias("rule"))

@@ -12,6 +12,19 @@ _PARTS = {"clean": "_clean_listings.sql", "band": "_band_stages.sql"}
 # Which shared stages each statement builds on.
 _NEEDS = {
     "price_band_report": ("clean", "band"),
+    "listings_clean": ("clean",),
+    "targets_resolve": ("clean", "band"),
+    "listings_enrich": ("clean", "band"),
+    "recency_weights": ("clean", "band"),
+    "outlier_trim": ("clean", "band"),
+    "band_estimate": ("clean", "band"),
+    "band_scores": ("clean", "band"),
+    "error_summary": ("clean", "band"),
+    "weighted_mean_check": ("clean",),
+    "variant_recency_band": ("clean",),
+    "variant_price_quantiles": ("clean",),
+    "monthly_variant_price": ("clean",),
+    "price_histogram": ("clean",),
 }
 
 
@@ -29,7 +42,11 @@ def reference_sql(name: str) -> str:
     parts = [_strip_comments(_read(_PARTS[p])) for p in _NEEDS.get(name, ())]
     if not parts:
         return body
-    return "WITH " + ",\n".join(p.strip() for p in parts) + "\n" + body
+    prefix = "WITH " + ",\n".join(p.strip() for p in parts)
+    stripped = body.lstrip()
+    if stripped.upper().startswith("WITH "):
+        return prefix + ",\n" + stripped[5:]
+    return prefix + "\n" + body
 
 
 def reference_queries() -> list[str]:

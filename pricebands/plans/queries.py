@@ -553,3 +553,8 @@ def listing_authenticity_classifier(spark: SparkSession, data_dir: str) -> DataF
     model = fit_authenticity(posts.where(F.col("is_original").isNotNull()))
     scored = score_authenticity(posts.where(F.col("is_original").isNull()), model)
     return scored.select("post_id", KEY, "p_original", (F.col("p_original") >= 0.5).alias("predicted_original"))
+
+
+def report_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rule each row of the band report breaks, checked before release."""
+    return B.report_checks(plan_band_run(read_inputs(spark, data_dir), CFG).report)
