@@ -179,11 +179,15 @@ REPORT_COLUMNS = [
 
 
 def band_report(scores: DataFrame, summary: DataFrame | None = None) -> DataFrame:
-    """The fifteen-column report: scored bands with the run's error summary on every row."""
+    """The fifteen-column report: scored bands with the run's error summary on every row.
+
+    The summary is one row; it is computed once and attached as constants.
+    """
     summary = error_summary(scores) if summary is None else summary
+    row = summary.first()
     out = scores.withColumns({
-        "mean_error": summary.select("mean_error").scalar(),
-        "std": summary.select("std").scalar(),
+        "mean_error": F.lit(row["mean_error"]).cast("double"),
+        "std": F.lit(row["std"]).cast("double"),
     })
     return out.select(*REPORT_COLUMNS).distinct()
 
