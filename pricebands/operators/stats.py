@@ -67,7 +67,10 @@ def window_group_stats(df: DataFrame, keys, value: str = "price", weight: str =
     w = Window.partitionBy(*keys)
     return df.withColumns({
         "group_rows": F.count(F.lit(1)).over(w),
-        "group_weighted_mean": weighted_mean(value, weight).over(w),
+        "group_weighted_mean": F.try_divide(
+            F.sum(F.col(value) * F.col(weight)).over(w),
+            F.sum(F.when(F.col(value).isNotNull(), F.col(weight))).over(w),
+        ),
         "group_stddev": F.stddev_samp(value).over(w),
     })
 
