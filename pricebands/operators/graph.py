@@ -1,4 +1,4 @@
-"""Connected groups of variants linked by shared description texts."""
+"""Connected groups: components of any graph, and variants linked by shared description texts."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricebands.functions.text import strip_whitespace
+from pricebands.plans.materialize import checkpoint_small
 
 KEY = "phone_model_id"
 
@@ -21,39 +22,58 @@ def text_links(posts: DataFrame, min_chars: int = 20) -> DataFrame:
         posts.where(F.col(KEY).isNotNull() & F.col("description").isNotNull())
         .select(KEY, text.alias("_t"))
         .where(F.length("_t") >= min_chars)
+        .select(KEY, F.sha2("_t", 256).alias("_t"))
         .distinct()
     )
     hubs = pairs.groupBy("_t").agg(F.min(KEY).alias("hub"), F.count(F.lit(1)).alias("_k")).where(F.col("_k") >= 2)
     return pairs.join(hubs, "_t", "inner").select(KEY, "hub").distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest-member label of each node's component, by iterated minimum-label propagation.
+def _star(links: DataFrame, larger: bool) -> DataFrame:
+    """Link neighbours of each node to the smallest node among them and the node itself.
 
-    Each round takes, for every node, the smallest label among itself and its neighbours;
-    rounds stop when no label changes. Labels are checkpointed between rounds.
+    ``larger`` moves the neighbours above the node, otherwise those below it and the node. Each
+    input link is (high, low); so is each output link.
     """
-    from pricebands.plans.materialize import checkpoint_small
+    if larger:
+        around = links.select(F.col("high").alias("node"), F.col("low").alias("near")).unionByName(
+            links.select(F.col("low").alias("node"), F.col("high").alias("near")))
+    else:
+        around = links.select(F.col("high").alias("node"), F.col("low").alias("near"))
+    smallest = around.groupBy("node").agg(F.min("near").alias("_m")).select(
+        "node", F.least("node", "_m").alias("smallest"))
+    if larger:
+        moved = links.select(F.col("low").alias("node"), F.col("high").alias("near")).join(smallest, "node")
+        moved = moved.select(F.col("near").alias("high"), F.col("smallest").alias("low"))
+    else:
+        moved = around.join(smallest, "node").select(F.col("near").alias("high"), F.col("smallest").alias("low"))
+        moved = moved.unionByName(smallest.select(F.col("node").alias("high"), F.col("smallest").alias("low")))
+    return moved.where(F.col("high") != F.col("low")).distinct()
 
-    both = edges.select(F.col(KEY).alias("a"), F.col("hub").alias("b")).unionByName(
-        edges.select(F.col("hub").alias("a"), F.col(KEY).alias("b"))
-    ).where(F.col("a") != F.col("b"))
-    both = checkpoint_small(both.distinct())
-    labels = checkpoint_small(both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("_l")), "b").groupBy("a").agg(
-            F.min("_l").alias("_offer")
-        )
-        new = labels.join(offered.withColumnRenamed("a", "node"), "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("_offer"), F.col("label"))).alias("label"),
-            (F.col("_offer") < F.col("label")).alias("_changed"),
-        )
-        new = checkpoint_small(new)
-        changed = new.where(F.col("_changed")).limit(1).count() > 0
-        labels = new.drop("_changed")
-        if not changed:
+
+def connected_components(edges: DataFrame, a: str = KEY, b: str = "hub") -> DataFrame:
+    """The smallest member of each node's component, as ``(node, label)``.
+
+    Alternates two steps until no link changes: every node hands its larger neighbours, and then
+    its smaller ones, to the smallest node it knows. Chains halve in each round, so a chain of n
+    nodes takes about log n rounds, and the number of links never grows. Nodes named only by
+    edges to themselves are their own component; edges with a null end are ignored.
+    """
+    named = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(
+        F.col("a").isNotNull() & F.col("b").isNotNull())
+    named = checkpoint_small(named.distinct())
+    nodes = named.select(F.col("a").alias("node")).union(named.select("b")).distinct()
+    links = named.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")).distinct()
+    before = None
+    while True:
+        links = checkpoint_small(_star(_star(links, larger=True), larger=False))
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if state == before or state[0] == 0:
             break
-    return labels
+        before = state
+    return nodes.join(links.select(F.col("high").alias("node"), "low"), "node", "left").select(
+        "node", F.coalesce("low", "node").alias("label"))
 
 
 def text_components(posts: DataFrame, min_chars: int = 20) -> DataFrame:
