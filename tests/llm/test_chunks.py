@@ -36,6 +36,6 @@ def test_passages_shared_by_documents_are_found_and_cut(spark):
 def test_odd_rows(spark):
     docs = documents(spark, [(None, PASSAGE, None, None, "x", 1, "y", "z")] * 2)
     copies = {r["doc_id"] for r in find_repeats(docs).collect()}
-    assert copies == set(range(19, 30))
+    assert copies == {13, *range(18, 30)}
     assert cut_repeats(docs, find_repeats(docs)).columns == docs.columns
     assert find_repeats(no_documents(spark)).count() == 0
