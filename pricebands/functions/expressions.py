@@ -14,14 +14,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Decimal numbers, with or without an exponent. A cast alone would also take "12d" and "Infinity".
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
+def _without_commas(c) -> Column:
+    return F.replace(_col(c), F.lit(","), F.lit(""))
+
+
 def try_parse_grouped_number(c) -> Column:
     """Text such as ``35,000,000`` as a double; NULL when the text is not a number."""
-    return _try_cast_double(F.replace(_col(c), F.lit(","), F.lit("")))
+    text = _without_commas(c)
+    return F.when(F.rlike(text, F.lit(NUMBER)), text.try_cast("double"))
 
 
-def _try_cast_double(c: Column) -> Column:
-    # Blank text is not a number, although a cast would trim it to nothing and fail anyway.
-    return F.when(F.trim(c) == "", F.lit(None).cast("double")).otherwise(c.try_cast("double"))
+def is_grouped_whole_number(c) -> Column:
+    """Whether text is made of digits, with or without comma thousands separators."""
+    return F.coalesce(F.rlike(_without_commas(c), F.lit(r"^[0-9]+$")), F.lit(False))
 
 
 def parse_grouped_number(c, what: str = "bound") -> Column:

@@ -183,10 +183,11 @@ def brand_monthly_volume(branded: DataFrame) -> DataFrame:
     volume = rows.groupBy("brand", "month").agg(
         F.count(F.lit(1)).alias("listings"), F.count_distinct(KEY).alias("variants")
     )
-    med = nearest_rank_quantiles(rows, ["brand", "month"], "price", {"median_price": (1, 2)})
-    return volume.join(med.select("brand", "month", "median_price"), ["brand", "month"], "left").select(
-        "brand", "month", "listings", "variants", "median_price"
-    )
+    med = nearest_rank_quantiles(rows, ["brand", "month"], "price", {"median_price": (1, 2)}).select(
+        F.col("brand").alias("_brand"), F.col("month").alias("_month"), "median_price")
+    # A missing brand is a group of its own, so it has to match itself.
+    same = F.col("brand").eqNullSafe(F.col("_brand")) & (F.col("month") == F.col("_month"))
+    return volume.join(med, same, "left").select("brand", "month", "listings", "variants", "median_price")
 
 
 def catalogue_volume_rollup(branded: DataFrame) -> DataFrame:

@@ -31,5 +31,6 @@ def arrival_lateness(rows: DataFrame, order: list[str], allowance_seconds: int =
         "high_mark", F.greatest(F.col("_prefix"), F.max("created_at").over(within))
     )
     lateness = F.timestamp_diff("SECOND", F.col("created_at"), F.col("high_mark"))
-    late = marked.where(F.col("created_at").isNotNull() & (lateness > allowance_seconds))
+    allowed = F.col("created_at") + F.make_dt_interval(secs=F.lit(allowance_seconds))
+    late = marked.where(F.col("high_mark") > allowed)
     return late.select("post_id", "created_at", lateness.alias("lateness_seconds"))

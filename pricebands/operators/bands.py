@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from pricebands.functions.expressions import (
 )
 from pricebands.operators.catalogue import BAND_KEY
 from pricebands.operators.joins import attach_group_stats, checked_broadcast
+from pricebands.operators.stats import price_deviation, row_count
 
 KEY = "phone_model_id"
 
@@ -34,7 +37,7 @@ def trim_bounds(df: DataFrame, keys: Sequence[str], cfg: BandConfig = DEFAULT_CO
     """
     k_lo, k_hi = cfg.trim_sigmas
     stats = df.groupBy(*keys).agg(
-        weighted_mean("price", "weight").alias("_m"), F.stddev_samp("price").alias("_s")
+        weighted_mean("price", F.col("weight") * row_count(df)).alias("_m"), price_deviation(df).alias("_s")
     )
     lo, hi = sigma_band("_m", "_s", k_lo, k_hi)
     return stats.select(*keys, lo.alias("_lo"), hi.alias("_hi"))
@@ -67,13 +70,15 @@ def final_band(m: Column, s: Column, cfg: BandConfig = DEFAULT_CONFIG) -> tuple[
 
 def partial_moments(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Mergeable per-group price moments: rows, weighted sums, mean and squared deviations."""
+    rows, price = row_count(df), F.col("price")
+    weight, priced = F.col("weight") * rows, F.sum(F.when(price.isNotNull(), rows))
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("price") * F.col("weight")).alias("_pw"),
-        F.sum(F.when(F.col("price").isNotNull(), F.col("weight"))).alias("_w"),
-        F.count("price").alias("_np"),
-        F.avg("price").alias("_mean"),
-        F.coalesce(F.var_samp("price") * (F.count("price") - 1), F.lit(0.0)).alias("_m2"),
+        F.sum(rows).alias("n"),
+        F.sum(price * weight).alias("_pw"),
+        F.sum(F.when(price.isNotNull(), weight)).alias("_w"),
+        priced.alias("_np"),
+        (F.sum(price * rows) / priced).alias("_mean"),
+        F.coalesce(F.pow(price_deviation(df), 2) * (priced - 1), F.lit(0.0)).alias("_m2"),
     )
 
 
@@ -201,9 +206,9 @@ def recency_band(weighted: DataFrame, keys: Sequence[str], cfg: BandConfig = DEF
     """
     kept = apply_trim(weighted, keys, cfg, known_groups)
     stats = kept.groupBy(*keys).agg(
-        weighted_mean("price", "weight").alias("_m"),
-        F.stddev_samp("price").alias("_s"),
-        F.count(F.lit(1)).alias("survivors"),
+        weighted_mean("price", F.col("weight") * row_count(kept)).alias("_m"),
+        price_deviation(kept).alias("_s"),
+        F.sum(row_count(kept)).alias("survivors"),
         *extra_aggs,
     )
     lo, hi = final_band(F.col("_m"), F.col("_s"), cfg)
@@ -216,50 +221,38 @@ def converged_trim(weighted: DataFrame, cfg: BandConfig = DEFAULT_CONFIG, max_ro
     """Repeat the trim per group until a round drops nothing, the deviation is undefined, or
     ``max_rounds`` ran; then the band of the survivors.
 
-    Each round is one aggregation and one broadcast join over the current rows, which are
-    checkpointed between rounds so the lineage stays one round deep. A group that dropped
-    nothing in a round would drop nothing again, so rounds continue while any group changes.
-    ``rounds`` counts the rounds in which a group dropped at least one row.
+    Takes counted listings (``stats.count_listings``), so a group is no larger than its distinct
+    prices and months, and all its rounds run in one task. ``rounds`` counts the rounds in which
+    the group dropped at least one listing.
     """
-    from pricebands.plans.materialize import checkpoint_small
-
-    current = checkpoint_small(weighted.select(key, "price", "weight"))
-    rounds = None
-    for _ in range(max_rounds):
-        k_lo, k_hi = cfg.trim_sigmas
-        stats = current.groupBy(key).agg(
-            weighted_mean("price", "weight").alias("_m"), F.stddev_samp("price").alias("_s"),
-            F.count(F.lit(1)).alias("_before"),
-        )
-        lo, hi = sigma_band("_m", "_s", k_lo, k_hi)
-        limits = stats.select(key, lo.alias("_lo"), hi.alias("_hi"), F.col("_s").isNull().alias("_stop"), "_before")
-        limits = checkpoint_small(limits)
-        joined = current.join(checked_broadcast(limits, cfg.broadcast_max_rows), key, "inner")
-        kept = checkpoint_small(
-            joined.where(F.col("_stop") | F.col("price").between(F.col("_lo"), F.col("_hi"))).select(key, "price", "weight")
-        )
-        after = kept.groupBy(key).agg(F.count(F.lit(1)).alias("_after"))
-        dropped = limits.join(after, key, "left").select(
-            key, (F.col("_before") - F.coalesce(F.col("_after"), F.lit(0)) > 0).cast("int").alias("_dropped")
-        )
-        if rounds is None:
-            rounds = checkpoint_small(dropped.withColumnRenamed("_dropped", "rounds"))
-        else:
-            rounds = checkpoint_small(rounds.join(dropped, key, "full").select(
-                key, (F.coalesce(F.col("rounds"), F.lit(0)) + F.coalesce(F.col("_dropped"), F.lit(0))).alias("rounds")
-            ))
-        current = kept
-        if dropped.where(F.col("_dropped") > 0).limit(1).count() == 0:
-            break
-    stats = current.groupBy(key).agg(
-        weighted_mean("price", "weight").alias("_m"), F.stddev_samp("price").alias("_s"),
-        F.count(F.lit(1)).alias("survivors"),
-    )
-    lo_b, hi_b = final_band(F.col("_m"), F.col("_s"), cfg)
-    out = stats.select(key, lo_b.alias("lower_bound"), hi_b.alias("upper_bound"), "survivors")
-    return out.join(rounds, key, "left").select(
-        key, "lower_bound", "upper_bound", "survivors", F.coalesce(F.col("rounds"), F.lit(0)).cast("int").alias("rounds")
-    )
+    trim_low, trim_high = cfg.trim_sigmas
+    band_low, band_high = cfg.band_sigmas
+
+    def rounds(group: pd.DataFrame) -> pd.DataFrame:
+        price, weight, rows = (group[c].to_numpy(float) for c in ("price", "weight", "rows"))
+        dropped = 0
+        while True:
+            n, weighed = rows.sum(), ~np.isnan(weight)
+            mass = (weight * rows)[weighed]
+            mean = (price[weighed] * mass).sum() / mass.sum() if mass.sum() else np.nan
+            centre = (price * rows).sum() / max(n, 1)
+            spread = np.sqrt((rows * (price - centre) ** 2).sum() / (n - 1)) if n > 1 else np.nan
+            if dropped == max_rounds or np.isnan(spread):
+                break
+            keep = (price >= np.round(mean - trim_low * spread)) & (price <= np.round(mean + trim_high * spread))
+            if keep.all():
+                break
+            price, weight, rows = price[keep], weight[keep], rows[keep]
+            dropped += 1
+        if not len(price):
+            return pd.DataFrame(columns=columns)
+        bounds = np.round(np.round(mean) - band_low * spread), np.round(np.round(mean) + band_high * spread)
+        bounds = [None if np.isnan(b) else b for b in bounds]
+        return pd.DataFrame([(group[key].iloc[0], *bounds, int(rows.sum()), dropped)], columns=columns)
+
+    columns = [key, "lower_bound", "upper_bound", "survivors", "rounds"]
+    return weighted.select(key, "price", "weight", "rows").groupBy(key).applyInPandas(
+        rounds, f"{key} long, lower_bound double, upper_bound double, survivors long, rounds int")
 
 
 def override_effect(before: DataFrame, after: DataFrame, overrides: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebands.config import DEFAULT_CONFIG, BandConfig
-from pricebands.functions.expressions import parse_grouped_number, try_parse_grouped_number
+from pricebands.functions.expressions import is_grouped_whole_number, parse_grouped_number, try_parse_grouped_number
 from pricebands.functions.text import squeeze_whitespace
 from pricebands.operators.joins import checked_broadcast
 
@@ -81,12 +81,13 @@ def resolve_targets(
 
 
 def validate_targets(price_targets: DataFrame, cfg: BandConfig = DEFAULT_CONFIG) -> None:
-    """Raise ValueError when a kept target row has a bound that is not a number."""
-    bad = target_parse_problems(price_targets, cfg).where(F.col("fatal"))
+    """Raise ValueError when a kept target row has a bound that is not a whole number."""
+    whole = is_grouped_whole_number("lower_text") & is_grouped_whole_number("upper_text")
+    bad = kept_targets(price_targets, cfg).where(~whole)
     sample = bad.limit(3).collect()
     if sample:
         shown = "; ".join(f"{r.nickname} {r.ram} {r.internal_memory}: {r.lower_text!r}/{r.upper_text!r}" for r in sample)
-        raise ValueError(f"target bands that are not numbers: {shown}")
+        raise ValueError(f"target bands that are not whole numbers: {shown}")
 
 
 def target_parse_problems(price_targets: DataFrame, cfg: BandConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -111,6 +112,8 @@ def enrich_listings(clean: DataFrame, targets: DataFrame, cfg: BandConfig = DEFA
     out = ["nickname", "ram", "internal_memory", "phone_id", KEY, "price", "created_at"]
     if "description" in clean.columns:
         out.append("description")
+    if "rows" in clean.columns:
+        out.append("rows")
     return joined.select(*out, "reference_lower_bound", "reference_upper_bound",
                          "cleaned_posts_count", "beginning_posts_count")
 
@@ -118,46 +121,15 @@ def enrich_listings(clean: DataFrame, targets: DataFrame, cfg: BandConfig = DEFA
 # Catalogue quality checks.
 
 def unmatched_targets(price_targets, phone_main, phone_models, cfg: BandConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Kept target rows that resolve to no variant: no_family or no_variant.
-
-    The reason depends only on (nickname, ram, internal_memory), so it is decided once per
-    distinct combination and joined back to the kept rows, repeats included.
-    """
+    """Kept target rows that resolve to no variant: no_family or no_variant. Repeated rows stay."""
     kept = kept_targets(price_targets, cfg)
-    combos = kept.select("nickname", "ram", "internal_memory").distinct()
-    fam = phone_main.select("nickname", "phone_id")
-    pm = phone_models.select(
-        F.col("phone_id").alias("_pid"), F.col("ram").alias("_ram"), F.col("internal_memory").alias("_mem")
-    ).distinct()
-    with_family = combos.join(fam, "nickname", "inner")
-    resolved = with_family.join(
-        pm,
-        (with_family["phone_id"] == pm["_pid"])
-        & (with_family["internal_memory"] == pm["_mem"])
-        & with_family["ram"].eqNullSafe(pm["_ram"]),
-        "left_semi",
-    ).select("nickname", "ram", "internal_memory").distinct()
-    named = combos.join(fam.select("nickname").distinct(), "nickname", "left_semi")
-    reasons = combos.join(named.withColumn("_named", F.lit(True)), ["nickname", "ram", "internal_memory"], "left")
-    # ram may be NULL, so the resolved combinations are matched null-safely.
-    r = resolved.select(F.col("nickname").alias("_n"), F.col("ram").alias("_r"), F.col("internal_memory").alias("_m"))
-    reasons = reasons.join(
-        r,
-        (reasons["nickname"] == r["_n"]) & reasons["ram"].eqNullSafe(r["_r"]) & (reasons["internal_memory"] == r["_m"]),
-        "left",
-    ).select(
-        F.col("nickname").alias("_n"), F.col("ram").alias("_r"), F.col("internal_memory").alias("_m"),
-        F.when(F.col("_named").isNull(), F.lit("no_family"))
-        .when(F.col("_n").isNull(), F.lit("no_variant"))
-        .alias("reason"),
-    )
-    reasons = reasons.where(F.col("reason").isNotNull())
-    out = kept.join(
-        F.broadcast(reasons),
-        (kept["nickname"] == reasons["_n"]) & kept["ram"].eqNullSafe(reasons["_r"]) & (kept["internal_memory"] == reasons["_m"]),
-        "inner",
-    )
-    return out.select(*price_targets.columns, "reason")
+    families = phone_main.select(F.col("nickname").alias("_name"), "phone_id")
+    variants = families.join(phone_models, "phone_id").select("_name", F.col("ram").alias("_ram"), F.col("internal_memory").alias("_mem")).distinct()
+    named = families.select("_name").distinct()
+    resolves = (F.col("nickname") == F.col("_name")) & F.col("ram").eqNullSafe(F.col("_ram")) & (F.col("internal_memory") == F.col("_mem"))
+    missing = kept.join(variants, resolves, "left_anti")
+    return missing.join(named, F.col("nickname") == F.col("_name"), "left").select(
+        *price_targets.columns, F.when(F.col("_name").isNull(), "no_family").otherwise("no_variant").alias("reason"))
 
 
 def duplicate_target_bands(targets: DataFrame) -> DataFrame:

@@ -54,6 +54,21 @@ def apply_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def merge_changes(table, listings: DataFrame, changes: DataFrame, version: int = 0) -> None:
+    """Merge listings and their changes into ``table``, keyed by ``post_id``.
+
+    Listings that the table does not have are added, and every listing named by a change takes
+    its newest state or is removed. Merging the same version again leaves the table unchanged.
+    """
+    def combine(current: DataFrame | None, updates: DataFrame) -> DataFrame:
+        if current is None:
+            return updates
+        touched = listings.select("post_id").distinct()
+        return current.join(touched, "post_id", "left_anti").unionByName(updates)
+
+    table.merge(apply_changes(listings, changes), version, combine)
+
+
 def withdrawn_listings(listings: DataFrame, changes: DataFrame) -> DataFrame:
     """Distinct listings whose change in force is a withdrawal, with that change's time."""
     base = listings.dropDuplicates(["post_id"]).select("post_id", KEY, "created_at")

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebands.config import DEFAULT_CONFIG, BandConfig
 from pricebands.functions.expressions import exp_decay
 from pricebands.operators.bands import recency_band
+from pricebands.operators.stats import row_count
 
 KEY = "phone_model_id"
 
@@ -31,10 +32,11 @@ def monthly_band_history(clean: DataFrame, cfg: BandConfig = DEFAULT_CONFIG, win
     weighted by its age at that month; one grouped trim and band per (variant, month) follows.
     Months run from the first to the last posting month of the input.
     """
-    rows = clean.where(F.col("created_at").isNotNull()).select(KEY, "price", month_index("created_at").alias("_mi"))
+    rows = clean.where(F.col("created_at").isNotNull()).select(
+        KEY, "price", month_index("created_at").alias("_mi"), row_count(clean).alias("rows"))
     last = rows.select(F.max("_mi")).scalar()
     months = F.sequence(F.col("_mi"), F.least(F.col("_mi") + (window_months - 1), last))
-    exploded = rows.select(KEY, "price", "_mi", F.explode(months).alias("_at"))
+    exploded = rows.select(KEY, "price", "_mi", "rows", F.explode(months).alias("_at"))
     weighted = exploded.withColumn("weight", exp_decay(F.col("_at") - F.col("_mi"), cfg.decay_rate))
     bands = recency_band(weighted, [KEY, "_at"], cfg)
     return bands.select(KEY, month_of_index("_at").alias("month"), "lower_bound", "upper_bound", "survivors")
@@ -57,9 +59,11 @@ def band_month_over_month(history: DataFrame) -> DataFrame:
 def forecast_next_month(history: DataFrame, months_used: int = 6) -> DataFrame:
     """Each variant's band for the month after the history ends.
 
-    The midpoint follows the least-squares line through the variant's last ``months_used``
-    monthly midpoints (carried forward when there is only one), and the band keeps the
-    average of those months' widths below and above the midpoint.
+    The midpoint follows the least-squares line through the variant's own last ``months_used``
+    month-end midpoints to the month after them (carried forward when there is only one), and the
+    band keeps their average width. A variant that was not listed lately keeps that value: its
+    trend is not drawn out over the months without listings. ``basis_months`` tells how many
+    months the forecast rests on, and ``last_month`` which was the last.
     """
     rows = history.where(F.col("lower_bound").isNotNull() & F.col("upper_bound").isNotNull()).select(
         KEY, month_index("month").alias("_mi"),
@@ -68,19 +72,21 @@ def forecast_next_month(history: DataFrame, months_used: int = 6) -> DataFrame:
     )
     last = history.select(F.max(month_index("month"))).scalar()
     target = last + 1
-    recent = rows.where(F.col("_mi") > target - 1 - months_used)
+    newest = Window.partitionBy(KEY).orderBy(F.desc("_mi"))
+    recent = rows.withColumn("_back", F.row_number().over(newest)).where(F.col("_back") <= months_used)
     fit = recent.groupBy(KEY).agg(
         F.count(F.lit(1)).alias("basis_months"),
         F.regr_slope("_mid", "_mi").alias("_slope"),
         F.regr_intercept("_mid", "_mi").alias("_icpt"),
         F.max_by("_mid", "_mi").alias("_last_mid"),
+        F.max("_mi").alias("_last"),
         F.avg("_half").alias("_half"),
     )
-    mid = F.when(F.col("_slope").isNotNull(), F.col("_icpt") + F.col("_slope") * target).otherwise(F.col("_last_mid"))
+    mid = F.when(F.col("_slope").isNotNull(), F.col("_icpt") + F.col("_slope") * (F.col("_last") + 1)).otherwise(F.col("_last_mid"))
     return fit.select(
         KEY, month_of_index(target).alias("month"),
         F.bround(mid - F.col("_half"), 0).alias("lower_bound"),
         F.bround(mid + F.col("_half"), 0).alias("upper_bound"),
         F.bround(mid, 0).alias("mid"),
-        "basis_months",
+        "basis_months", month_of_index("_last").alias("last_month"),
     )

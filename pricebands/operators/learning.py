@@ -49,11 +49,11 @@ def tokens(text) -> DataFrame:
     return F.array_distinct(F.split(normalize_text(text), " "))
 
 
-def fit_authenticity(train: DataFrame, min_count: int = 3) -> dict[str, DataFrame]:
+def fit_authenticity(train: DataFrame) -> dict[str, DataFrame]:
     """Naive Bayes over description tokens and a price band, from listings with a known flag.
 
-    Token statistics are counts per (token, class), combined on the map side; tokens seen
-    fewer than ``min_count`` times are dropped.
+    Token statistics are counts per (token, class), combined on the map side; the smoothing keeps
+    rare tokens from weighing much.
     """
     rows = train.select("post_id", F.col("is_original").cast("int").alias("_y"), "description", "price")
     classes = rows.groupBy("_y").agg(F.count(F.lit(1)).alias("_n"))
@@ -61,7 +61,7 @@ def fit_authenticity(train: DataFrame, min_count: int = 3) -> dict[str, DataFram
     toks = toks.where(F.col("token") != "")
     counts = toks.groupBy("token").agg(
         F.count_if(F.col("_y") == 1).alias("_t1"), F.count_if(F.col("_y") == 0).alias("_t0")
-    ).where(F.col("_t1") + F.col("_t0") >= min_count)
+    )
     n1 = F.lit(classes.where("_y = 1").select("_n").scalar())
     n0 = F.lit(classes.where("_y = 0").select("_n").scalar())
     weights = counts.select(

@@ -39,11 +39,38 @@ def add_recency_weights(df: DataFrame, cfg: BandConfig = DEFAULT_CONFIG, ts: str
     )
 
 
+def count_listings(listings: DataFrame, keys=("phone_model_id",)) -> DataFrame:
+    """Listings as counts: ``keys``, ``price``, ``created_at`` (start of the month) and ``rows``.
+
+    Everything the band rules ask of a listing is its price and its calendar month, so listings
+    that agree in these become one row. A variant with a million listings shrinks to its
+    distinct prices and months before anything is shuffled or kept.
+    """
+    month = F.date_trunc("month", "created_at").cast("timestamp_ntz").alias("created_at")
+    return listings.groupBy(*keys, "price", month).agg(F.count(F.lit(1)).alias("rows"))
+
+
+def row_count(df: DataFrame):
+    """How many listings each row of ``df`` stands for: its column ``rows``, or 1 without one."""
+    return F.col("rows") if "rows" in df.columns else F.lit(1)
+
+
+def price_deviation(df: DataFrame):
+    """Aggregate: sample deviation of ``price`` over the listings of ``df``; NULL for one listing."""
+    if "rows" not in df.columns:
+        return F.stddev_samp("price")
+    price, rows = F.col("price"), F.col("rows")
+    n, total = F.sum(F.when(price.isNotNull(), rows)), F.sum(price * rows)
+    squares = F.greatest(F.sum(price * price * rows) - total * total / n, F.lit(0.0))
+    return F.when(n > 1, F.when(F.min(price) == F.max(price), 0.0).otherwise(F.sqrt(squares / (n - 1))))
+
+
 def group_weighted_mean(df: DataFrame, keys, value: str = "price", weight: str = "weight") -> DataFrame:
     """Per-group ``sum(value * weight) / sum(weight)`` over rows with a weight, and that row count."""
+    rows = row_count(df)
     return df.groupBy(*keys).agg(
-        weighted_mean(value, weight).alias("weighted_mean"),
-        F.count(weight).alias("weighted_rows"),
+        weighted_mean(value, F.col(weight) * rows).alias("weighted_mean"),
+        F.coalesce(F.sum(F.when(F.col(weight).isNotNull(), rows)), F.lit(0)).cast("long").alias("weighted_rows"),
     )
 
 
@@ -57,22 +84,15 @@ def group_count(df: DataFrame, keys) -> DataFrame:
 
 
 def window_group_stats(df: DataFrame, keys, value: str = "price", weight: str = "weight") -> DataFrame:
-    """Each row with its group's count, weighted mean and sample deviation, via unordered windows.
+    """Each row with its group's count, weighted mean and sample deviation.
 
-    Suited to small or evenly spread groups; for skewed keys use the aggregate-and-join form
-    (``operators.joins.attach_group_stats``), which pre-aggregates on the map side.
+    The groups are aggregated first and joined back, so a group that holds a large share of the
+    rows is never sorted in one task. Rows with a NULL key are left out.
     """
-    from pyspark.sql import Window
-
-    w = Window.partitionBy(*keys)
-    return df.withColumns({
-        "group_rows": F.count(F.lit(1)).over(w),
-        "group_weighted_mean": F.try_divide(
-            F.sum(F.col(value) * F.col(weight)).over(w),
-            F.sum(F.when(F.col(value).isNotNull(), F.col(weight))).over(w),
-        ),
-        "group_stddev": F.stddev_samp(value).over(w),
-    })
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("group_rows"), weighted_mean(value, weight).alias("group_weighted_mean"),
+        F.stddev_samp(value).alias("group_stddev"))
+    return df.join(stats, list(keys)).select(*df.columns, "group_rows", "group_weighted_mean", "group_stddev")
 
 
 def attach_global_stats(df: DataFrame, value: str) -> DataFrame:

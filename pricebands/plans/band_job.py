@@ -17,13 +17,11 @@ from pricebands.operators.bands import (
 from pricebands.operators.catalogue import enrich_listings, resolve_targets, validate_targets
 from pricebands.operators.cleaning import is_clean
 from pricebands.operators.joins import checked_broadcast
-from pricebands.operators.stats import add_recency_weights, latest_timestamp_value
+from pricebands.operators.stats import add_recency_weights, count_listings, latest_timestamp_value, row_count
 from pricebands.plans.materialize import checkpoint_small, spread
 from pricebands.sources.tables import BandInputs
 
 KEY = "phone_model_id"
-# Listing columns the band job reads; the rest of a listing never leaves the scan.
-LISTING_COLUMNS = ["phone_id", KEY, "price", "is_original", "description", "created_at"]
 
 
 class BandRun:
@@ -56,11 +54,10 @@ class BandRun:
 
     @property
     def listings(self) -> DataFrame:
-        """Listings of targeted variants, reduced to the columns the job needs plus one boolean
-        for the quality rules, computed once and checkpointed.
+        """Listings of targeted variants with one boolean for the quality rules.
 
-        Descriptions are the bulk of a listing; they are read once here, and kept only on
-        clean rows and only when ``keep_text`` asks for them in the output.
+        Unless ``keep_text`` asks for the listings themselves, they are counted by variant,
+        family, price and month in this one scan, and every later stage works on the counts.
         """
         def build():
             cfg = self.cfg
@@ -68,11 +65,14 @@ class BandRun:
             if self.target_rows <= cfg.broadcast_max_rows:
                 variants = F.broadcast(variants)
             posts = self.inputs.market_posts.where(F.col(KEY).isNotNull()).join(variants, KEY, "left_semi")
-            cols = [F.col(c) for c in ("phone_id", KEY, "price", "created_at")]
-            if self.keep_text:
-                cols += [F.col("post_id"), F.col("ram"), F.col("internal_memory"), F.col("is_original"),
-                         F.when(is_clean(cfg), F.col("description")).alias("description")]
-            flagged = posts.select(*cols, is_clean(cfg).alias("_clean"))
+            cols = [F.when(F.col("_clean"), F.col(c)).alias(c) for c in ("phone_id", "price", "created_at")]
+            flagged = posts.withColumn("_clean", is_clean(cfg))
+            if not self.keep_text:
+                counts = count_listings(flagged.select(KEY, "_clean", *cols), [KEY, "_clean", "phone_id"])
+                return checkpoint_small(counts) if self.materialize else counts
+            flagged = flagged.select(
+                KEY, "_clean", *cols, "post_id", "ram", "internal_memory", "is_original",
+                F.when(F.col("_clean"), F.col("description")).alias("description"))
             return checkpoint_small(spread(flagged)) if self.materialize else flagged
         return self._stage("listings", build)
 
@@ -81,8 +81,8 @@ class BandRun:
         """Clean listings of targeted variants with their starting and clean counts."""
         def build():
             counts = self.listings.groupBy(KEY).agg(
-                F.count(F.lit(1)).alias("beginning_posts_count"),
-                F.count_if(F.col("_clean")).alias("cleaned_posts_count"),
+                F.sum(row_count(self.listings)).cast("long").alias("beginning_posts_count"),
+                F.sum(F.when(F.col("_clean"), row_count(self.listings)).otherwise(0)).cast("long").alias("cleaned_posts_count"),
             )
             counts = checked_broadcast(counts, self.cfg.broadcast_max_rows, self.target_rows)
             return self.listings.where(F.col("_clean")).drop("_clean").join(counts, KEY, "inner")
@@ -122,7 +122,7 @@ class BandRun:
 
     @property
     def summary(self) -> DataFrame:
-        return self._stage("summary", lambda: error_summary(self.scores))
+        return self._stage("summary", lambda: checkpoint_small(error_summary(self.scores)))
 
     @property
     def report(self) -> DataFrame:

@@ -49,7 +49,12 @@ class IncrementalBands:
         weighted = rows.withColumn("weight", exp_decay(months, self.cfg.decay_rate))
         bands = recency_band(weighted, [KEY], self.cfg).withColumnRenamed("survivors", "preprocess_posts_count")
         versions = self.table.committed_versions()
-        self.table.merge(bands, (versions[-1] + 1) if versions else 0)
+
+        def replace_touched(current: DataFrame | None, new: DataFrame) -> DataFrame:
+            # A touched variant without a new band has lost its old one.
+            return new if current is None else current.join(touched, KEY, "left_anti").unionByName(new)
+
+        self.table.merge(bands, (versions[-1] + 1) if versions else 0, replace_touched)
 
     def read(self) -> DataFrame:
         current = self.table.read()

@@ -7,14 +7,13 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pricebands.config import DEFAULT_CONFIG, BandConfig
 from pricebands.operators.bands import REPORT_COLUMNS
 from pricebands.plans.band_job import BandRun
-from pricebands.plans.keyed_table import KeyedTable
-from pricebands.sources.csv import read_csv_table, write_report_csv
-from pricebands.sources.tables import SCHEMAS, read_inputs, table_path
+from pricebands.sources.csv import CSV_FILES, read_csv_inputs, read_csv_table, write_report_csv
+from pricebands.sources.files import path_exists
+from pricebands.sources.tables import BandInputs, read_inputs, table_path
 
 INPUTS = ("market_posts", "phone_main", "phone_models", "price_targets", "band_overrides")
 REPORT_FOLDER = "band_report"
@@ -37,7 +36,6 @@ class StagedBandRun(BandRun):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
         self.stop_after = stop_after
-        self._log = KeyedTable(spark, f"{self.work_dir}/_stages", ["stage"])
         self._done = set(self._finished())
         super().__init__(inputs, cfg, validate=True, keep_text=False, materialize=False)
 
@@ -66,14 +64,14 @@ class StagedBandRun(BandRun):
 @dataclass
 class JobResult:
     ok: bool
-    mean_error: float
-    std: float
+    mean_error: float | None
+    std: float | None
     rows_written: int
     seconds: float
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(
-            [(self.ok, float(self.mean_error or 0.0), float(self.std or 0.0), int(self.rows_written), float(self.seconds))],
+            [(self.ok, self.mean_error, self.std, self.rows_written, self.seconds)],
             "ok boolean, mean_error double, std double, rows_written bigint, seconds double",
         )
 
@@ -81,41 +79,46 @@ class JobResult:
 FAILED = JobResult(False, 0.0, 0.0, 0, 0.0)
 
 
-def inputs_exist(spark: SparkSession, input_dir: str) -> bool:
-    """Whether every input table exists; only file listings and footers are read."""
-    for name in INPUTS:
-        try:
-            spark.read.parquet(table_path(input_dir, name)).schema
-        except AnalysisException:
-            return False
-    return True
+def inputs_exist(spark: SparkSession, input_dir: str, csv: bool = False) -> bool:
+    """Whether every input of the job exists; nothing is read."""
+    if csv:
+        return all(path_exists(spark, f"{input_dir.rstrip('/')}/{file}") for file in CSV_FILES.values())
+    return all(path_exists(spark, table_path(input_dir, name)) for name in INPUTS)
 
 
-def run_band_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: BandConfig = DEFAULT_CONFIG,
-                 work_dir: str | None = None, stop_after: str | None = None) -> JobResult:
-    """Run the whole band job and write its report into ``<output_dir>/band_report``.
+def write_band_report(spark: SparkSession, inputs: BandInputs, output_dir: str, cfg: BandConfig = DEFAULT_CONFIG,
+                      work_dir: str | None = None, stop_after: str | None = None) -> JobResult:
+    """Run the band job and write its report into ``<output_dir>/band_report``, replacing the last.
 
-    Returns ok=False (and zeros) when an input is missing or a kept target bound is not a
-    number; nothing is written then. With ``work_dir`` every finished stage is saved there and
-    a rerun continues from the last one.
+    Raises ValueError when a kept target bound is not a whole number; an earlier report then
+    stays as it was. With ``work_dir`` every finished stage is saved there and a rerun continues
+    from the last one.
     """
     start = time.time()
-    if not inputs_exist(spark, input_dir):
+    run = StagedBandRun(spark, inputs, work_dir, cfg, stop_after) if work_dir else BandRun(inputs, cfg)
+    folder = f"{output_dir.rstrip('/')}/{REPORT_FOLDER}"
+    write_report_csv(run.report, folder)
+    summary = run.summary.first()
+    rows = read_report_csv(spark, folder).count()
+    return JobResult(True, summary["mean_error"], summary["std"], rows, time.time() - start)
+
+
+def run_band_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: BandConfig = DEFAULT_CONFIG,
+                 csv: bool = False, overrides: DataFrame | None = None) -> JobResult:
+    """Run the whole band job from an input folder to the written report.
+
+    The folder holds Parquet tables or, with ``csv``, the four CSV files of ``sources.csv``; the
+    manual corrections then come as ``overrides``. Returns ok=False and zeros, and writes
+    nothing, when an input is missing or a kept target bound is not a whole number. An error
+    summary without any scored listing is None.
+    """
+    if not inputs_exist(spark, input_dir, csv):
         return FAILED
-    inputs = read_inputs(spark, input_dir)
+    inputs = read_csv_inputs(spark, input_dir, overrides) if csv else read_inputs(spark, input_dir)
     try:
-        if work_dir:
-            run = StagedBandRun(spark, inputs, work_dir, cfg, stop_after)
-        else:
-            run = BandRun(inputs, cfg)
-        report = run.report
-        summary = run.summary.first()
+        return write_band_report(spark, inputs, output_dir, cfg)
     except ValueError:
         return FAILED
-    folder = f"{output_dir.rstrip('/')}/{REPORT_FOLDER}"
-    write_report_csv(report, folder)
-    rows = report.count()
-    return JobResult(True, summary["mean_error"], summary["std"], rows, time.time() - start)
 
 
 def read_report_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,17 +132,6 @@ def read_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     return read_csv_table(spark, folder, schema)
 
 
-def publish_report(report: DataFrame, output_dir: str, version: int) -> None:
-    """Publish a report as a new committed version: readers see the old or the complete new one."""
-    spark = report.sparkSession
-    table = KeyedTable(spark, f"{output_dir.rstrip('/')}/{REPORT_FOLDER}_versions", [])
-    table.merge(report, version, combine=lambda current, new: new.coalesce(1))
-
-
-def read_published_report(spark: SparkSession, output_dir: str) -> DataFrame | None:
-    return KeyedTable(spark, f"{output_dir.rstrip('/')}/{REPORT_FOLDER}_versions", []).read()
-
-
 def partitioned_monthly_write(clean: DataFrame, folder: str) -> None:
     """Write listings partitioned by posting month; a rerun replaces the months it writes."""
     from pricebands.functions.expressions import month_start

@@ -77,7 +77,8 @@ def group_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def group_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.group_stddev(_posts(spark, data_dir).where(F.col(KEY).isNotNull()), [KEY])
+    """Sample deviation of the clean prices of each variant."""
+    return S.group_stddev(Q.load_and_clean(_posts(spark, data_dir), CFG), [KEY])
 
 
 def latest_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,7 @@ def join_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = plan_band_run(read_inputs(spark, data_dir), CFG, validate=False)
+    run = plan_band_run(read_inputs(spark, data_dir), CFG, validate=False, keep_text=True)
     return S.window_group_stats(run.weighted, [KEY])
 
 

@@ -21,7 +21,9 @@ from pricebands.operators import sketches as SK
 from pricebands.operators.arrival import arrival_lateness
 from pricebands.operators.graph import text_components
 from pricebands.plans.band_job import plan_band_run
+from pricebands.plans.keyed_table import KeyedTable
 from pricebands.plans.materialize import checkpoint_small, spread
+from pricebands.plans.workspace import run_folder
 from pricebands.sources.tables import read_inputs, read_table
 
 CFG = DEFAULT_CONFIG
@@ -90,8 +92,12 @@ def error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fifteen-column band report (not written; see ``plans.band_job`` for the writer)."""
-    return plan_band_run(read_inputs(spark, data_dir), CFG).report
+    """The fifteen-column band report, written to a new folder and read back."""
+    from pricebands.plans.jobs import REPORT_FOLDER, read_report_csv, write_band_report
+
+    output = run_folder(spark, "report")
+    write_band_report(spark, read_inputs(spark, data_dir), output, CFG)
+    return read_report_csv(spark, f"{output}/{REPORT_FOLDER}")
 
 
 def _clean(spark: SparkSession, data_dir: str, columns=None, materialize: bool = False) -> DataFrame:
@@ -102,8 +108,13 @@ def _clean(spark: SparkSession, data_dir: str, columns=None, materialize: bool =
     return checkpoint_small(spread(rows)) if materialize else rows
 
 
-def _weighted_clean(spark: SparkSession, data_dir: str, columns=(KEY, "price", "created_at")) -> DataFrame:
-    clean = _clean(spark, data_dir, list(columns), materialize=True)
+def _counted_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings counted by variant, price and month, for several passes."""
+    return checkpoint_small(S.count_listings(_clean(spark, data_dir)))
+
+
+def _weighted_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _counted_clean(spark, data_dir)
     return S.add_recency_weights(clean, CFG, anchor=S.latest_timestamp_value(clean))
 
 
@@ -123,7 +134,7 @@ def variant_recency_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def family_price_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trimmed recency-weighted band per catalogue family, pooling its variants."""
-    clean = _clean(spark, data_dir, [KEY, "price", "created_at"], materialize=True)
+    clean = _counted_clean(spark, data_dir)
     anchor = S.latest_timestamp_value(clean)
     families = read_table(spark, data_dir, "phone_models").select(F.col("id").alias(KEY), F.col("phone_id"))
     rows = clean.join(families, KEY, "inner")
@@ -139,7 +150,7 @@ def converged_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_band_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each variant's band at the end of every month, from a six-month window."""
-    return H.monthly_band_history(_clean(spark, data_dir, [KEY, "price", "created_at"], materialize=True), CFG)
+    return H.monthly_band_history(_counted_clean(spark, data_dir), CFG)
 
 
 def band_month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,8 +308,11 @@ def targets_parse_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rejected listing with the first rule it breaks."""
-    return Q.quarantine(_posts(spark, data_dir), CFG)
+    """Every rejected listing with the first rule it breaks, written to a table of its own."""
+    table = f"{run_folder(spark, 'quarantine')}/rejected_listings"
+    rejected = Q.quarantine(_posts(spark, data_dir), CFG)
+    rejected.write.parquet(table)
+    return spark.read.schema(rejected.schema).parquet(table)
 
 
 def rejection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -356,8 +370,10 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current state of each listing after edits and withdrawals."""
-    return CH.apply_changes(_posts(spark, data_dir), _changes(spark, data_dir))
+    """Current state of each listing: edits and withdrawals merged into a table keyed by listing."""
+    table = KeyedTable(spark, run_folder(spark, "listing-table"), ["post_id"])
+    CH.merge_changes(table, _posts(spark, data_dir), _changes(spark, data_dir))
+    return table.read()
 
 
 def current_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,7 +447,6 @@ def reposted_text_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band report written twice into its own folder as one CSV file, read back."""
     from pricebands.plans.jobs import read_report_csv
-    from pricebands.plans.workspace import run_folder
     from pricebands.sources.csv import write_report_csv
 
     folder = f"{run_folder(spark, 'report-sink')}/band_report"
@@ -444,31 +459,27 @@ def report_csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_job_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole band job into a fresh output folder; one row of status and error summary."""
     from pricebands.plans.jobs import run_band_job
-    from pricebands.plans.workspace import run_folder
 
     return run_band_job(spark, data_dir, run_folder(spark, "band-job"), CFG).to_frame(spark)
 
 
 def price_band_report_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The band job stopped after the trim, restarted from its saved stages, report read back."""
-    from pricebands.plans.jobs import StageStop, read_report_csv, run_band_job
-    from pricebands.plans.workspace import run_folder
+    """The band job stopped after each of its stages in turn and started again until it is done."""
+    from pricebands.plans.jobs import REPORT_FOLDER, STAGES, StageStop, read_report_csv, write_band_report
 
+    inputs = read_inputs(spark, data_dir)
     work, output = run_folder(spark, "resume-work"), run_folder(spark, "resume-out")
-    try:
-        run_band_job(spark, data_dir, output, CFG, work_dir=work, stop_after="trimmed")
-    except StageStop:
-        pass
-    result = run_band_job(spark, data_dir, output, CFG, work_dir=work)
-    if not result.ok:
-        raise ValueError("the band job failed")
-    return read_report_csv(spark, f"{output}/band_report")
+    for stage in (*STAGES, None):
+        try:
+            write_band_report(spark, inputs, output, CFG, work_dir=work, stop_after=stage)
+        except StageStop:
+            pass
+    return read_report_csv(spark, f"{output}/{REPORT_FOLDER}")
 
 
 def listings_monthly_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings written (twice) to a table partitioned by posting month; rows per month."""
     from pricebands.plans.jobs import partitioned_monthly_write
-    from pricebands.plans.workspace import run_folder
 
     folder = run_folder(spark, "monthly-listings")
     clean = listings_clean(spark, data_dir)
@@ -492,7 +503,6 @@ def _month_span(df: DataFrame, *cols: str) -> tuple[int, int]:
 def monthly_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-of-month state of all live listings, written partitioned by snapshot month."""
     from pricebands.operators.snapshots import month_end_snapshots
-    from pricebands.plans.workspace import run_folder
 
     posts, changes = _posts(spark, data_dir), _changes(spark, data_dir)
     first, _ = _month_span(posts, "created_at")
@@ -507,8 +517,6 @@ def monthly_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def band_table_merge(spark: SparkSession, data_dir: str, runs: int = 6) -> DataFrame:
     """A band table keyed by variant, merged from the monthly runs of the data's last months."""
     from pricebands.operators.snapshots import cumulative_monthly_bands
-    from pricebands.plans.keyed_table import KeyedTable
-    from pricebands.plans.workspace import run_folder
 
     clean = _clean(spark, data_dir, [KEY, "price", "created_at"], materialize=True)
     _, last = _month_span(clean, "created_at")
@@ -521,17 +529,6 @@ def band_table_merge(spark: SparkSession, data_dir: str, runs: int = 6) -> DataF
     return table.read().select(KEY, "lower_bound", "upper_bound", "preprocess_posts_count", "as_of")
 
 
-def incremental_band_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Variant bands kept current from daily batches of new listings (replayed here as one batch)."""
-    from pricebands.plans.incremental import IncrementalBands
-    from pricebands.plans.workspace import run_folder
-
-    rows = _posts(spark, data_dir).where(F.col("created_at").isNotNull())
-    bands = IncrementalBands(spark, run_folder(spark, "incremental"), CFG)
-    bands.apply(rows, batch="all-days")
-    return bands.read()
-
-
 def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted asking price of held-out clean listings (post_id divisible by 5)."""
     from pricebands.operators.learning import fit_price_model, predict_price

@@ -7,12 +7,15 @@ be spelt as decimals (``12043.0``).
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pricebands.functions.expressions import normalize_key, parse_timestamp
-from pricebands.sources.tables import SCHEMAS
+from pricebands.sources.files import replace_file
+from pricebands.sources.tables import SCHEMAS, BandInputs
 
 # Field texts that mean "missing" in a numeric, boolean or timestamp column.
 NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "<NA>", "NaT", "n/a", "#N/A")
@@ -78,37 +81,66 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, SCHEMAS["market_posts"])
 
 
+# The job's input files and, where a header differs from the table's column name, which is which.
+CSV_FILES = {"market_posts": "market_posts.csv", "phone_main": "phone_main.csv", "phone_models": "phone_models.csv",
+             "price_targets": "models.csv"}
+CSV_HEADERS = {"price_targets": {"is important ?": "importance", "lower bound": "lower_text", "upper bound": "upper_text"}}
+
+
+def read_csv_inputs(spark: SparkSession, folder: str, overrides: DataFrame | None = None) -> BandInputs:
+    """The inputs of the band job from a folder of CSV files with their own names and headers."""
+    tables = {}
+    for name, file in CSV_FILES.items():
+        headers = CSV_HEADERS.get(name, {})
+        written = {column: header for header, column in headers.items()}
+        schema = T.StructType([T.StructField(written.get(f.name, f.name), f.dataType) for f in SCHEMAS[name].fields])
+        tables[name] = read_csv_table(spark, f"{folder.rstrip('/')}/{file}", schema).withColumnsRenamed(headers)
+    return BandInputs(**tables, band_overrides=overrides)
+
+
 def plain_number(c: Column) -> Column:
-    """A double as text in plain notation (``35311715.0``, never ``3.5311715E7``)."""
-    as_decimal = c.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(as_decimal, "0+$", ""), r"\.$", ".0")
-    return F.when(c.isNull(), F.lit(None)).when(as_decimal.isNull(), c.cast("string")).otherwise(
-        trimmed
-    )
+    """A double as text in plain notation (``35311715.0``, never ``3.5311715E7``).
+
+    The text has the shortest digits that read back as the same double.
+    """
+    text = c.cast("string")
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", i)
+
+    exponent, fraction = part(4).try_cast("int"), F.regexp_replace(part(3), "0+$", "")
+    digits = F.concat(part(2), F.rpad(fraction, F.greatest(exponent, F.length(fraction)), "0"))
+    large = F.concat(part(1), F.substring(digits, F.lit(1), exponent + 1), F.lit("."),
+                     F.rpad(F.substring(digits, exponent + 2, F.length(digits)), F.greatest(F.length(digits) - exponent - 1, F.lit(1)), "0"))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), part(2), fraction)
+    return F.when(exponent.isNull(), text).when(exponent >= 0, large).otherwise(small)
 
 
 def write_report_csv(report: DataFrame, folder: str) -> str:
-    """Write a small report as one CSV file with a header into ``folder``, replacing it.
+    """Write a small report as one CSV file with a header, ``<folder>/report.csv``, replacing it.
 
-    Doubles are written in plain notation and NULLs as empty fields. Only ``folder`` is
-    replaced, so give the report a folder of its own.
+    Doubles are written in plain notation and NULLs as empty fields. The new file is completed
+    under a hidden name and then takes the old one's place in one step, so a reader sees either
+    the earlier report or the whole new one.
     """
     cols = []
     for f in report.schema.fields:
         c = F.col(f"`{f.name}`")
         cols.append((plain_number(c) if isinstance(f.dataType, T.DoubleType) else c).alias(f.name))
+    unfinished = f"{folder.rstrip('/')}/_unfinished-{uuid4().hex}"
     (
         report.select(*cols)
         .coalesce(1)
-        .write.mode("overwrite")
+        .write
         .option("header", "true")
         .option("escape", '"')
         .option("nullValue", "")
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .csv(folder)
+        .csv(unfinished)
     )
+    replace_file(report.sparkSession, unfinished, f"{folder.rstrip('/')}/report.csv")
     return folder
 
 

@@ -26,5 +26,5 @@ def test_query_matches_reference_sql_on_odd_rows(spark, odd, name):
 
 def test_band_report_fails_on_unparseable_kept_target(spark, odd):
     # The odd tables hold a kept target row whose bounds are empty text.
-    with pytest.raises(ValueError, match="not numbers"):
+    with pytest.raises(ValueError, match="not whole numbers"):
         queries.price_band_report(spark, odd).collect()
