@@ -3,11 +3,13 @@
 Vectors are scaled to length one and cut into two halves. Each half has its own codebook of
 centroids, so k centroids a half make k * k cells. A query walks through the cells in order of
 the summed distance of their two centroids, with a heap, until the cells it has met hold enough
-vectors, and these are then compared exactly.
+vectors. The distance of the last cell is its radius, and the vectors in all cells within the
+radius are compared exactly.
 
 The codebooks are fitted on a sample of at most about ``SAMPLE_ROWS`` vectors; every vector is
-indexed. Cells with many vectors are dealt to several tasks. Of equal vectors only those with the
-smallest ids can ever be among the nearest, so only that many are kept in the index.
+indexed. The index is dealt to tasks in blocks of about ``BLOCK_ROWS`` vectors with neighbouring
+first halves. Of equal vectors only those with the smallest ids can ever be among the nearest, so
+only that many are kept in the index.
 """
 
 from __future__ import annotations
@@ -24,11 +26,9 @@ from pyspark.sql import functions as F
 from pricebands.llm.storage import stored
 
 SAMPLE_ROWS = 20_000
-# Vectors of one cell that one task compares, and how many queries it compares at a time.
-CELL_ROWS = 20_000
-QUERIES_AT_ONCE = 64
+BLOCK_ROWS = 4_000
 # Centroids of a half, which bounds the codebooks and the list of cell sizes.
-MAX_CENTROIDS = 256
+CENTROIDS = 64
 
 
 @dataclass
@@ -39,7 +39,8 @@ class Codebooks:
     second: np.ndarray
     sizes: np.ndarray
 
-    def _distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def distances(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Squared distances of the halves of each vector to the centroids of that half."""
         vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
         half = self.first.shape[1]
         parts = (vectors[:, :half], self.first), (vectors[:, half:], self.second)
@@ -47,27 +48,26 @@ class Codebooks:
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """The cell of each vector."""
-        a, b = self._distances(vectors)
+        a, b = self.distances(vectors)
         return a.argmin(1) * len(self.second) + b.argmin(1)
 
-    def walk(self, vectors: np.ndarray, enough: int) -> Iterator[list[int]]:
-        """For each vector, its nearest filled cells that together hold at least ``enough`` vectors."""
-        width = len(self.second)
-        for a, b in zip(*self._distances(vectors)):
-            by_a, by_b = a.argsort(), b.argsort()
-            heap, cells, met = [(a[by_a[0]] + b[by_b[0]], 0, 0)], [], 0
-            while heap and met < enough:
-                _, i, j = heappop(heap)
-                cell = int(by_a[i]) * width + int(by_b[j])
-                if self.sizes[cell]:
-                    cells.append(cell)
-                    met += int(self.sizes[cell])
-                # Each pair is reached once: along its row, or from the start of the row above.
-                if j + 1 < width:
-                    heappush(heap, (a[by_a[i]] + b[by_b[j + 1]], i, j + 1))
-                if j == 0 and i + 1 < len(by_a):
-                    heappush(heap, (a[by_a[i + 1]] + b[by_b[0]], i + 1, 0))
-            yield cells
+    def radius(self, vectors: np.ndarray, enough: int) -> np.ndarray:
+        """For each vector, how far its nearest cells reach that together hold ``enough`` vectors."""
+        return np.array([self._walk(a, b, enough) for a, b in zip(*self.distances(vectors))])
+
+    def _walk(self, a: np.ndarray, b: np.ndarray, enough: int) -> float:
+        sizes = self.sizes.reshape(len(a), len(b))[a.argsort()][:, b.argsort()].tolist()
+        a, b = np.sort(a).tolist(), np.sort(b).tolist()
+        heap, met, reach = [(a[0] + b[0], 0, 0)], 0, 0.0
+        while heap and met < enough:
+            reach, i, j = heappop(heap)
+            met += sizes[i][j]
+            # Each pair is reached once: along its row, or from the start of the row above.
+            if j + 1 < len(b):
+                heappush(heap, (a[i] + b[j + 1], i, j + 1))
+            if j == 0 and i + 1 < len(a):
+                heappush(heap, (a[i + 1] + b[0], i + 1, 0))
+        return reach + 1e-9
 
 
 def _centroids(points: np.ndarray, count: int, rounds: int = 10) -> np.ndarray:
@@ -95,12 +95,13 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, candidates: int = 4000, cell_mean: int = 50,
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, share: float = 0.45, candidates: int = 4000,
                     id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest of all other vectors, by cosine, for each row that ``is_query`` selects.
 
-    At least ``candidates`` vectors are compared with each query (all, if there are fewer), and
-    the codebooks are sized for cells of about ``cell_mean`` vectors. Returns ``query_id``,
+    Each query is compared with at least ``share`` of all vectors and at least ``candidates`` (all,
+    if there are fewer). The default suits vectors that hardly cluster, whose nearest neighbours
+    have cosines below 0.5; where neighbours are closer, a small share finds them. Returns ``query_id``,
     ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine in double precision; ties go to
     the smaller id.
 
@@ -123,8 +124,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, candidates
     sample = np.array([r[0] for r in rows.where(part < SAMPLE_ROWS / total).select("vector").toLocalIterator()] or
                       [r[0] for r in rows.select("vector").take(1)])
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    count, half = min(max(2, round((total / cell_mean) ** 0.5)), MAX_CENTROIDS), width // 2
-    books = Codebooks(_centroids(sample[:, :half], count), _centroids(sample[:, half:], count), np.zeros(0))
+    half = width // 2
+    books = Codebooks(_centroids(sample[:, :half], CENTROIDS), _centroids(sample[:, half:], CENTROIDS), np.zeros(0))
 
     def with_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,47 +138,61 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, candidates
     entries = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).select("vec_id", "vector")
     kind = rows.schema["vec_id"].dataType.simpleString()
     entries = stored(entries.mapInArrow(with_cell, f"vec_id {kind}, vector array<double>, cell int"), "vector-index")
-    sizes = entries.groupBy("cell").agg(F.count(F.lit(1)).alias("size"))
     books.sizes = np.zeros(len(books.first) * len(books.second), np.int64)
-    for row in sizes.collect():
+    for row in entries.groupBy("cell").agg(F.count(F.lit(1)).alias("size")).collect():
         books.sizes[row["cell"]] = row["size"]
+    enough = max(candidates, int(share * books.sizes.sum())) + k + 1
+
+    # A block is a run of first centroids; one that is too large for that is cut by id.
+    by_first = books.sizes.reshape(len(books.first), -1).sum(1)
+    block_of = (np.cumsum(by_first) - by_first) // BLOCK_ROWS
+    parts = np.array([-(-int(by_first[block_of == b].sum()) // (2 * BLOCK_ROWS)) for b in range(int(block_of.max()) + 1)])
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = block_of[batch.column(2).to_numpy() // len(books.second)]
+            part = batch.column(3).to_numpy() % np.maximum(parts[block], 1)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(block, pa.int32()), pa.array(part, pa.int32())],
+                                             ["vec_id", "vector", "cell", "block", "part"])
 
     def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
-            met = [[(i, cell, part) for cell in cells for part in range(-(-int(books.sizes[cell]) // CELL_ROWS))]
-                   for i, cells in enumerate(books.walk(_matrix(batch.column(1)), candidates + k + 1))]
-            place, cell, part = np.array([x for cells in met for x in cells], np.int32).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([*(c.take(pa.array(place)) for c in batch.columns), pa.array(cell), pa.array(part)],
-                                             ["query_id", "query", "cell", "part"])
+            vectors = _matrix(batch.column(1))
+            reach, (a, b) = books.radius(vectors, enough), books.distances(vectors)
+            met = a + b.min(1, keepdims=True) <= reach[:, None]
+            sent = np.array([(i, block, part) for i in range(len(met)) for block in np.unique(block_of[met[i]])
+                             for part in range(parts[block])], np.int32).reshape(-1, 3)
+            rows = [c.take(pa.array(sent[:, 0])) for c in (*batch.columns, pa.array(reach))]
+            yield pa.RecordBatch.from_arrays([*rows, pa.array(sent[:, 1]), pa.array(sent[:, 2])],
+                                             ["query_id", "query", "reach", "block", "part"])
 
     def compare(entries: pa.Table, probes: pa.Table) -> pa.Table:
-        found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0),)]
+        rows, places, scores = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0)]
         if len(entries) and len(probes):
             entries = entries.sort_by("vec_id")
-            points, own = _matrix(entries["vector"]), entries["vec_id"].to_numpy()
+            points, own, cell = _matrix(entries["vector"]), entries["vec_id"].to_numpy(), entries["cell"].to_numpy()
             length = np.sqrt(np.einsum("nd,nd->n", points, points))
-            for start in range(0, len(probes), QUERIES_AT_ONCE):
-                some = probes.slice(start, QUERIES_AT_ONCE)
-                query, ids = _matrix(some["query"]), some["query_id"].to_numpy()
+            queries, ids, reach = _matrix(probes["query"]), probes["query_id"].to_numpy(), probes["reach"].to_numpy()
+            a, b = books.distances(queries)
+            for i, query in enumerate(queries):
+                near = np.flatnonzero(((a[i][:, None] + b[i]).ravel() <= reach[i])[cell] & (own != ids[i]))
                 # Each product is summed in the same order, so equal vectors have equal scores.
-                score = np.einsum("qd,nd->qn", query, points) / (np.sqrt(np.einsum("qd,qd->q", query, query))[:, None] * length)
-                score[ids[:, None] == own] = -np.inf
-                best = np.argsort(-score, axis=1, kind="stable")[:, :k]
-                row = np.repeat(np.arange(len(ids)), best.shape[1])
-                best = best.ravel()
-                real = score[row, best] > -np.inf
-                found.append((row[real] + start, best[real], score[row, best][real]))
-        row, best, score = (np.concatenate(x) for x in zip(*found))
-        return pa.table({"query_id": probes["query_id"].take(pa.array(row)), "vec_id": entries["vec_id"].take(pa.array(best)),
-                         "score": pa.array(score)})
-
+                score = np.einsum("nd,d->n", points[near], query) / (np.sqrt(np.einsum("d,d->", query, query)) * length[near])
+                best = np.argsort(-score, kind="stable")[:k]
+                rows.append(np.full(len(best), i))
+                places.append(near[best])
+                scores.append(score[best])
+        rows, places = pa.array(np.concatenate(rows)), pa.array(np.concatenate(places))
+        return pa.table({"query_id": probes["query_id"].take(rows), "vec_id": entries["vec_id"].take(places),
+                         "score": pa.array(np.concatenate(scores))})
+
+    blocks = entries.withColumn("draw", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))).mapInArrow(
+        dealt, f"vec_id {kind}, vector array<double>, cell int, block int, part int")
     queries = rows.where("is_query").select("vec_id", "vector").mapInArrow(
-        probes, f"query_id {kind}, query array<double>, cell int, part int")
-    dealt = entries.join(sizes, "cell").withColumn(
-        "part", F.pmod(F.xxhash64("vec_id"), F.ceil(F.col("size") / CELL_ROWS)).cast("int")).drop("size")
-    near = dealt.groupBy("cell", "part").cogroup(queries.groupBy("cell", "part")).applyInArrow(
+        probes, f"query_id {kind}, query array<double>, reach double, block int, part int")
+    near = blocks.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInArrow(
         compare, f"query_id {kind}, vec_id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
