@@ -204,7 +204,7 @@ def catalogue_volume_rollup(branded: DataFrame) -> DataFrame:
 
 def target_coverage_by_brand(branded: DataFrame, targets: DataFrame) -> DataFrame:
     covered = targets.select(KEY).distinct().withColumn("_covered", F.lit(True))
-    rows = branded.join(F.broadcast(covered), KEY, "left")
+    rows = branded.join(covered, KEY, "left")
     out = rows.groupBy("brand").agg(
         F.count(F.lit(1)).alias("clean_rows"), F.count_if(F.col("_covered").isNotNull()).alias("covered_rows")
     )
@@ -255,6 +255,7 @@ def listing_null_profile(posts: DataFrame) -> DataFrame:
         blank = F.lit(0)
         if isinstance(f.dataType, T.StringType):
             blank = F.count_if(c.isNotNull() & (strip_whitespace(c) == ""))
+            value = F.unhex(F.md5(c))  # long texts are told apart by a digest
         aggs += [F.count_if(missing).alias(f"n{i}"), blank.alias(f"b{i}"), F.count_distinct(value).alias(f"d{i}")]
     wide = posts.agg(*aggs)
     rows = [
@@ -266,14 +267,16 @@ def listing_null_profile(posts: DataFrame) -> DataFrame:
 
 
 def duplicate_listings(posts: DataFrame) -> DataFrame:
-    """Listing ids delivered more than once, and whether all their copies are identical."""
-    whole = F.struct(*[F.col(c) for c in posts.columns])
-    return (
-        posts.groupBy("post_id")
-        .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(whole).alias("_versions"))
-        .where(F.col("copies") > 1)
-        .select("post_id", "copies", (F.col("_versions") == 1).alias("identical"))
-    )
+    """Listing ids delivered more than once, and whether all their copies are identical.
+
+    Copies are compared by two 64-bit hashes of the whole row, so descriptions are not shuffled.
+    """
+    # Hashing skips nulls, so which columns are null is hashed as well.
+    row = [*(F.col(c) for c in posts.columns), *(F.col(c).isNull() for c in posts.columns)]
+    hashed = posts.select("post_id", F.xxhash64(*row).alias("_a"), F.xxhash64(F.lit(1), *row).alias("_b"))
+    same = (F.min("_a") == F.max("_a")) & (F.min("_b") == F.max("_b"))
+    return hashed.groupBy("post_id").agg(F.count(F.lit(1)).alias("copies"), same.alias("identical")).where(
+        F.col("copies") > 1)
 
 
 def dedup_listings(posts: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def arrival_lateness(rows: DataFrame, order: list[str], allowance_seconds: int =
     before = Window.orderBy(*ckeys).rowsBetween(Window.unboundedPreceding, -1)
     prefix = maxima.withColumn("_prefix", F.max("_cmax").over(before)).drop("_cmax")
     within = Window.partitionBy(*ckeys).orderBy(pos).rowsBetween(Window.unboundedPreceding, -1)
-    marked = rows.join(F.broadcast(prefix), ckeys, "inner").withColumn(
+    marked = rows.join(prefix, ckeys, "inner").withColumn(
         "high_mark", F.greatest(F.col("_prefix"), F.max("created_at").over(within))
     )
     lateness = F.timestamp_diff("SECOND", F.col("created_at"), F.col("high_mark"))

@@ -36,9 +36,9 @@ def predict_price(rows: DataFrame, model: dict[str, DataFrame]) -> DataFrame:
     g = model["overall"].select("_g").scalar()
     out = (
         rows.withColumn("_mi", month_index("created_at"))
-        .join(F.broadcast(model["variant"]), KEY, "left")
-        .join(F.broadcast(model["family"]), "family", "left")
-        .join(F.broadcast(model["month"]), "_mi", "left")
+        .join(model["variant"], KEY, "left")
+        .join(model["family"], "family", "left")
+        .join(model["month"], "_mi", "left")
     )
     level = F.coalesce(F.col("_v"), F.col("_f"), g)
     return out.withColumn("predicted_price", F.exp(level + F.coalesce(F.col("_mo"), F.lit(0.0))))
@@ -87,7 +87,7 @@ def score_authenticity(rows: DataFrame, model: dict[str, DataFrame]) -> DataFram
     tok_score = toks.join(model["weights"], "token", "inner").groupBy("post_id").agg(F.sum("_w").alias("_ts"))
     scored = (
         rows.withColumn("_pb", band)
-        .join(F.broadcast(model["prices"]), "_pb", "left")
+        .join(model["prices"], "_pb", "left")
         .join(tok_score, "post_id", "left")
     )
     logit = base + F.coalesce(F.col("_pw"), F.lit(0.0)) + F.coalesce(F.col("_ts"), F.lit(0.0))

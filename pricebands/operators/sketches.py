@@ -58,28 +58,11 @@ def stratified_sample(clean: DataFrame, per_group: int = 100, seed: int = 42) ->
     """Up to ``per_group`` distinct listings per variant, uniformly at random without replacement.
 
     Each listing gets a pseudo-random key from a hash of (seed, post_id); a variant's sample is
-    its ``per_group`` smallest keys. To avoid sorting a whole hot variant, rows are first cut at
-    a key threshold chosen from the variant's size so that comfortably more than ``per_group``
-    pass; a variant that falls short is redone without the cut, so the result is exact.
+    its ``per_group`` smallest keys. Spark keeps only that many rows of a variant in each task
+    before it shuffles them, so a hot variant is never sorted as a whole.
     """
     rows = clean.select("post_id", KEY, "price").dropDuplicates(["post_id"])
-    rows = rows.withColumn("_u", (F.abs(F.xxhash64(F.lit(seed), F.col("post_id"))) % (1 << 52)) / float(1 << 52))
-    sizes = rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-    expected = float(per_group) * 2 + 64
-    cut = rows.join(sizes, KEY, "inner").where(
-        F.col("_u") < F.least(F.lit(1.0), F.lit(expected) / F.col("_n"))
-    )
-    short = (
-        cut.groupBy(KEY).agg(F.count(F.lit(1)).alias("_kept"))
-        .join(sizes, KEY, "right")
-        .where(F.coalesce(F.col("_kept"), F.lit(0)) < F.least(F.col("_n"), F.lit(per_group)))
-        .select(KEY)
-    )
-    redo = rows.join(short, KEY, "left_semi")
-    candidates = cut.select("post_id", KEY, "price", "_u").join(short, KEY, "left_anti").unionByName(
-        redo.select("post_id", KEY, "price", "_u")
-    )
-    w = Window.partitionBy(KEY).orderBy("_u", "post_id")
-    picked = candidates.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= per_group)
-    size = picked.groupBy(KEY).agg(F.count(F.lit(1)).alias("sample_size"))
-    return picked.join(size, KEY, "inner").select("post_id", KEY, "price", "sample_size")
+    draw = Window.partitionBy(KEY).orderBy(F.xxhash64(F.lit(seed), F.col("post_id")), "post_id")
+    picked = rows.withColumn("_r", F.row_number().over(draw)).where(F.col("_r") <= per_group)
+    size = F.count(F.lit(1)).over(Window.partitionBy(KEY))
+    return picked.select("post_id", KEY, "price", size.alias("sample_size"))

@@ -43,8 +43,8 @@ class BandRun:
         self._cache: dict[str, DataFrame] = {}
         if validate:
             validate_targets(inputs.price_targets, cfg)
-        self.targets = self._stage("targets", lambda: resolve_targets(
-            inputs.price_targets, inputs.phone_main, inputs.phone_models, cfg).persist())
+        self.targets = self._stage("targets", lambda: checkpoint_small(resolve_targets(
+            inputs.price_targets, inputs.phone_main, inputs.phone_models, cfg)))
         self.target_rows = self.targets.count()
 
     def _stage(self, name, build):

@@ -17,6 +17,7 @@ from pricebands.operators import stats as S
 from pricebands.operators import analytics as A
 from pricebands.operators import changes as CH
 from pricebands.operators import history as H
+from pricebands.operators import market as M
 from pricebands.operators import sketches as SK
 from pricebands.operators.arrival import arrival_lateness
 from pricebands.operators.graph import text_components
@@ -529,17 +530,47 @@ def band_table_merge(spark: SparkSession, data_dir: str, runs: int = 6) -> DataF
     return table.read().select(KEY, "lower_bound", "upper_bound", "preprocess_posts_count", "as_of")
 
 
-def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted asking price of held-out clean listings (post_id divisible by 5)."""
+def _price_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Held-out clean listings (post_id divisible by 5) with predicted prices, and the training rows."""
     from pricebands.operators.learning import fit_price_model, predict_price
 
     families = read_table(spark, data_dir, "phone_models").select(F.col("id").alias(KEY), F.col("phone_id").alias("family"))
     rows = _clean(spark, data_dir, ["post_id", KEY, "price", "created_at"]).where(F.col("created_at").isNotNull())
     rows = checkpoint_small(rows.dropDuplicates(["post_id"]).join(families, KEY, "left"))
     test = F.col("post_id") % 5 == 0
-    model = fit_price_model(rows.where(~test))
-    out = predict_price(rows.where(test), model)
-    return out.where(F.col("predicted_price") > 0).select("post_id", "predicted_price")
+    return predict_price(rows.where(test), fit_price_model(rows.where(~test))), rows.where(~test)
+
+
+def listing_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted asking price of held-out clean listings."""
+    predicted, _ = _price_predictions(spark, data_dir)
+    return predicted.where(F.col("predicted_price") > 0).select("post_id", "predicted_price")
+
+
+def listing_price_model_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out median error of the price model next to that of per-variant medians."""
+    return M.price_model_quality(*_price_predictions(spark, data_dir))
+
+
+def band_drift_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variants whose band midpoint moved by more than a tenth within a month."""
+    return M.band_drift_alerts(checkpoint_small(monthly_band_history(spark, data_dir)))
+
+
+def band_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's bands against the listings of the following month."""
+    clean = _counted_clean(spark, data_dir)
+    return M.backtest_bands(H.monthly_band_history(clean, CFG), clean)
+
+
+def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly like-for-like price index of the market and of each brand."""
+    return M.market_price_index(_branded(spark, data_dir, [KEY, "price", "created_at"]))
+
+
+def listing_variant_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings that name no known variant, with the one their family, RAM and storage leave."""
+    return M.recover_variants(_posts(spark, data_dir), read_table(spark, data_dir, "phone_models"))
 
 
 def listing_authenticity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,9 @@ from pricebands.sources.tables import SCHEMAS
 KEY = "phone_model_id"
 
 
-def change_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def change_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 200) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS["post_changes"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def _run(stream: DataFrame, write_batch, checkpoint: str) -> None:

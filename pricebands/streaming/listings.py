@@ -13,12 +13,10 @@ from pricebands.sources.tables import SCHEMAS
 KEY = "phone_model_id"
 
 
-def listing_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def listing_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 200) -> DataFrame:
     """Listings arriving as Parquet files under ``source``, with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS["market_posts"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(source)
+    return reader.option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
 
 def _run(writer, checkpoint: str, available_now: bool = True):

@@ -63,7 +63,7 @@ def test_price_model_beats_variant_median_baseline(spark, sf001):
     overall = train.select(F.median("price")).first()[0]
     base = rows.where(test).join(medians, "phone_model_id", "left").withColumn("_b", F.coalesce("_b", F.lit(overall)))
     base_err = base.select(F.median(F.abs(F.col("_b") - F.col("price")) / F.col("price"))).first()[0]
-    assert model_err <= base_err + 0.02
+    assert model_err <= 1.02 * base_err
 
 
 def test_approx_quantiles_within_rank_error(spark, sf001):
