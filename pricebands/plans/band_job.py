@@ -95,8 +95,12 @@ class BandRun:
 
     @property
     def weighted(self) -> DataFrame:
-        return self._stage("weighted", lambda: add_recency_weights(
-            self.enriched, self.cfg, anchor=latest_timestamp_value(self.enriched)))
+        def build():
+            # A common shift of all ages leaves every band as it is, so counted listings take
+            # their anchor from the table at hand instead of the join.
+            newest = latest_timestamp_value(self.enriched if self.keep_text else self.listings)
+            return add_recency_weights(self.enriched, self.cfg, anchor=newest)
+        return self._stage("weighted", build)
 
     @property
     def trim_limits(self) -> DataFrame:

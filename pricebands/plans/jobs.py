@@ -97,10 +97,10 @@ def write_band_report(spark: SparkSession, inputs: BandInputs, output_dir: str,
     start = time.time()
     run = StagedBandRun(spark, inputs, work_dir, cfg, stop_after) if work_dir else BandRun(inputs, cfg)
     folder = f"{output_dir.rstrip('/')}/{REPORT_FOLDER}"
-    write_report_csv(run.report, folder)
+    report = run.report
+    write_report_csv(report, folder)
     summary = run.summary.first()
-    rows = read_report_csv(spark, folder).count()
-    return JobResult(True, summary["mean_error"], summary["std"], rows, time.time() - start)
+    return JobResult(True, summary["mean_error"], summary["std"], report.count(), time.time() - start)
 
 
 def run_band_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: BandConfig = DEFAULT_CONFIG,
