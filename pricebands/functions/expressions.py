@@ -59,9 +59,9 @@ def calendar_month_diff(anchor, ts) -> Column:
     return ((F.year(a) - F.year(t)) * 12 + F.month(a) - F.month(t)).cast("int")
 
 
-def exp_decay(age, rate: float) -> Column:
+def exp_decay(age, rate: float | Column) -> Column:
     """``exp(-rate * age)``: the weight of something ``age`` periods old."""
-    return F.exp(F.lit(-float(rate)) * _col(age))
+    return F.exp(-F.lit(rate) * _col(age))
 
 
 def round_half_even(c) -> Column:
@@ -69,13 +69,10 @@ def round_half_even(c) -> Column:
     return F.bround(_col(c), 0)
 
 
-def sigma_band(mean, sigma, k_low: float, k_high: float) -> tuple[Column, Column]:
+def sigma_band(mean, sigma, k_low: float | Column, k_high: float | Column) -> tuple[Column, Column]:
     """Rounded ``(mean - k_low * sigma, mean + k_high * sigma)``."""
     m, s = _col(mean), _col(sigma)
-    return (
-        round_half_even(m - F.lit(float(k_low)) * s),
-        round_half_even(m + F.lit(float(k_high)) * s),
-    )
+    return round_half_even(m - F.lit(k_low) * s), round_half_even(m + F.lit(k_high) * s)
 
 
 def abs_percent_error(target, estimate) -> Column:

@@ -110,16 +110,20 @@ def storage_upgrade_premium(bands: DataFrame, phone_models: DataFrame) -> DataFr
     )
 
 
-def price_position(clean: DataFrame, bands: DataFrame, cfg: BandConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Whether each distinct clean listing is priced below, within or above its variant's band."""
+def price_position(clean: DataFrame, bands: DataFrame, cfg: BandConfig = DEFAULT_CONFIG,
+                   keep: Sequence[str] = ()) -> DataFrame:
+    """Whether each distinct clean listing is priced below, within or above its variant's band.
+
+    ``keep`` names further columns of the listings to return.
+    """
     b = checked_broadcast(band_midpoints(bands).select(KEY, "lower_bound", "upper_bound"), cfg.broadcast_max_rows)
-    rows = clean.select("post_id", KEY, "price").dropDuplicates(["post_id"]).join(b, KEY, "inner")
+    rows = clean.select("post_id", KEY, "price", *keep).dropDuplicates(["post_id"]).join(b, KEY, "inner")
     position = (
         F.when(F.col("price") < F.col("lower_bound"), F.lit("below"))
         .when(F.col("price") > F.col("upper_bound"), F.lit("above"))
         .otherwise(F.lit("within"))
     )
-    return rows.select("post_id", KEY, "price", "lower_bound", "upper_bound", position.alias("position"))
+    return rows.select("post_id", KEY, "price", "lower_bound", "upper_bound", position.alias("position"), *keep)
 
 
 def band_calibration(clean: DataFrame, bands: DataFrame, cfg: BandConfig = DEFAULT_CONFIG) -> DataFrame:

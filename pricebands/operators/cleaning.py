@@ -37,11 +37,12 @@ def rule_breaks(cfg: BandConfig = DEFAULT_CONFIG) -> list[tuple[str, Column]]:
     ]
 
 
-def is_clean(cfg: BandConfig = DEFAULT_CONFIG) -> Column:
-    """True when a listing passes every quality rule; never NULL."""
+def is_clean(cfg: BandConfig = DEFAULT_CONFIG, except_rule: str | None = None) -> Column:
+    """True when a listing passes every quality rule, or all but ``except_rule``; never NULL."""
     out = F.lit(True)
-    for _, broken in rule_breaks(cfg):
-        out = out & ~broken
+    for name, broken in rule_breaks(cfg):
+        if name != except_rule:
+            out = out & ~broken
     return out
 
 

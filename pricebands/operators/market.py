@@ -1,13 +1,19 @@
-"""Looking back and across the market: drift alerts, band backtests, a price index, lost variants."""
+"""Looking back and across the market: drift, backtests, a price index, time on the market, telling words."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricebands.operators.analytics import nearest_rank_quantiles
+from pricebands.config import DEFAULT_CONFIG, BandConfig
+from pricebands.functions.text import contains_any
+from pricebands.operators.analytics import band_midpoints, nearest_rank_quantiles
+from pricebands.operators.changes import latest_changes
+from pricebands.operators.cleaning import is_clean
 from pricebands.operators.history import band_month_over_month, month_index, month_of_index
+from pricebands.operators.joins import checked_broadcast
 from pricebands.operators.stats import row_count
+from pricebands.plans.materialize import checkpoint_small
 
 KEY = "phone_model_id"
 
@@ -108,3 +114,46 @@ def price_model_quality(predicted: DataFrame, train: DataFrame) -> DataFrame:
     return predicted.join(medians, KEY, "left").agg(
         F.count(F.lit(1)).alias("test_listings"), error(F.col("predicted_price")).alias("model_error"),
         error(F.coalesce(F.col("_variant"), overall)).alias("baseline_error"))
+
+
+def time_on_market(positions: DataFrame, changes: DataFrame, end: Column) -> DataFrame:
+    """How many listings of each price position are still up after so many days.
+
+    ``positions`` has ``post_id``, ``position`` and ``created_at`` of each listing, and ``end`` is
+    the last moment that the tables know of. Listings that were never withdrawn count until then
+    (the Kaplan-Meier estimate), so recent ones do not make the market look faster than it is.
+    One row per position and day on which a listing was withdrawn.
+    """
+    withdrawn = latest_changes(changes).where("is_deleted").select("post_id", F.col("last_changed_at").alias("_gone"))
+    days = F.timestamp_diff("DAY", F.col("created_at"), F.coalesce(F.col("_gone"), end))
+    rows = positions.where(F.col("created_at").isNotNull()).join(withdrawn, "post_id", "left")
+    ages = rows.groupBy("position", F.greatest(days, F.lit(0)).cast("int").alias("day")).agg(
+        F.count(F.lit(1)).alias("_listings"), F.count("_gone").alias("withdrawn"))
+    at_least = Window.partitionBy("position").orderBy(F.desc("day"))
+    upto = Window.partitionBy("position").orderBy("day")
+    return ages.withColumn("at_risk", F.sum("_listings").over(at_least)).where(F.col("withdrawn") > 0).select(
+        "position", "day", "at_risk", "withdrawn",
+        F.product(1 - F.col("withdrawn") / F.col("at_risk")).over(upto).alias("still_up"))
+
+
+def blocked_term_candidates(posts: DataFrame, bands: DataFrame, cfg: BandConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Words of descriptions, with how often their listings are priced below the variant's band.
+
+    Listings pass every quality rule but the one on blocked terms. ``lift`` compares a word's share
+    of cheap listings with that of all listings; ``blocked`` tells whether the word is caught now.
+    """
+    limits = checked_broadcast(band_midpoints(bands).select(KEY, "lower_bound"), cfg.broadcast_max_rows)
+    rows = posts.where(is_clean(cfg, except_rule="blocked_text") & F.col("description").isNotNull())
+    rows = rows.select("post_id", KEY, "price", "description").dropDuplicates(["post_id"]).join(limits, KEY)
+    words = F.array_distinct(F.transform(F.regexp_extract_all("description", F.lit(r"\p{L}+"), F.lit(0)), F.lower))
+    # The NULL word stands for all listings.
+    words = F.array_append(words, F.lit(None).cast("string"))
+    counts = checkpoint_small(
+        rows.select((F.col("price") < F.col("lower_bound")).alias("_below"), F.explode(words).alias("word"))
+        .groupBy("word").agg(F.count(F.lit(1)).alias("listings"), F.count_if("_below").alias("below")))
+    everything = counts.where(F.col("word").isNull()).select(F.col("below") / F.col("listings")).first()
+    share = F.col("below") / F.col("listings")
+    return counts.where(F.col("word").isNotNull()).select(
+        "word", "listings", "below", share.alias("below_share"),
+        F.try_divide(share, F.lit(everything[0] if everything else None).cast("double")).alias("lift"),
+        contains_any("word", cfg.blocked_terms).alias("blocked"))

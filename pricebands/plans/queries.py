@@ -19,6 +19,7 @@ from pricebands.operators import changes as CH
 from pricebands.operators import history as H
 from pricebands.operators import market as M
 from pricebands.operators import sketches as SK
+from pricebands.operators import tuning as T
 from pricebands.operators.arrival import arrival_lateness
 from pricebands.operators.graph import text_components
 from pricebands.plans.band_job import plan_band_run
@@ -586,3 +587,31 @@ def listing_authenticity_classifier(spark: SparkSession, data_dir: str) -> DataF
 def report_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rule each row of the band report breaks, checked before release."""
     return B.report_checks(plan_band_run(read_inputs(spark, data_dir), CFG).report)
+
+
+def band_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of all bands against the targets for each combination of decay rate, trim and band widths."""
+    run = plan_band_run(read_inputs(spark, data_dir), CFG, validate=False)
+    return T.search_settings(
+        run.enriched, run.inputs.band_overrides, S.latest_timestamp_value(run.listings), decay_rates=(0, 0.05, 0.1, 0.2, 0.4),
+        trim_widths=(1.5, 2, 3), lower_widths=(0.4, 0.8, 1.2), upper_widths=(0.8, 1.2, 1.6), cfg=CFG)
+
+
+def band_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the bounds of each variant would move by chance alone."""
+    weighted = _weighted_clean(spark, data_dir)
+    return T.band_confidence(weighted, B.recency_band(weighted, [KEY], CFG), cfg=CFG)
+
+
+def time_on_market_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether listings below their band are withdrawn sooner than those within or above it."""
+    posts, changes = _posts(spark, data_dir), _changes(spark, data_dir)
+    bands = checkpoint_small(_variant_bands(spark, data_dir))
+    positions = A.price_position(_clean(spark, data_dir), bands, CFG, keep=["created_at"])
+    end = posts.select("created_at").unionByName(changes.select(F.col("changed_at").alias("created_at")))
+    return M.time_on_market(positions, changes, S.latest_timestamp_value(end))
+
+
+def blocklist_term_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words whose listings are priced below the band unusually often."""
+    return M.blocked_term_candidates(_posts(spark, data_dir), checkpoint_small(_variant_bands(spark, data_dir)), CFG)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricebands.config import DEFAULT_CONFIG
 from pricebands.operators.changes import price_drop_alerts
 from pricebands.plans.keyed_table import KeyedTable
+from pricebands.plans.queries import monthly_band_history
 from pricebands.sources.tables import SCHEMAS, read_table, stream_path
 from pricebands.streaming import changes as SC
 from pricebands.streaming import listings as SL
@@ -75,3 +76,12 @@ def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     if changes is None:
         changes = spark.createDataFrame([], SCHEMAS["post_changes"])
     return price_drop_alerts(read_table(spark, data_dir, "market_posts"), changes)
+
+
+def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean listings priced below their variant's band of the month before, as they stream in."""
+    work = run_folder(spark, "bargains")
+    monthly_band_history(spark, data_dir).write.parquet(f"{work}/bands")
+    SL.bargain_alerts(SL.listing_stream(spark, stream_path(data_dir, "market_posts")), spark.read.parquet(f"{work}/bands"),
+                      f"{work}/alerts", f"{work}/_progress", CFG)
+    return SL.read_batches(spark, f"{work}/alerts")

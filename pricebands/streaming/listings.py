@@ -90,3 +90,26 @@ def monthly_variant_stats(stream: DataFrame, table: str, checkpoint: str, cfg: B
         batch.write.mode("overwrite").parquet(table)
 
     _run(stats.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint)
+
+
+def bargain_alerts(stream: DataFrame, history: DataFrame, table: str, checkpoint: str,
+                   cfg: BandConfig = DEFAULT_CONFIG) -> None:
+    """One alert per clean listing priced below its variant's band of the month before it was posted.
+
+    ``history`` holds the month-end bands. Only bargains enter the de-duplication state, which is
+    part of the checkpoint, so a listing that is delivered again, or after a restart, alerts once.
+    Each micro-batch overwrites its own folder.
+    """
+    bands = history.where(F.col("lower_bound").isNotNull()).select(
+        KEY, F.add_months("month", 1).alias("_month"), "lower_bound")
+    clean = stream.where(F.col(KEY).isNotNull() & is_clean(cfg) & F.col("created_at").isNotNull()).select(
+        "post_id", KEY, "created_at", "price", month_start("created_at").alias("_month"))
+    cheap = clean.join(bands, [KEY, "_month"]).where(F.col("price") < F.col("lower_bound"))
+    alerts = cheap.dropDuplicates(["post_id"]).select(
+        "post_id", KEY, "created_at", "price", "lower_bound",
+        ((1 - F.col("price") / F.col("lower_bound")) * 100).alias("discount_pct"))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    _run(alerts.writeStream.foreachBatch(write_batch), checkpoint)
