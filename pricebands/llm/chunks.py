@@ -2,7 +2,8 @@
 
 A gear hash rolls over the bytes of a text, and a chunk ends wherever the hash falls below a
 limit. Whether it does depends only on the ``WINDOW`` bytes before, so a passage is cut at the
-same places wherever it stands, and an insertion moves no boundary beyond its own chunk. Chunks
+same places wherever it stands, and an insertion moves no boundary beyond its own chunk. Where
+boundaries are far apart, as in texts that repeat themselves, the limit is raised step by step. Chunks
 with equal digests are copies; the first one, by document id and position, stays. Neighbouring
 copies are joined, and a joined span counts as a repeated passage when it is long enough.
 """
@@ -18,9 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW = 16
-# Mean and largest number of bytes in a chunk.
+# Mean number of bytes in a chunk, the size from which one is cut more finely, and the largest.
 MEAN_BYTES = 36
+WIDE_BYTES = 128
 MAX_BYTES = 4096
+# Chunks that are handed over at a time.
+CHUNKS_AT_ONCE = 1 << 16
 # One random value for each byte.
 GEAR = np.random.default_rng(2016).integers(0, 1 << WINDOW, 256).astype(np.uint32)
 # Texts are hashed in pieces of this many bytes, which bounds the memory that a long text takes.
@@ -41,13 +45,19 @@ def rolling_hash(text: np.ndarray) -> np.ndarray:
 def chunk_ends(text: bytes) -> list[int]:
     """Where the chunks of a UTF-8 text end, never inside a character."""
     data = np.frombuffer(text, np.uint8)
-    ends = []
+    if not len(data):
+        return []
+    hashes = np.empty(len(data), np.uint16)
     for start in range(0, len(data), PIECE):
         before = max(start - WINDOW + 1, 0)
-        piece = rolling_hash(data[before:start + PIECE])[start - before:]
-        ends.append(np.flatnonzero(piece < (1 << WINDOW) // MEAN_BYTES) + start + 1)
-    cuts = np.unique(np.append(np.concatenate(ends), len(data))) if len(data) else np.zeros(0, np.int64)
-    cuts = cuts[(cuts == len(data)) | (data[np.minimum(cuts, len(data) - 1)] & 0xC0 != 0x80)]
+        hashes[start:start + PIECE] = rolling_hash(data[before:start + PIECE])[start - before:]
+    hashes[:-1][data[1:] & 0xC0 == 0x80] = (1 << WINDOW) - 1
+    limit = (1 << WINDOW) // MEAN_BYTES
+    cuts = np.union1d(np.flatnonzero(hashes < limit) + 1, [len(data)])
+    # A passage without a boundary of its own could not be found, so wide gaps are cut more finely.
+    while (limit := 2 * limit) < 1 << WINDOW - 1 and (wide := np.diff(cuts, prepend=0) > WIDE_BYTES).any():
+        more = np.flatnonzero(hashes < limit) + 1
+        cuts = np.union1d(cuts, more[wide[np.searchsorted(cuts, more)]])
     found, last = [], 0
     for cut in cuts.tolist():
         while cut - last > MAX_BYTES:
@@ -63,17 +73,28 @@ def chunk_ends(text: bytes) -> list[int]:
 def chunk_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Chunks of every document: ``doc_id``, ``start`` and ``end`` in bytes of UTF-8, and ``digest``."""
 
+    def table(ids: pa.Array, parts: list[tuple[int, bytes, list[int]]]) -> pa.RecordBatch:
+        starts = [a for _, _, ends in parts for a in (0, *ends[:-1])]
+        digests = [blake2b(data[a:b], digest_size=16).digest() for _, data, ends in parts for a, b in zip((0, *ends[:-1]), ends)]
+        rows = np.repeat([i for i, _, _ in parts], [len(ends) for _, _, ends in parts])
+        return pa.RecordBatch.from_arrays(
+            [ids.take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()),
+             pa.array([b for _, _, ends in parts for b in ends], pa.int64()), pa.array(digests, pa.binary())],
+            ["doc_id", "start", "end", "digest"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            parts, size = [], 0
             for i, text in enumerate(batch.column(1).cast(pa.binary())):
-                data = text.as_py() or b""
-                ends = chunk_ends(data)
-                starts = [0, *ends[:-1]]
-                digests = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(starts, ends)]
-                rows = batch.column(0).take(pa.array(np.full(len(ends), i)))
-                if ends:
-                    yield pa.RecordBatch.from_arrays([rows, pa.array(starts, pa.int64()), pa.array(ends, pa.int64()), pa.array(digests, pa.binary())],
-                                                     ["doc_id", "start", "end", "digest"])
+                data = text.as_py()
+                if data:
+                    parts.append((i, data, chunk_ends(data)))
+                    size += len(parts[-1][2])
+                if size >= CHUNKS_AT_ONCE:
+                    yield table(batch.column(0), parts)
+                    parts, size = [], 0
+            if parts:
+                yield table(batch.column(0), parts)
 
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()

@@ -20,6 +20,12 @@ def test_chunks_cover_the_text_and_survive_insertions():
     assert chunk_ends(b"") == [] and max(b - a for a, b in zip([0], chunk_ends(b"a" * 9000))) <= 4096
 
 
+def test_texts_that_repeat_themselves_have_boundaries():
+    for phrase in ("of the ", "heti enstor ", "buy it now, "):
+        text = (phrase * 60).encode()
+        assert max(b - a for a, b in zip([0], chunk_ends(text))) < len(text) / 2
+
+
 def test_passages_shared_by_documents_are_found_and_cut(spark):
     docs = spark.createDataFrame(made_up(), SCHEMA)
     found = find_repeats(docs)
