@@ -42,12 +42,12 @@ def _run_count(partitions: int) -> int:
 def _merge(rows: DataFrame, run: Column) -> DataFrame:
     """Merge rows of the same run and digest into one, keeping the smallest identifier."""
     merged = rows.groupBy(run.alias("run"), "digest").agg(
-        F.min("first").alias("first"), F.sum("copies").alias("copies"), F.max("check").alias("check")
+        F.min("first").alias("first"), F.sum("copies").alias("copies"), F.min("check").alias("check"), F.max("check").alias("_most")
     )
-    agree = F.col("check") == F.col("first.check")
+    agree = F.col("check") == F.col("_most")
     return merged.withColumn(
         "copies", F.when(agree, F.col("copies")).otherwise(F.raise_error(F.lit("one digest stands for two texts")))
-    )
+    ).drop("_most")
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -69,7 +69,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         "digests",
     ).withColumn("run", F.pmod(F.xxhash64("doc_id"), F.lit(runs)))
 
-    first = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"), "check")
+    first = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").alias("id"))
     bottom = _merge(leaves.select("run", "digest", first.alias("first"), F.lit(1).cast("long").alias("copies"), "check"),
                     F.col("run"))
     top, left = bottom, runs
