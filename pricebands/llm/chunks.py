@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebands.llm.storage import stored
+
 WINDOW = 16
 # Mean number of bytes in a chunk, the size from which one is cut more finely, and the largest.
 MEAN_BYTES = 36
@@ -113,7 +115,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 80, id_col: str = "doc_id", t
     """
     chunks = chunk_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
-    shared = shared.where(F.col("kept_doc_id") < F.col("last")).drop("last")
+    # As a table of its own it meets the chunks in a plain join, where Spark splits a hot digest.
+    shared = stored(shared.where(F.col("kept_doc_id") < F.col("last")).drop("last"), "shared-chunks")
     copies = chunks.join(shared, "digest").where(F.col("doc_id") != F.col("kept_doc_id"))
     copies = copies.repartition("doc_id").groupBy("doc_id", "start", "end").agg(F.min("kept_doc_id").alias("kept_doc_id"))
     in_text = Window.partitionBy("doc_id").orderBy("start", "end")
