@@ -9,7 +9,7 @@ from pricebands.config import DEFAULT_CONFIG
 from pricebands.operators.changes import price_drop_alerts
 from pricebands.plans.keyed_table import KeyedTable
 from pricebands.plans.queries import monthly_band_history
-from pricebands.sources.tables import SCHEMAS, read_table, stream_path
+from pricebands.sources.tables import read_table, stream_path
 from pricebands.streaming import changes as SC
 from pricebands.streaming import listings as SL
 from pricebands.plans.workspace import run_folder
@@ -59,23 +59,15 @@ def stream_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_withdrawal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per withdrawn listing, from a stream of changes."""
     work = run_folder(spark, "withdrawal-alerts")
-    alerts = KeyedTable(spark, f"{work}/alerts", ["post_id"])
-    SC.withdrawal_alerts(SC.change_stream(spark, stream_path(data_dir, "post_changes")), alerts, f"{work}/_progress")
-    current = alerts.read()
-    if current is None:
-        current = spark.createDataFrame([], "post_id long, deleted_at timestamp_ntz")
-    return SC.alert_rows(read_table(spark, data_dir, "market_posts"), current)
+    SC.withdrawal_alerts(SC.change_stream(spark, stream_path(data_dir, "post_changes")), f"{work}/withdrawn", f"{work}/_progress")
+    return SC.alert_rows(read_table(spark, data_dir, "market_posts"), SL.read_batches(spark, f"{work}/withdrawn"))
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Edits cutting a listing's price by at least ten percent, from a stream of changes."""
     work = run_folder(spark, "price-drops")
-    history = KeyedTable(spark, f"{work}/changes", ["change_id"])
-    SC.collect_changes(SC.change_stream(spark, stream_path(data_dir, "post_changes")), history, f"{work}/_progress")
-    changes = history.read()
-    if changes is None:
-        changes = spark.createDataFrame([], SCHEMAS["post_changes"])
-    return price_drop_alerts(read_table(spark, data_dir, "market_posts"), changes)
+    SC.collect_changes(SC.change_stream(spark, stream_path(data_dir, "post_changes")), f"{work}/changes", f"{work}/_progress")
+    return price_drop_alerts(read_table(spark, data_dir, "market_posts"), SL.read_batches(spark, f"{work}/changes"))
 
 
 def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,32 +58,33 @@ def current_listings(listings: DataFrame, state: DataFrame) -> DataFrame:
     )
 
 
-def withdrawal_alerts(stream: DataFrame, alerts: KeyedTable, checkpoint: str) -> None:
-    """One alert per withdrawn listing, dated by its earliest withdrawal seen so far."""
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch.where(F.col("is_deleted")).select("post_id", F.col("changed_at").alias("deleted_at"))
-        if current is not None:
-            rows = current.select("post_id", "deleted_at").unionByName(rows)
-        return rows.groupBy("post_id").agg(F.min("deleted_at").alias("deleted_at"))
+def withdrawal_alerts(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Store the earliest withdrawal of each listing within each micro-batch.
 
+    A batch writes only its own rows, into its own folder, and replaces them when it is replayed.
+    ``alert_rows`` reduces the batches to one alert per listing.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        alerts.merge(batch, batch_id, combine=combine)
+        withdrawn = batch.where("is_deleted").groupBy("post_id").agg(F.min("changed_at").alias("deleted_at"))
+        withdrawn.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     _run(stream, write_batch, checkpoint)
 
 
-def alert_rows(listings: DataFrame, alerts: DataFrame) -> DataFrame:
+def alert_rows(listings: DataFrame, withdrawn: DataFrame) -> DataFrame:
+    """One alert per withdrawn listing, dated by its earliest withdrawal in any batch."""
     base = listings.dropDuplicates(["post_id"]).select("post_id", KEY, "created_at")
+    alerts = withdrawn.groupBy("post_id").agg(F.min("deleted_at").alias("deleted_at"))
     return base.join(alerts, "post_id", "inner").select("post_id", KEY, "created_at", "deleted_at")
 
 
-def collect_changes(stream: DataFrame, history: KeyedTable, checkpoint: str) -> None:
-    """Accumulate the distinct changes seen so far (by change id), for order-free recomputation."""
-    def combine(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-        rows = batch if current is None else current.unionByName(batch)
-        return rows.dropDuplicates(["change_id"])
+def collect_changes(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Store the changes of each micro-batch in a folder of its own, for order-free recomputation.
 
+    A replayed batch replaces its rows. A change that is delivered in two batches is stored twice;
+    readers count it once, by its change id.
+    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        history.merge(batch, batch_id, combine=combine)
+        batch.drop("description").dropDuplicates(["change_id"]).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     _run(stream, write_batch, checkpoint)

@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricebands.operators import market, tuning
+from pricebands.operators.changes import price_drop_alerts
 from pricebands.plans import queries
-from pricebands.sources.tables import SCHEMAS
+from pricebands.sources.tables import SCHEMAS, read_table
+from pricebands.streaming.changes import alert_rows, change_stream, collect_changes, withdrawal_alerts
 from pricebands.streaming.listings import bargain_alerts, listing_stream, read_batches
 
 T0 = dt.datetime(2025, 1, 5)
@@ -86,3 +88,17 @@ def test_bargains_alert_once_across_batches_and_restarts(spark, scratch):
         bargain_alerts(listing_stream(spark, f"{scratch}/in", 1), history, f"{scratch}/alerts", f"{scratch}/progress")
     found = sorted((r["post_id"], r["lower_bound"], round(r["discount_pct"], 6)) for r in read_batches(spark, f"{scratch}/alerts").collect())
     assert found == [(1, 3e6, 50.0), (5, 9e6, 33.333333)]
+
+
+def test_change_alerts_are_the_same_for_any_batches_and_restarts(spark, data_root, scratch):
+    listings, changes = (read_table(spark, f"{data_root}/sf0.001", t) for t in ("market_posts", "post_changes"))
+    for part in (2, 0, 1):
+        # The second delivery repeats some changes of the first.
+        changes.where((F.col("change_id") % 3 == part) | (F.col("change_id") % 7 == 0)).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        withdrawal_alerts(change_stream(spark, f"{scratch}/in", 1), f"{scratch}/gone", f"{scratch}/p1")
+        collect_changes(change_stream(spark, f"{scratch}/in", 1), f"{scratch}/all", f"{scratch}/p2")
+    alerts = alert_rows(listings, read_batches(spark, f"{scratch}/gone")).select("post_id", "deleted_at")
+    first = changes.where("is_deleted").groupBy("post_id").agg(F.min("changed_at")).join(listings, "post_id", "left_semi")
+    assert sorted(map(tuple, alerts.collect())) == sorted(map(tuple, first.collect())) != []
+    drops = price_drop_alerts(listings, read_batches(spark, f"{scratch}/all"))
+    assert sorted(map(str, drops.collect())) == sorted(map(str, price_drop_alerts(listings, changes).collect())) != []
