@@ -4,7 +4,8 @@ A text becomes the TF-IDF vector of its byte n-grams (one to three bytes of lowe
 hashed into a fixed number of columns and scaled to length one. Every language has several
 centroids, found by clustering its training vectors, so that registers of one language need not
 share a centre. A text gets the language of the centroid with the largest cosine, and is rejected
-if even that one is further away than nearly all training texts of the language were.
+if even that one is further away than nearly all training texts of about its length were from
+theirs: short texts have few n-grams and lie far from every centroid.
 
 Document frequencies are counted over all training texts. Only the clustering uses a sample, of
 at most about ``sample_per_language`` texts of each language, chosen by a hash of the id.
@@ -24,6 +25,10 @@ COLUMNS = 4096
 UNDETERMINED = "und"
 # Texts are counted in pieces of this many bytes, which bounds the memory that a long text takes.
 PIECE = 1 << 20
+# Texts are compared with those whose number of n-grams has as many binary digits, up to this many,
+# and with at least so many training texts, the nearest in length.
+LENGTHS = 48
+LEAST_TEXTS = 30
 # One entry per byte: letters A-Z in lower case, all other ASCII characters as one space.
 FOLD = np.array([b | 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256)], np.uint64)
 
@@ -51,9 +56,26 @@ def has_letter(text: bytes | None) -> bool:
     return text is not None and any(c.isalpha() for c in text.decode("utf-8", "replace"))
 
 
+def length_class(counts: np.ndarray) -> int:
+    return min(int(counts.sum()).bit_length(), LENGTHS - 1)
+
+
+def least_cosines(lengths: np.ndarray, cosines: np.ndarray, quantile: float) -> np.ndarray:
+    """For each length class, the ``quantile`` of the cosines of the texts in it.
+
+    A class with fewer than ``LEAST_TEXTS`` texts takes in those of the nearest classes.
+    """
+    found = np.zeros(LENGTHS)
+    for k in range(LENGTHS):
+        away = np.abs(lengths - k)
+        reach = np.sort(away)[min(LEAST_TEXTS, len(away)) - 1]
+        found[k] = np.quantile(cosines[away <= reach], quantile)
+    return found
+
+
 @dataclass
 class LanguageModel:
-    """Inverse document frequencies, and for each centroid its language and least accepted cosine."""
+    """Inverse document frequencies, centroids with their languages, and the least accepted cosine of each length class."""
 
     idf: np.ndarray
     centroids: np.ndarray
@@ -64,9 +86,10 @@ class LanguageModel:
         """Language, cosine to the nearest centroid (0 to 1), and whether the text is rejected."""
         if not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0, True
-        near = self.centroids @ _vector(ngram_counts(text), self.idf)
+        counts = ngram_counts(text)
+        near = self.centroids @ _vector(counts, self.idf)
         best = int(near.argmax())
-        return self.languages[best], float(min(max(near[best], 0.0), 1.0)), bool(near[best] < self.least[best])
+        return self.languages[best], float(min(max(near[best], 0.0), 1.0)), bool(near[best] < self.least[length_class(counts)])
 
 
 def _clusters(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
@@ -81,13 +104,13 @@ def _clusters(vectors: np.ndarray, count: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
-def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int = 4, reject_below: float = 0.5,
-                  id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
+def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int = 4, reject_below: float = 0.6,
+                  quantile: float = 0.01, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Learn centroids from the rows of ``docs`` that name a language and have a text.
 
-    A centroid rejects texts whose cosine is below ``reject_below`` times the lowest cosine of
-    its own sampled texts. Ties and repeated rows need no care; without any labelled text the
-    model finds no language.
+    A text is rejected if its cosine is below ``reject_below`` times the ``quantile`` of the cosines
+    that sampled texts of about its length have with their own language. Ties and repeated rows
+    need no care; without any labelled text the model finds no language.
     """
     rows = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("doc_id"), F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text"))
@@ -108,31 +131,34 @@ def fit_languages(docs: DataFrame, sample_per_language: int = 400, clusters: int
 
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
-        return LanguageModel(idf, np.zeros((0, COLUMNS)), [], np.zeros(0))
+        return LanguageModel(idf, np.zeros((0, COLUMNS)), [], np.zeros(LENGTHS))
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, sample_per_language / n))))
     position = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) / 1_000_000
     sample = rows.where(position < shares[F.col("lang")]).select("lang", "text")
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            made = [_vector(ngram_counts(t.as_py()), idf).astype(np.float32).tobytes() for t in batch.column(1).cast(pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(made, pa.binary())], ["lang", "vector"])
-
-    by_language: dict[str, list[np.ndarray]] = {}
-    for row in sample.mapInArrow(vectors, "lang string, vector binary").toLocalIterator():
-        by_language.setdefault(row["lang"], []).append(np.frombuffer(row["vector"], np.float32))
-    centroids, languages, least = [], [], []
+            counts = [ngram_counts(t.as_py()) for t in batch.column(1).cast(pa.binary())]
+            made = [_vector(c, idf).astype(np.float32).tobytes() for c in counts]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([length_class(c) for c in counts], pa.int32()),
+                                              pa.array(made, pa.binary())], ["lang", "length", "vector"])
+
+    by_language: dict[str, list[tuple[bytes, int]]] = {}
+    for row in sample.mapInArrow(vectors, "lang string, length int, vector binary").toLocalIterator():
+        by_language.setdefault(row["lang"], []).append((bytes(row["vector"]), row["length"]))
+    centroids, languages, lengths, cosines = [], [], [], []
     for lang in sorted(by_language):
-        own = np.array(sorted(by_language[lang], key=lambda v: v.tobytes()), float)
-        own = own[np.linalg.norm(own, axis=1) > 0]
-        centres = _clusters(own, clusters)
-        near = own @ centres.T
-        for k, centre in enumerate(centres):
-            member = near[near.argmax(1) == k, k]
-            centroids.append(centre)
-            languages.append(lang)
-            least.append(reject_below * member.min() if len(member) else 0.0)
-    return LanguageModel(idf, np.array(centroids).reshape(-1, COLUMNS), languages, np.array(least))
+        texts = sorted(by_language[lang])
+        own = np.array([np.frombuffer(v, np.float32) for v, _ in texts], float)
+        used = np.linalg.norm(own, axis=1) > 0
+        if used.any():
+            centres = _clusters(own[used], clusters)
+            centroids.extend(centres)
+            languages.extend([lang] * len(centres))
+            lengths.extend(np.array([n for _, n in texts])[used])
+            cosines.extend((own[used] @ centres.T).max(1))
+    least = reject_below * least_cosines(np.array(lengths), np.array(cosines), quantile) if lengths else np.zeros(LENGTHS)
+    return LanguageModel(idf, np.array(centroids).reshape(-1, COLUMNS), languages, least)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

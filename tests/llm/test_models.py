@@ -30,6 +30,17 @@ def test_texts_unlike_any_language_are_rejected(spark, large):
     assert [r["doc_id"] for r in keep_identified(docs, model).collect()] == [5]
 
 
+@pytest.mark.parametrize("unknown", ["de", "es", "fr"])
+def test_language_of_the_same_script_that_was_not_learnt_is_rejected(spark, large, unknown):
+    docs = spark.read.parquet(f"{large}/documents.parquet").where("length(text) >= 100")
+    held_out = F.col("doc_id") % 3 == 1
+    model = fit_languages(docs.where(~held_out & (F.col("lang") != unknown)))
+    found = identify_languages(docs.where(held_out), model).join(docs.select("doc_id", "lang"), "doc_id")
+    rejected = {r["new"]: r["part"] for r in found.groupBy((F.col("lang") == unknown).alias("new")).agg(
+        F.avg(F.col("rejected").cast("int")).alias("part")).collect()}
+    assert rejected[True] > 0.95 and rejected[False] < 0.002
+
+
 def test_languages_of_odd_rows(spark):
     docs = documents(spark)
     assert identify_languages(docs, fit_languages(docs)).count() == docs.count()
