@@ -17,6 +17,8 @@ in the plan.
 from __future__ import annotations
 
 import base64
+import json
+import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -38,37 +40,44 @@ TRIPLES_PER_LENGTH = 6
 
 
 @lru_cache(maxsize=4)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
-    """Byte-level BPE from the contents of a rank file: a base64 token and its id on each line."""
+def encoder(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
+    """Byte-level BPE from the contents of a rank file: a base64 token and its id on each line.
+
+    ``added`` holds tokens that are found in a text before it is split, with their ids.
+    """
     pairs = (line.split() for line in ranks.splitlines() if line)
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs},
-                             special_tokens={})
+                             special_tokens=dict(added))
 
 
-def _token_ids(ranks: bytes, text: str | None, end_id: int) -> np.ndarray:
-    """Ids of one text and the separator. Strings that look like control tokens are ordinary text."""
-    return np.array([*encoder(ranks).encode_ordinary(text or ""), end_id], "<u4")
+def _token_ids(vocabulary: tuple, text: str | None, end_id: int) -> np.ndarray:
+    """Ids of one text and the separator. An added token that stands in the text gets its own id."""
+    return np.array([*encoder(*vocabulary).encode(text or "", allowed_special="all"), end_id], "<u4")
 
 
-def _read_ranks(path: str) -> bytes:
-    with open(path, "rb") as f:
-        return f.read()
+def _read_vocabulary(ranks_path: str) -> tuple[bytes, tuple[tuple[str, int], ...]]:
+    """The rank file, and the added tokens that the tokenizer's JSON file beside it lists."""
+    with open(ranks_path, "rb") as f:
+        ranks = f.read()
+    with open(os.path.splitext(ranks_path)[0] + ".json", encoding="utf-8") as f:
+        return ranks, tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
 
 
 def cut_documents(docs: DataFrame, ranks_path: str, length: int = 1024, end_id: int = 0, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Tokenise and cut every document.
 
+    The tokenizer's JSON file, which lists its added tokens, lies beside ``ranks_path`` under the same name.
     Returns ``doc_id``, ``start`` (tokens of the document before the piece), ``length``,
     ``ids_crc32`` (of the ids as little-endian 32-bit integers) and ``doc_tokens``.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(_read_ranks(ranks_path))
+    vocabulary = docs.sparkSession.sparkContext.broadcast(_read_vocabulary(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, starts, sizes, sums, totals = [], [], [], [], []
             for i, text in enumerate(batch.column(1)):
-                ids = _token_ids(ranks.value, text.as_py(), end_id)
+                ids = _token_ids(vocabulary.value, text.as_py(), end_id)
                 for start in range(0, len(ids), length):
                     piece = ids[start:start + length]
                     rows.append(i)

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from pricebands.llm.packing import pack_documents, plan_sequences
+from pricebands.llm.packing import cut_documents, pack_documents, plan_sequences
 from tests.llm.odd_rows import documents, no_documents, rows
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -32,6 +32,17 @@ def test_pieces_hold_every_token_once_and_fill_sequences_without_gaps(spark):
     assert sorted(sequences) == list(range(len(sequences)))
 
 
+def test_added_tokens_inside_texts_get_their_own_id(spark):
+    # Made up for the test: texts that hold the vocabulary's added token.
+    texts = ["<|endoftext|>", "one <|endoftext|>  two \n<|endoftext|><|endoftext|>'s", "<|endoftext <|endoftext|>|>"]
+    tokenizer = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
+    found = {r["doc_id"]: (r["doc_tokens"], r["ids_crc32"]) for r in cut_documents(spark.createDataFrame(
+        list(enumerate(texts)), "doc_id long, text string"), RANKS).collect()}
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        assert 50256 in ids and found[i] == (len(ids), crc32(np.array(ids, "<u4").tobytes()))
+
+
 @pytest.mark.parametrize("pieces", [300, 20_000])
 def test_plan_uses_all_pieces_with_little_padding(pieces):
     lengths = np.clip(np.random.default_rng(1).lognormal(5.8, 1.2, pieces).astype(int), 1, 1024)
