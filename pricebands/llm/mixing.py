@@ -87,7 +87,7 @@ def _round(rows: DataFrame, seed: int) -> DataFrame:
     """One round of the tree: rounds the open chances of each (source, group)."""
 
     def pairs(key: tuple, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("draw", "ascending"), ("doc_id", "ascending")])
+        rows = rows.sort_by([("draw", "ascending"), ("doc_id", "ascending"), ("text_hash", "ascending")])
         draws = np.random.default_rng((seed, *(k.as_py() for k in key))).random(len(rows))
         rounded = round_in_pairs(rows["size"].to_numpy(), rows["chance"].to_numpy(), draws)
         return rows.set_column(rows.schema.get_field_index("chance"), "chance", pa.array(rounded))
@@ -103,13 +103,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
     number of words; see ``share_targets``. The list of sources is expected to fit in memory.
 
     Returns one row per row of ``docs``: ``doc_id``, ``source``, ``size`` (words),
-    ``source_size``, ``target`` (words wanted of the source) and ``copies`` (0 to 3). Documents
+    ``source_size``, ``target`` (words wanted of the source), ``copies`` (0 to 3) and ``text_hash``
+    (64 bits, which tells rows without an id apart). Documents
     without words, null texts included, are never taken. Repeated rows and null ids are drawn
     for like any other row. Other columns are ignored.
     """
     spark = docs.sparkSession
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
-                               word_count(F.col(text_col)).alias("size")), "sizes")
+                               word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("text_hash")), "sizes")
     totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     targets = share_targets([r["size"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))])
@@ -122,7 +123,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
     sure = F.floor(F.col("wanted") + EXACT).cast("int")
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("size"))
     rows = sized.join(keys, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "doc_id", "source_no", "size", F.when(F.col("size") > 0, sure).otherwise(0).alias("sure"),
+        "doc_id", "text_hash", "source_no", "size", F.when(F.col("size") > 0, sure).otherwise(0).alias("sure"),
         F.when(F.col("size") > 0, F.greatest(F.col("wanted") - sure, F.lit(0.0))).otherwise(0.0).alias("chance"),
         draw.alias("draw"), F.pmod(draw, F.col("groups")).alias("group"))
 
@@ -138,19 +139,19 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
         rows = rounded.where(is_open).withColumn("group", F.floor(F.col("group") / GROUP_ROWS))
         groups = -(-groups // GROUP_ROWS)
     copies = (F.col("sure") + F.round("chance").cast("int")).alias("copies")
-    return settled.join(plan, "source_no").select("doc_id", "source", "size", "source_size", "target", copies)
+    return settled.join(plan, "source_no").select("doc_id", "source", "size", "source_size", "target", copies, "text_hash")
 
 
 def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int = 17, id_col: str = "doc_id",
              text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` as the mix takes them: a document taken twice is there twice, one not taken is gone.
 
-    All columns are returned unchanged. Ids are expected to be unique; rows that share an id are
-    each taken as often as the mix takes that id in all, up to three times; rows with a null id
-    are dropped.
+    All columns are returned unchanged. Rows are told apart by id, which can be null, and text; rows
+    that share both are each taken as often as the mix takes them in all, up to three times.
     """
-    mix = mix_sources(docs, weights, seed, id_col, text_col, source_col).where("copies > 0").groupBy("doc_id").agg(
+    mix = mix_sources(docs, weights, seed, id_col, text_col, source_col).where("copies > 0").groupBy("doc_id", "text_hash").agg(
         F.least(F.sum("copies"), F.lit(int(MAX_REPEATS))).cast("int").alias("__copies"))
-    taken = docs.join(mix.withColumnRenamed("doc_id", "__taken_id"), F.col(id_col) == F.col("__taken_id"))
+    mix = mix.withColumnsRenamed({"doc_id": "__taken_id", "text_hash": "__taken_hash"})
+    taken = docs.join(mix, F.col(id_col).eqNullSafe(F.col("__taken_id")) & (F.xxhash64(text_col) == F.col("__taken_hash")))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(
         *(F.col(f"`{c}`") for c in docs.columns))

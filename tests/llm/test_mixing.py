@@ -48,3 +48,10 @@ def test_odd_rows(spark):
     expected = {r["doc_id"]: r["copies"] for r in mix_sources(documents(spark)).collect() if r["copies"]}
     assert {r["doc_id"]: r["count"] for r in taken.groupBy("doc_id").count().collect()} == expected
     assert mix_sources(no_documents(spark)).count() == take_mix(no_documents(spark)).count() == 0
+
+
+def test_documents_without_an_id_are_taken(spark):
+    # Made up for the test: one source, so every document is wanted once.
+    docs = spark.createDataFrame([(None, "one two", "a"), (None, "three four", "a"), (1, "five", "a")],
+                                 "doc_id long, text string, source string")
+    assert sorted(r["text"] for r in take_mix(docs).collect()) == ["five", "one two", "three four"]
