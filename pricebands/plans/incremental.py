@@ -10,7 +10,6 @@ listing and untouched variants never need recomputing.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,18 +30,12 @@ class IncrementalBands:
         self.table = KeyedTable(spark, f"{self.folder}/bands", [KEY])
         self._batches = KeyedTable(spark, f"{self.folder}/_batches", ["batch"])
 
-    def _stored(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.folder}/rows")
-        except AnalysisException:
-            return None
-
     def apply(self, listings: DataFrame, batch: str) -> None:
         """Store a batch of new listings and refresh the bands of the variants it touches."""
         clean = clean_rows(listings, self.cfg).select(KEY, "price", "created_at")
         clean.write.mode("overwrite").parquet(f"{self.folder}/rows/batch={batch}")
         touched = clean.select(KEY).distinct()
-        rows = self._stored().join(touched, KEY, "left_semi")
+        rows = self.spark.read.schema(clean.schema).parquet(f"{self.folder}/rows").join(touched, KEY, "left_semi")
         newest = rows.groupBy(KEY).agg(F.max("created_at").alias("_anchor"))
         rows = rows.join(newest, KEY)
         months = (F.year("_anchor") - F.year("created_at")) * 12 + F.month("_anchor") - F.month("created_at")
@@ -56,6 +49,14 @@ class IncrementalBands:
 
         self.table.merge(bands, (versions[-1] + 1) if versions else 0, replace_touched)
 
+    def apply_days(self, listings: DataFrame) -> None:
+        """Apply the listings of each date as one batch, in date order; those without a date are left out."""
+        days = f"{self.folder}/_days"
+        dated = listings.where(F.col("created_at").isNotNull()).withColumn("_day", F.date_format("created_at", "yyyy-MM-dd"))
+        dated.repartition("_day").write.mode("overwrite").partitionBy("_day").parquet(days)
+        for row in dated.select("_day").distinct().orderBy("_day").collect():
+            self.apply(self.spark.read.schema(listings.schema).parquet(f"{days}/_day={row['_day']}"), row["_day"])
+
     def read(self) -> DataFrame:
         current = self.table.read()
         if current is None:

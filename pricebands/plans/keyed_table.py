@@ -28,7 +28,7 @@ class KeyedTable:
 
     def _log(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.folder}/_commits")
+            return self.spark.read.schema("version long").parquet(f"{self.folder}/_commits")
         except AnalysisException:
             return None
 

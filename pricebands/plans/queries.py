@@ -23,6 +23,7 @@ from pricebands.operators import tuning as T
 from pricebands.operators.arrival import arrival_lateness
 from pricebands.operators.graph import text_components
 from pricebands.plans.band_job import plan_band_run
+from pricebands.plans.incremental import IncrementalBands
 from pricebands.plans.keyed_table import KeyedTable
 from pricebands.plans.materialize import checkpoint_small, spread
 from pricebands.plans.workspace import run_folder
@@ -531,6 +532,13 @@ def band_table_merge(spark: SparkSession, data_dir: str, runs: int = 6) -> DataF
     return table.read().select(KEY, "lower_bound", "upper_bound", "preprocess_posts_count", "as_of")
 
 
+def incremental_band_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands of all variants, refreshed day by day as listings arrive."""
+    bands = IncrementalBands(spark, run_folder(spark, "daily-bands"), CFG)
+    bands.apply_days(_posts(spark, data_dir))
+    return bands.read()
+
+
 def _price_predictions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Held-out clean listings (post_id divisible by 5) with predicted prices, and the training rows."""
     from pricebands.operators.learning import fit_price_model, predict_price

@@ -15,6 +15,7 @@ from pricebands.operators.history import forecast_next_month
 from pricebands.plans.incremental import IncrementalBands
 from pricebands.plans.jobs import STAGES, StageStop, read_report_csv, run_band_job, write_band_report
 from pricebands.plans.keyed_table import KeyedTable
+from pricebands.plans.queries import incremental_band_refresh, variant_recency_band
 from pricebands.sources.csv import CSV_FILES, CSV_HEADERS, plain_number, write_listings_csv, write_report_csv
 from pricebands.sources.tables import SCHEMAS, BandInputs, read_inputs, read_table
 
@@ -100,6 +101,17 @@ def test_daily_batches_drop_bands_that_are_lost_and_can_be_repeated(spark, scrat
     assert sorted(r["phone_model_id"] for r in bands.read().collect()) == [1, 2]
 
 
+def test_bands_refreshed_day_by_day_equal_those_of_all_listings(spark, data_root, scratch):
+    posts = read_table(spark, f"{data_root}/sf0.01", "market_posts")
+    few = (F.col("created_at") < "2023-01-04") | (F.col("created_at") >= "2025-06-29")
+    posts.where(few).write.parquet(f"{scratch}/market_posts.parquet")
+    daily, whole = ({r["phone_model_id"]: r for r in query(spark, scratch).collect()}
+                    for query in (incremental_band_refresh, variant_recency_band))
+    assert daily.keys() == whole.keys() and len(daily) > 1
+    for key, row in whole.items():
+        assert list(daily[key]) == pytest.approx([row[c] for c in daily[key].asDict()], abs=1)
+
+
 def test_merging_the_same_changes_again_leaves_the_listing_table_unchanged(spark, data_root, scratch):
     posts, changes = (read_table(spark, f"{data_root}/sf0.001", t) for t in ("market_posts", "post_changes"))
     table = KeyedTable(spark, f"{scratch}/listings", ["post_id"])
