@@ -9,6 +9,7 @@ from pricebands.operators.analytics import clean_rows
 from pricebands.operators.learning import fit_price_model, predict_price
 from pricebands.operators.sketches import approx_quantiles, stratified_sample
 from pricebands.plans.keyed_table import KeyedTable
+from pricebands.plans.stream_queries import listings_stream_ingest
 from pricebands.sources.tables import SCHEMAS, read_table
 from pricebands.streaming.listings import ingest_listings, listing_stream, read_batches
 
@@ -42,6 +43,13 @@ def test_ingest_restart_neither_loses_nor_duplicates(spark, data_root, scratch):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_ingest_query_returns_each_listing_once(spark, data_root):
+    expected = read_table(spark, f"{data_root}/odd", "market_posts").dropDuplicates(["post_id"])
+    got = listings_stream_ingest(spark, f"{data_root}/odd")
+    assert got.columns == expected.columns and got.count() == expected.count() > 0
+    assert got.exceptAll(expected).count() == 0
+
+
 def test_keyed_merge_rerun_is_idempotent(spark, scratch):
     t = KeyedTable(spark, os.path.join(scratch, "kt"), ["k"])
     t.merge(spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), 0)
