@@ -17,6 +17,7 @@ from pricebands.config import DEFAULT_CONFIG, BandConfig
 from pricebands.functions.expressions import month_start
 from pricebands.operators.cleaning import is_clean
 from pricebands.operators.joins import checked_broadcast
+from pricebands.operators.stats import row_count
 
 KEY = "phone_model_id"
 
@@ -127,16 +128,17 @@ def price_position(clean: DataFrame, bands: DataFrame, cfg: BandConfig = DEFAULT
 
 
 def band_calibration(clean: DataFrame, bands: DataFrame, cfg: BandConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Clean listings below, inside and above their variant's band, per variant."""
+    """Clean listings, counted or not, below, inside and above their variant's band, per variant."""
     b = checked_broadcast(band_midpoints(bands).select(KEY, "lower_bound", "upper_bound"), cfg.broadcast_max_rows)
-    rows = clean.select(KEY, "price").join(b, KEY, "inner")
+    rows = clean.select(KEY, "price", row_count(clean).alias("rows")).join(b, KEY, "inner")
     p, lo, hi = F.col("price"), F.col("lower_bound"), F.col("upper_bound")
+
+    def count(condition) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0)).cast("long")
+
     out = rows.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("listings"),
-        F.count_if(p < lo).alias("below"),
-        F.count_if((p >= lo) & (p <= hi)).alias("inside"),
-        F.count_if((p > hi) & (p >= lo)).alias("above"),
-    )
+        F.sum("rows").cast("long").alias("listings"), count(p < lo).alias("below"),
+        count((p >= lo) & (p <= hi)).alias("inside"), count((p > hi) & (p >= lo)).alias("above"))
     # With an inverted band a price can be both below and above; it counts as below.
     return out.select(KEY, "listings", "below", "inside", "above",
                       (F.col("inside") / F.col("listings")).alias("inside_share"))

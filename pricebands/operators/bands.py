@@ -24,7 +24,7 @@ from pricebands.functions.expressions import (
 )
 from pricebands.operators.catalogue import BAND_KEY
 from pricebands.operators.joins import attach_group_stats, checked_broadcast
-from pricebands.operators.stats import price_deviation, row_count
+from pricebands.operators.stats import centred, price_deviation, row_count
 
 KEY = "phone_model_id"
 
@@ -36,6 +36,7 @@ def trim_bounds(df: DataFrame, keys: Sequence[str], cfg: BandConfig = DEFAULT_CO
     of all rows. A group of one row, or with no weighted row, gets NULL limits.
     """
     k_lo, k_hi = cfg.trim_sigmas
+    df = centred(df, keys)
     stats = df.groupBy(*keys).agg(
         weighted_mean("price", F.col("weight") * row_count(df)).alias("_m"), price_deviation(df).alias("_s")
     )
@@ -69,7 +70,10 @@ def final_band(m: Column, s: Column, cfg: BandConfig = DEFAULT_CONFIG) -> tuple[
 
 
 def partial_moments(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Mergeable per-group price moments: rows, weighted sums, mean and squared deviations."""
+    """Mergeable per-group price moments: rows, weighted sums, mean and squared deviations.
+
+    Counted listings must have been ``centred``, by these keys or by fewer.
+    """
     rows, price = row_count(df), F.col("price")
     weight, priced = F.col("weight") * rows, F.sum(F.when(price.isNotNull(), rows))
     return df.groupBy(*keys).agg(
@@ -130,7 +134,7 @@ def estimate_bands(trimmed: DataFrame, overrides: DataFrame | None, cfg: BandCon
     output row and ``preprocess_posts_count`` the variant's survivors.
     """
     parts = partial_moments(
-        trimmed, BAND_KEY + ["beginning_posts_count", "cleaned_posts_count"]
+        centred(trimmed, [KEY]), BAND_KEY + ["beginning_posts_count", "cleaned_posts_count"]
     )
     merged = merge_moments(parts, [KEY])
     lo, hi = final_band(F.col("_M"), F.col("_S"), cfg)
@@ -204,7 +208,7 @@ def recency_band(weighted: DataFrame, keys: Sequence[str], cfg: BandConfig = DEF
     One row per group with at least one survivor: ``lower_bound``, ``upper_bound`` (NULL with
     one survivor) and ``survivors``.
     """
-    kept = apply_trim(weighted, keys, cfg, known_groups)
+    kept = centred(apply_trim(weighted, keys, cfg, known_groups), keys)
     stats = kept.groupBy(*keys).agg(
         weighted_mean("price", F.col("weight") * row_count(kept)).alias("_m"),
         price_deviation(kept).alias("_s"),

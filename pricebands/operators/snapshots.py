@@ -10,6 +10,7 @@ from pricebands.functions.expressions import exp_decay
 from pricebands.operators.bands import recency_band
 from pricebands.operators.changes import distinct_changes
 from pricebands.operators.history import month_index, month_of_index
+from pricebands.operators.stats import row_count
 
 KEY = "phone_model_id"
 
@@ -50,10 +51,10 @@ def cumulative_monthly_bands(clean: DataFrame, months: list[int], cfg: BandConfi
     Each listing joins every run whose month it does not postdate; every run is weighted from
     its own newest listing. One grouped trim and band over (run, variant) gives all runs.
     """
-    rows = clean.where(F.col("created_at").isNotNull()).select(KEY, "price", "created_at",
-                                                               month_index("created_at").alias("_mi"))
+    rows = clean.where(F.col("created_at").isNotNull()).select(
+        KEY, "price", "created_at", row_count(clean).alias("rows"), month_index("created_at").alias("_mi"))
     runs = F.filter(F.array(*[F.lit(m) for m in months]), lambda m: m >= F.col("_mi"))
-    tagged = rows.select(KEY, "price", "created_at", "_mi", F.explode(runs).alias("_run"))
+    tagged = rows.select(KEY, "price", "created_at", "rows", F.explode(runs).alias("_run"))
     anchors = tagged.groupBy("_run").agg(F.max("created_at").alias("_anchor"))
     tagged = tagged.join(F.broadcast(anchors), "_run")
     diff = (F.year("_anchor") - F.year("created_at")) * 12 + F.month("_anchor") - F.month("created_at")

@@ -55,13 +55,28 @@ def row_count(df: DataFrame):
     return F.col("rows") if "rows" in df.columns else F.lit(1)
 
 
+def centred(df: DataFrame, keys) -> DataFrame:
+    """Counted listings with ``_centre``, their group's mean price; other listings unchanged.
+
+    ``price_deviation`` measures distances from it. Sums of squared prices would lose the spread
+    of a group whose prices are large and lie close together. Rows with a NULL key are left out.
+    """
+    if "rows" not in df.columns:
+        return df
+    df = df.drop("_centre")
+    return df.join(df.groupBy(*keys).agg(weighted_mean("price", "rows").alias("_centre")), list(keys))
+
+
 def price_deviation(df: DataFrame):
-    """Aggregate: sample deviation of ``price`` over the listings of ``df``; NULL for one listing."""
+    """Aggregate: sample deviation of ``price`` over the listings of ``df``; NULL for one listing.
+
+    Counted listings must have been ``centred``.
+    """
     if "rows" not in df.columns:
         return F.stddev_samp("price")
-    price, rows = F.col("price"), F.col("rows")
-    n, total = F.sum(F.when(price.isNotNull(), rows)), F.sum(price * rows)
-    squares = F.greatest(F.sum(price * price * rows) - total * total / n, F.lit(0.0))
+    price, rows, off = F.col("price"), F.col("rows"), F.col("price") - F.col("_centre")
+    n, rest = F.sum(F.when(price.isNotNull(), rows)), F.sum(off * rows)
+    squares = F.greatest(F.sum(off * off * rows) - rest * rest / n, F.lit(0.0))
     return F.when(n > 1, F.when(F.min(price) == F.max(price), 0.0).otherwise(F.sqrt(squares / (n - 1))))
 
 

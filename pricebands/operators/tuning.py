@@ -15,7 +15,7 @@ from pricebands.operators.analytics import band_midpoints
 from pricebands.operators.bands import apply_overrides, merge_moments, partial_moments, score_bands
 from pricebands.operators.catalogue import BAND_KEY
 from pricebands.operators.joins import checked_broadcast
-from pricebands.operators.stats import price_deviation
+from pricebands.operators.stats import centred, price_deviation
 
 KEY = "phone_model_id"
 SETTINGS = ["decay_rate", "trim_width", "lower_width", "upper_width"]
@@ -38,6 +38,7 @@ def search_settings(enriched: DataFrame, overrides: DataFrame | None, anchor: Co
     aged = enriched.select(*BAND_KEY, "price", "rows", calendar_month_diff(anchor, "created_at").alias("_age"),
                            _each(decay_rates).alias("decay_rate"))
     weighted = aged.withColumn("weight", exp_decay("_age", F.col("decay_rate")))
+    weighted = centred(weighted, [KEY, "decay_rate"])
     stats = weighted.groupBy(KEY, "decay_rate").agg(
         weighted_mean("price", F.col("weight") * F.col("rows")).alias("_m"), price_deviation(weighted).alias("_s"))
     stats = stats.withColumn("trim_width", _each(trim_widths))
@@ -47,7 +48,7 @@ def search_settings(enriched: DataFrame, overrides: DataFrame | None, anchor: Co
     kept = weighted.join(limits, [KEY, "decay_rate"]).where(F.col("price").between(F.col("_lo"), F.col("_hi")))
 
     tried = ["decay_rate", "trim_width"]
-    parts = merge_moments(partial_moments(kept, [*BAND_KEY, *tried]), [KEY, *tried])
+    parts = merge_moments(partial_moments(centred(kept, [KEY, *tried]), [*BAND_KEY, *tried]), [KEY, *tried])
     parts = parts.withColumn("lower_width", _each(lower_widths)).withColumn("upper_width", _each(upper_widths))
     low, high = sigma_band(round_half_even("_M"), "_S", F.col("lower_width"), F.col("upper_width"))
     bands = parts.select(*BAND_KEY, *SETTINGS, "n", low.alias("lower_bound"), high.alias("upper_bound"))

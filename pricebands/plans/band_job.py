@@ -17,8 +17,8 @@ from pricebands.operators.bands import (
 from pricebands.operators.catalogue import enrich_listings, resolve_targets, validate_targets
 from pricebands.operators.cleaning import is_clean
 from pricebands.operators.joins import checked_broadcast
-from pricebands.operators.stats import add_recency_weights, count_listings, latest_timestamp_value, row_count
-from pricebands.plans.materialize import checkpoint_small, spread
+from pricebands.operators.stats import add_recency_weights, count_listings, latest_timestamp_value
+from pricebands.plans.materialize import checkpoint_small
 from pricebands.sources.tables import BandInputs
 
 KEY = "phone_model_id"
@@ -35,10 +35,9 @@ class BandRun:
     """
 
     def __init__(self, inputs: BandInputs, cfg: BandConfig = DEFAULT_CONFIG, validate: bool = True,
-                 keep_text: bool = False, materialize: bool = True):
+                 materialize: bool = True):
         self.inputs = inputs
         self.cfg = cfg
-        self.keep_text = keep_text
         self.materialize = materialize
         self._cache: dict[str, DataFrame] = {}
         if validate:
@@ -54,10 +53,9 @@ class BandRun:
 
     @property
     def listings(self) -> DataFrame:
-        """Listings of targeted variants with one boolean for the quality rules.
+        """Listings of targeted variants, counted by quality, variant, family, price and month.
 
-        Unless ``keep_text`` asks for the listings themselves, they are counted by variant,
-        family, price and month in this one scan, and every later stage works on the counts.
+        This is the one scan of the listings; every later stage works on the counts.
         """
         def build():
             cfg = self.cfg
@@ -66,27 +64,25 @@ class BandRun:
                 variants = F.broadcast(variants)
             posts = self.inputs.market_posts.where(F.col(KEY).isNotNull()).join(variants, KEY, "left_semi")
             cols = [F.when(F.col("_clean"), F.col(c)).alias(c) for c in ("phone_id", "price", "created_at")]
-            flagged = posts.withColumn("_clean", is_clean(cfg))
-            if not self.keep_text:
-                counts = count_listings(flagged.select(KEY, "_clean", *cols), [KEY, "_clean", "phone_id"])
-                return checkpoint_small(counts) if self.materialize else counts
-            flagged = flagged.select(
-                KEY, "_clean", *cols, "post_id", "ram", "internal_memory", "is_original",
-                F.when(F.col("_clean"), F.col("description")).alias("description"))
-            return checkpoint_small(spread(flagged)) if self.materialize else flagged
+            counts = count_listings(
+                posts.withColumn("_clean", is_clean(cfg)).select(KEY, "_clean", *cols), [KEY, "_clean", "phone_id"])
+            return checkpoint_small(counts) if self.materialize else counts
         return self._stage("listings", build)
 
+    def _with_stage_counts(self, clean: DataFrame) -> DataFrame:
+        """``clean`` with the starting and clean listing counts of its variants."""
+        rows = F.col("rows")
+        counts = self.listings.groupBy(KEY).agg(
+            F.sum(rows).cast("long").alias("beginning_posts_count"),
+            F.sum(F.when(F.col("_clean"), rows).otherwise(0)).cast("long").alias("cleaned_posts_count"),
+        )
+        return clean.join(checked_broadcast(counts, self.cfg.broadcast_max_rows, self.target_rows), KEY, "inner")
+
     @property
     def clean(self) -> DataFrame:
         """Clean listings of targeted variants with their starting and clean counts."""
-        def build():
-            counts = self.listings.groupBy(KEY).agg(
-                F.sum(row_count(self.listings)).cast("long").alias("beginning_posts_count"),
-                F.sum(F.when(F.col("_clean"), row_count(self.listings)).otherwise(0)).cast("long").alias("cleaned_posts_count"),
-            )
-            counts = checked_broadcast(counts, self.cfg.broadcast_max_rows, self.target_rows)
-            return self.listings.where(F.col("_clean")).drop("_clean").join(counts, KEY, "inner")
-        return self._stage("clean", build)
+        return self._stage("clean", lambda: self._with_stage_counts(
+            self.listings.where(F.col("_clean")).drop("_clean")))
 
     @property
     def enriched(self) -> DataFrame:
@@ -96,10 +92,9 @@ class BandRun:
     @property
     def weighted(self) -> DataFrame:
         def build():
-            # A common shift of all ages leaves every band as it is, so counted listings take
-            # their anchor from the table at hand instead of the join.
-            newest = latest_timestamp_value(self.enriched if self.keep_text else self.listings)
-            return add_recency_weights(self.enriched, self.cfg, anchor=newest)
+            # A common shift of all ages leaves every band as it is, so the anchor comes from the
+            # table at hand instead of the join.
+            return add_recency_weights(self.enriched, self.cfg, anchor=latest_timestamp_value(self.listings))
         return self._stage("weighted", build)
 
     @property
@@ -132,12 +127,33 @@ class BandRun:
     def report(self) -> DataFrame:
         return self._stage("report", lambda: band_report(self.scores, self.summary))
 
+    # The listings themselves. Their statistics come from the counts above, so one more scan
+    # carries the descriptions straight to the output and none is shuffled or stored on the way.
 
-def plan_band_run(inputs: BandInputs, cfg: BandConfig = DEFAULT_CONFIG, validate: bool = True,
-                  keep_text: bool = False, materialize: bool = True) -> BandRun:
-    """Declare the band job over ``inputs``.
+    @property
+    def enriched_listings(self) -> DataFrame:
+        """Each clean listing with its target bands, catalogue names and description."""
+        posts = self.inputs.market_posts.where(F.col(KEY).isNotNull() & is_clean(self.cfg))
+        return enrich_listings(self._with_stage_counts(posts), self.targets, self.cfg, target_rows=self.target_rows)
 
-    ``keep_text`` carries each listing's own columns and description through the stages,
-    for callers that want the listing rows themselves rather than the report.
-    """
-    return BandRun(inputs, cfg, validate, keep_text, materialize)
+    @property
+    def weighted_listings(self) -> DataFrame:
+        """Enriched listings with their age in months from the newest of them, and its weight."""
+        return add_recency_weights(self.enriched_listings, self.cfg, anchor=latest_timestamp_value(self.enriched))
+
+    @property
+    def trimmed_listings(self) -> DataFrame:
+        """Weighted listings within their variant's trim limits, with the variant's survivor count."""
+        weighted = self.weighted_listings
+        price, limits = F.col("price"), self.trim_limits
+        kept = self.weighted.join(limits, KEY).where(price.between(F.col("_lo"), F.col("_hi")))
+        limits = limits.join(kept.groupBy(KEY).agg(F.sum("rows").alias("preprocess_posts_count")), KEY)
+        limits = checked_broadcast(limits, self.cfg.broadcast_max_rows, self.target_rows)
+        return weighted.join(limits, KEY).where(price.between(F.col("_lo"), F.col("_hi"))).select(
+            *weighted.columns, "preprocess_posts_count")
+
+
+def plan_band_run(inputs: BandInputs, cfg: BandConfig = DEFAULT_CONFIG, validate: bool = True,
+                  materialize: bool = True) -> BandRun:
+    """Declare the band job over ``inputs``."""
+    return BandRun(inputs, cfg, validate, materialize)

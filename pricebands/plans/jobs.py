@@ -37,7 +37,7 @@ class StagedBandRun(BandRun):
         self.work_dir = work_dir.rstrip("/")
         self.stop_after = stop_after
         self._done = set(self._finished())
-        super().__init__(inputs, cfg, validate=True, keep_text=False, materialize=False)
+        super().__init__(inputs, cfg, validate=True, materialize=False)
 
     def _finished(self) -> list[str]:
         try:

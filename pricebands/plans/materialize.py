@@ -20,18 +20,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     return spark.sparkContext.getCheckpointDir()
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread ``df`` over at least as many partitions as the cluster has task slots.
-
-    A source with few, large splits would otherwise keep every later stage on a handful of
-    tasks. Inputs that already have enough partitions are left alone (no shuffle).
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def checkpoint_small(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the checkpoint folder, cutting its lineage.
 

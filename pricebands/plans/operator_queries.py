@@ -100,8 +100,8 @@ def join_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_group_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = plan_band_run(read_inputs(spark, data_dir), CFG, validate=False, keep_text=True)
-    return S.window_group_stats(run.weighted, [KEY])
+    run = plan_band_run(read_inputs(spark, data_dir), CFG, validate=False)
+    return S.window_group_stats(run.weighted_listings, [KEY])
 
 
 def attach_global_stats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from pricebands.operators.graph import text_components
 from pricebands.plans.band_job import plan_band_run
 from pricebands.plans.incremental import IncrementalBands
 from pricebands.plans.keyed_table import KeyedTable
-from pricebands.plans.materialize import checkpoint_small, spread
+from pricebands.plans.materialize import checkpoint_small
 from pricebands.plans.workspace import run_folder
 from pricebands.sources.tables import read_inputs, read_table
 
@@ -65,18 +65,17 @@ def targets_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listings_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings with their target bands and catalogue names."""
-    return plan_band_run(read_inputs(spark, data_dir), CFG, validate=False, keep_text=True).enriched
+    return plan_band_run(read_inputs(spark, data_dir), CFG, validate=False).enriched_listings
 
 
 def recency_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched listings with their age in calendar months and recency weight."""
-    return plan_band_run(read_inputs(spark, data_dir), CFG, validate=False, keep_text=True).weighted
+    return plan_band_run(read_inputs(spark, data_dir), CFG, validate=False).weighted_listings
 
 
 def outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weighted listings within their variant's two-sigma limits, with survivor counts."""
-    run = plan_band_run(read_inputs(spark, data_dir), CFG, validate=False, keep_text=True)
-    return B.trim_outliers(run.weighted, CFG, known_groups=run.target_rows)
+    return plan_band_run(read_inputs(spark, data_dir), CFG, validate=False).trimmed_listings
 
 
 def band_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,12 +102,10 @@ def price_band_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_report_csv(spark, f"{output}/{REPORT_FOLDER}")
 
 
-def _clean(spark: SparkSession, data_dir: str, columns=None, materialize: bool = False) -> DataFrame:
-    """Clean listings (repeats stay); optionally narrowed and checkpointed for several passes."""
+def _clean(spark: SparkSession, data_dir: str, columns=None) -> DataFrame:
+    """Clean listings (repeats stay), optionally narrowed."""
     rows = A.clean_rows(_posts(spark, data_dir), CFG)
-    if columns:
-        rows = rows.select(*columns)
-    return checkpoint_small(spread(rows)) if materialize else rows
+    return rows.select(*columns) if columns else rows
 
 
 def _counted_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,18 +165,15 @@ def band_forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_price_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct clean listing priced below, within or above its variant's band."""
-    clean = _clean(spark, data_dir, ["post_id", KEY, "price", "created_at"], materialize=True)
-    weighted = S.add_recency_weights(clean, CFG, anchor=S.latest_timestamp_value(clean))
-    bands = checkpoint_small(B.recency_band(weighted, [KEY], CFG))
-    return A.price_position(clean, bands, CFG)
+    bands = checkpoint_small(_variant_bands(spark, data_dir))
+    return A.price_position(_clean(spark, data_dir), bands, CFG)
 
 
 def band_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean listings inside, below and above their variant's band."""
-    clean = _clean(spark, data_dir, [KEY, "price", "created_at"], materialize=True)
+    clean = _counted_clean(spark, data_dir)
     weighted = S.add_recency_weights(clean, CFG, anchor=S.latest_timestamp_value(clean))
-    bands = checkpoint_small(B.recency_band(weighted, [KEY], CFG))
-    return A.band_calibration(clean, bands, CFG)
+    return A.band_calibration(clean, B.recency_band(weighted, [KEY], CFG), CFG)
 
 
 def price_typo_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -521,7 +515,7 @@ def band_table_merge(spark: SparkSession, data_dir: str, runs: int = 6) -> DataF
     """A band table keyed by variant, merged from the monthly runs of the data's last months."""
     from pricebands.operators.snapshots import cumulative_monthly_bands
 
-    clean = _clean(spark, data_dir, [KEY, "price", "created_at"], materialize=True)
+    clean = _counted_clean(spark, data_dir)
     _, last = _month_span(clean, "created_at")
     months = list(range(last - runs + 1, last + 1))
     all_runs = checkpoint_small(cumulative_monthly_bands(clean, months, CFG))

@@ -103,8 +103,7 @@ def test_daily_batches_drop_bands_that_are_lost_and_can_be_repeated(spark, scrat
 
 def test_bands_refreshed_day_by_day_equal_those_of_all_listings(spark, data_root, scratch):
     posts = read_table(spark, f"{data_root}/sf0.01", "market_posts")
-    few = (F.col("created_at") < "2023-01-04") | (F.col("created_at") >= "2025-06-29")
-    posts.where(few).write.parquet(f"{scratch}/market_posts.parquet")
+    posts.where(F.col("created_at").isNotNull()).write.parquet(f"{scratch}/market_posts.parquet")
     daily, whole = ({r["phone_model_id"]: r for r in query(spark, scratch).collect()}
                     for query in (incremental_band_refresh, variant_recency_band))
     assert daily.keys() == whole.keys() and len(daily) > 1

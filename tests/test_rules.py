@@ -3,11 +3,14 @@
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from pricebands.config import BandConfig
 from pricebands.functions import abs_percent_error, calendar_month_diff, round_half_even
+from pricebands.operators import stats
+from pricebands.operators.bands import recency_band
 from pricebands.operators.catalogue import resolve_targets, validate_targets
 from pricebands.operators.cleaning import is_clean
 from pricebands.plans.band_job import plan_band_run
@@ -150,3 +153,20 @@ def test_report_unchanged_by_repartitioning(spark):
 
 def _report_key(r):
     return (r.phone_model_id, r.lower_bound)
+
+
+def test_spread_of_large_close_prices(spark):
+    rows = [(1, 199_999_999.0, T0)] * 1000 + [(1, 200_000_000.0, T0)] * 1000
+    listings = spark.createDataFrame(rows, "phone_model_id long, price double, created_at timestamp_ntz")
+    weighted = stats.add_recency_weights(stats.count_listings(listings), anchor=F.lit(T0))
+    found = recency_band(weighted, ["phone_model_id"]).first()
+    assert tuple(found) == (1, 200_000_000.0, 200_000_001.0, 2000)
+
+
+def test_spread_of_counted_listings_is_that_of_the_listings(spark):
+    random = np.random.default_rng(5)
+    rows = [(int(g), float(1e8 + p), int(n)) for g, p, n in zip(random.integers(0, 9, 300), random.integers(0, 50, 300), random.integers(1, 9, 300))]
+    counted = spark.createDataFrame(rows, "g long, price double, rows long")
+    found = {r[0]: r[1] for r in stats.centred(counted, ["g"]).groupBy("g").agg(stats.price_deviation(counted)).collect()}
+    for g in found:
+        assert found[g] == pytest.approx(np.std(np.repeat([p for k, p, _ in rows if k == g], [n for k, _, n in rows if k == g]), ddof=1), rel=1e-9)
