@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebands.llm import archive, chat, chunks, exact_dedup, language, mixing, packing, quality, simhash, vectors
+from pricebands.llm import archive, chat, chunks, exact_dedup, language, mixing, packing, quality, secrets, simhash, vectors
 from pricebands.llm.storage import read_documents, stored
 from pricebands.plans.workspace import run_folder
 
@@ -100,3 +100,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_documents(spark, folder), _fold(F.col("doc_id"), 3) == 1
     model = language.fit_languages(docs.where(~held_out))
     return language.identify_languages(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """All secrets of every document: those that patterns mark, and strings that are spelt like random ones."""
+    docs = read_documents(spark, folder)
+    found = secrets.find_secrets(docs, secrets.fit_models(secrets.labelled_samples(docs)))
+    marked = F.filter("spans", lambda s: s["kind"] < secrets.KINDS.index("random"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == secrets.KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(secrets.spans_text(marked), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"))
