@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebands.llm import archive, chat, chunks, exact_dedup, language, mixing, packing, quality, secrets, simhash, vectors
+from pricebands.llm import archive, chat, chunks, codes, exact_dedup, language, mixing, packing, quality, secrets, simhash, vectors
 from pricebands.llm.storage import read_documents, stored
 from pricebands.plans.workspace import run_folder
 
@@ -113,3 +113,11 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(secrets.spans_text(marked), 256).alias("base_sha256"), secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of eight half-bytes for every embedding, and how much is lost by it, also for each label."""
+    found, books = codes.compress_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"), parts=8, entries=16, rounds=6)
+    digits = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
+    return codes.add_label_errors(found).select("vec_id", digits.alias("code"), "error", "label_error",
+                                                F.lit(codes.codebooks_digest(books)).alias("codebooks_sha256"))
