@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebands.llm import archive, chat, chunks, codes, exact_dedup, language, mixing, packing, quality, secrets, simhash, vectors
+from pricebands.llm import alignment, archive, chat, chunks, codes, exact_dedup, language, mixing, packing, quality, secrets, simhash, vectors
 from pricebands.llm.storage import read_documents, stored
 from pricebands.plans.workspace import run_folder
 
@@ -86,13 +86,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     return chunks.find_repeats(read_documents(spark, folder))
 
 
-def _ranks() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def _vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Pack all documents into training sequences of at most 1024 tokens."""
-    return packing.pack_documents(read_documents(spark, folder), _ranks(), length=1024)
+    return packing.pack_documents(read_documents(spark, folder), _vocabulary("byte_bpe_50k.tiktoken"), length=1024)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,3 +121,9 @@ def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     digits = F.array_join(F.transform("code", lambda c: F.lower(F.lpad(F.hex(c), 2, "0"))), "")
     return codes.add_label_errors(found).select("vec_id", digits.alias("code"), "error", "label_error",
                                                 F.lit(codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and a SentencePiece model line up in every document."""
+    return alignment.align_tokenizers(
+        read_documents(spark, folder), _vocabulary("byte_bpe_50k.tiktoken"), _vocabulary("piece_bpe_32k.model"))
