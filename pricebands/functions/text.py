@@ -57,6 +57,17 @@ def squeeze_whitespace(c) -> Column:
     return strip_whitespace(F.regexp_replace(_col(c), r"\s+", " "))
 
 
+def name_key(c) -> Column:
+    """A name as it is compared: single-spaced and in lower case."""
+    return F.lower(squeeze_whitespace(c))
+
+
+def compact_text(c) -> Column:
+    """The text in lower case without any white space; NULL when nothing is left."""
+    text = F.lower(F.regexp_replace(_col(c), r"(?U)\s+", ""))
+    return F.when(text != "", text)
+
+
 def lower_latin(c) -> Column:
     """Lower-case the Latin letters A-Z only, leaving every other character alone."""
     return F.translate(_col(c), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")

@@ -29,13 +29,13 @@ def clean_rows(posts: DataFrame, cfg: BandConfig = DEFAULT_CONFIG) -> DataFrame:
 
 def nearest_rank_quantiles(df: DataFrame, keys: Sequence[str], value: str,
                            quantiles: dict[str, tuple[int, int]]) -> DataFrame:
-    """Exact nearest-rank quantiles per group, with the group's row count ``n``.
+    """Exact nearest-rank quantiles per group of listings, counted or not, with their number ``n``.
 
     ``quantiles`` maps an output name to a fraction ``(num, den)``; the quantile is the
     smallest value with at least ``num / den * n`` rows at or below it, compared in exact
     integer arithmetic.
     """
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(row_count(df)).alias("_c"))
     upto = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = counts.withColumns({"_cum": F.sum("_c").over(upto), "_n": F.sum("_c").over(Window.partitionBy(*keys))})
     aggs = [

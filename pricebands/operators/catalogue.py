@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pricebands.config import DEFAULT_CONFIG, BandConfig
 from pricebands.functions.expressions import is_grouped_whole_number, parse_grouped_number, try_parse_grouped_number
-from pricebands.functions.text import squeeze_whitespace
+from pricebands.functions.text import name_key
 from pricebands.operators.joins import checked_broadcast
 
 KEY = "phone_model_id"
@@ -162,7 +162,7 @@ def variant_key_collisions(phone_models: DataFrame) -> DataFrame:
 
 def nickname_conflicts(phone_main: DataFrame) -> DataFrame:
     """Family names that are ambiguous or spelt inconsistently once spacing and case are ignored."""
-    keyed = phone_main.withColumn("name_key", F.lower(squeeze_whitespace(F.col("nickname"))))
+    keyed = phone_main.withColumn("name_key", name_key("nickname"))
     return (
         keyed.groupBy("name_key")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebands.config import DEFAULT_CONFIG, BandConfig
-from pricebands.functions.text import contains_any
+from pricebands.functions.text import compact_text, contains_any
 from pricebands.operators.analytics import band_midpoints, nearest_rank_quantiles
 from pricebands.operators.changes import latest_changes
 from pricebands.operators.cleaning import is_clean
@@ -81,19 +81,15 @@ def recover_variants(posts: DataFrame, phone_models: DataFrame) -> DataFrame:
     case and white space; a missing text agrees with anything. ``recovered_id`` is set only when
     there is exactly one candidate.
     """
-    def plain(column: str) -> Column:
-        text = F.lower(F.regexp_replace(column, r"(?U)\s+", ""))
-        return F.when(text != "", text)
-
     known = phone_models.select(F.col("id").alias(KEY))
     lost = posts.join(known, KEY, "left_anti").dropDuplicates(["post_id"]).select("post_id", "phone_id", "ram", "internal_memory")
     # Few texts are in use, so candidates are sought once for each combination.
-    wanted = lost.select("phone_id", plain("ram").alias("r"), plain("internal_memory").alias("s")).distinct()
-    variants = phone_models.select("phone_id", "id", plain("ram").alias("_r"), plain("internal_memory").alias("_s"))
+    wanted = lost.select("phone_id", compact_text("ram").alias("r"), compact_text("internal_memory").alias("s")).distinct()
+    variants = phone_models.select("phone_id", "id", compact_text("ram").alias("_r"), compact_text("internal_memory").alias("_s"))
     agree = F.coalesce(F.col("r") == F.col("_r"), F.lit(True)) & F.coalesce(F.col("s") == F.col("_s"), F.lit(True))
     found = wanted.join(variants, "phone_id").where(agree).groupBy("phone_id", "r", "s").agg(
         F.count(F.lit(1)).alias("candidates"), F.min("id").alias("_id")).withColumnRenamed("phone_id", "_family")
-    same = (F.col("phone_id") == F.col("_family")) & plain("ram").eqNullSafe(F.col("r")) & plain("internal_memory").eqNullSafe(F.col("s"))
+    same = (F.col("phone_id") == F.col("_family")) & compact_text("ram").eqNullSafe(F.col("r")) & compact_text("internal_memory").eqNullSafe(F.col("s"))
     return lost.join(found, same, "left").select(
         "post_id", "phone_id", "ram", "internal_memory", F.coalesce("candidates", F.lit(0)).alias("candidates"),
         F.when(F.col("candidates") == 1, F.col("_id")).alias("recovered_id"))

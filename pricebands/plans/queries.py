@@ -18,10 +18,16 @@ from pricebands.operators import analytics as A
 from pricebands.operators import changes as CH
 from pricebands.operators import history as H
 from pricebands.operators import market as M
+from pricebands.operators import relisting as RL
 from pricebands.operators import sketches as SK
 from pricebands.operators import tuning as T
 from pricebands.operators.arrival import arrival_lateness
 from pricebands.operators.graph import text_components
+from pricebands.operators.levels import price_levels
+from pricebands.operators.ordering import order_bands
+from pricebands.operators.pooling import pooled_bands
+from pricebands.operators.suggestions import suggest_targets
+from pricebands.operators.summaries import price_shifts, read_price_summaries, store_price_summaries
 from pricebands.plans.band_job import plan_band_run
 from pricebands.plans.incremental import IncrementalBands
 from pricebands.plans.keyed_table import KeyedTable
@@ -617,3 +623,43 @@ def time_on_market_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 def blocklist_term_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words whose listings are priced below the band unusually often."""
     return M.blocked_term_candidates(_posts(spark, data_dir), checkpoint_small(_variant_bands(spark, data_dir)), CFG)
+
+
+# Bands made more useful: thin variants, price levels, capacities, deliveries and lost names.
+
+def _trimmed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted clean listings within their variant's trim limits."""
+    return B.apply_trim(_weighted_clean(spark, data_dir), [KEY], CFG)
+
+
+def pooled_variant_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands of all variants, those of few listings drawn towards their family and the market."""
+    return pooled_bands(_weighted_clean(spark, data_dir), read_table(spark, data_dir, "phone_models"), cfg=CFG)
+
+
+def price_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting price levels of each variant, with the months they cover."""
+    return price_levels(_trimmed_clean(spark, data_dir))
+
+
+def capacity_ordered_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bands changed as little as possible so that more RAM or storage never costs less."""
+    return order_bands(variant_recency_band(spark, data_dir), read_table(spark, data_dir, "phone_models"))
+
+
+def price_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's prices lie from those of the six months before, from stored summaries."""
+    folder = run_folder(spark, "price-summaries")
+    store_price_summaries(_posts(spark, data_dir), folder)
+    return price_shifts(read_price_summaries(spark, folder))
+
+
+def relisted_phones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawn phones that were listed again."""
+    return RL.relisted_phones(_posts(spark, data_dir), _changes(spark, data_dir))
+
+
+def target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue variants with the most similar names for each target that resolves to none."""
+    return suggest_targets(unmatched_targets(spark, data_dir), read_table(spark, data_dir, "phone_main"),
+                           read_table(spark, data_dir, "phone_models"))
