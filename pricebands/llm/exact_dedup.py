@@ -45,8 +45,9 @@ def _merge(rows: DataFrame, run: Column) -> DataFrame:
         F.min("first").alias("first"), F.sum("copies").alias("copies"), F.min("check").alias("check"), F.max("check").alias("_most")
     )
     agree = F.col("check") == F.col("_most")
+    # The identifier is part of every result, so Spark never leaves the check out as unused.
     return merged.withColumn(
-        "copies", F.when(agree, F.col("copies")).otherwise(F.raise_error(F.lit("one digest stands for two texts")))
+        "first", F.when(agree, F.col("first")).otherwise(F.raise_error(F.lit("one digest stands for two texts")))
     ).drop("_most")
 
 

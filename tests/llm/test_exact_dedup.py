@@ -59,3 +59,8 @@ def test_uses_no_python(spark):
 def test_only_ascii_white_space_is_folded(spark, text):
     docs = spark.createDataFrame([(1, "a b"), (2, text), (3, "a b")], "doc_id long, text string")
     assert {r["doc_id"]: r["keep_id"] for r in find_copies(docs).collect()} == {1: 1, 2: 1, 3: 3}
+
+
+def test_every_result_verifies_the_digests(spark):
+    for result in (find_copies, drop_copies):
+        assert "one digest stands for two texts" in result(documents(spark))._jdf.queryExecution().optimizedPlan().toString()
