@@ -67,17 +67,17 @@ def simhash(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(doc_id, fingerprint)`` of every document; the fingerprint is a signed 64-bit integer."""
+    """``doc_id``, ``text_hash`` and ``fingerprint`` of every document, both as signed 64-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).cast(pa.binary())
+            texts = batch.column(2).cast(pa.binary())
             found = np.fromiter((simhash(t.as_py(), shingle_words) for t in texts), np.uint64, len(texts))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found.view(np.int64))], ["doc_id", "text_hash", "fingerprint"])
 
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, fingerprint bigint")
+    return rows.mapInArrow(run, f"doc_id {kind}, text_hash bigint, fingerprint bigint")
 
 
 def gray_rank(codes: np.ndarray) -> np.ndarray:
@@ -244,8 +244,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
                           text_col: str = "text") -> DataFrame:
     """Group the documents whose fingerprints are linked, directly or through others.
 
-    Returns ``doc_id``, ``fingerprint`` (signed 64-bit) and ``component_id``, the smallest id of
-    the group. Null and empty texts have fingerprint 0 and are linked like any other. Rows with
+    Returns ``doc_id``, ``fingerprint`` (signed 64-bit), ``component_id``, the smallest id of the
+    group, and ``text_hash`` (64 bits, which tells texts of one id apart). Null and empty texts have fingerprint 0 and are linked like any other. Rows with
     a null id are left out; repeated rows are returned as often as they occur. Other columns are
     ignored; an empty table gives an empty result.
     """
@@ -254,15 +254,18 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int
     labels = connected_components(linked_codes(codes, max_bits), "a", "b")
     groups = codes.join(labels.withColumnRenamed("node", "first_id"), "first_id", "left").select(
         "fingerprint", F.coalesce("label", "first_id").alias("component_id"))
-    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id",
                          text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each near-duplicate group: that of the smallest id.
 
-    All columns are returned unchanged; documents with a null id stay.
+    All columns are returned unchanged; documents with a null id stay. Where texts share an id, only
+    those that are near copies of a smaller id go.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("__dropped_id"))
-    return docs.join(dropped, F.col(id_col) == F.col("__dropped_id"), "left_anti")
+    dropped = groups.where(F.col("doc_id") != F.col("component_id")).select(
+        F.col("doc_id").alias("__dropped_id"), F.col("text_hash").alias("__dropped_hash"))
+    same = (F.col(id_col) == F.col("__dropped_id")) & (F.xxhash64(text_col) == F.col("__dropped_hash"))
+    return docs.join(dropped, same, "left_anti")

@@ -75,3 +75,9 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_groups(no_documents(spark)).count() == 0
+
+
+def test_a_text_without_a_near_copy_stays_when_it_shares_an_id(spark):
+    # Made up for the test: the id 2 names a copy of document 1 and another text.
+    docs = spark.createDataFrame([(1, "a b c d e f"), (2, "a b c d e f"), (2, "seven other words that have no copy")], "doc_id long, text string")
+    assert sorted(tuple(r) for r in drop_near_duplicates(docs).collect()) == [(1, "a b c d e f"), (2, "seven other words that have no copy")]
