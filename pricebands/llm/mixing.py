@@ -146,12 +146,15 @@ def take_mix(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int =
              text_col: str = "text", source_col: str = "source") -> DataFrame:
     """``docs`` as the mix takes them: a document taken twice is there twice, one not taken is gone.
 
-    All columns are returned unchanged. Rows are told apart by id, which can be null, and text; rows
-    that share both are each taken as often as the mix takes them in all, up to three times.
+    All columns are returned unchanged. Rows are told apart by id and source, which can be null, and
+    text. Of rows that share all three, one stands for all and is taken as often as they are together.
     """
-    mix = mix_sources(docs, weights, seed, id_col, text_col, source_col).where("copies > 0").groupBy("doc_id", "text_hash").agg(
-        F.least(F.sum("copies"), F.lit(int(MAX_REPEATS))).cast("int").alias("__copies"))
-    mix = mix.withColumnsRenamed({"doc_id": "__taken_id", "text_hash": "__taken_hash"})
-    taken = docs.join(mix, F.col(id_col).eqNullSafe(F.col("__taken_id")) & (F.xxhash64(text_col) == F.col("__taken_hash")))
+    mix = mix_sources(docs, weights, seed, id_col, text_col, source_col).groupBy("doc_id", "source", "text_hash").agg(
+        F.sum("copies").cast("int").alias("__copies"), F.count(F.lit(1)).alias("__rows")).where("__copies > 0")
+    mix = stored(mix.withColumnsRenamed({"doc_id": "__id", "source": "__source", "text_hash": "__hash"}), "copies")
+    same = F.col(id_col).eqNullSafe(F.col("__id")) & F.col(source_col).eqNullSafe(F.col("__source")) & (F.xxhash64(text_col) == F.col("__hash"))
+    taken = docs.join(mix.where("__rows = 1"), same)
+    if not (repeated := mix.where("__rows > 1")).isEmpty():
+        taken = taken.unionByName(docs.join(repeated, same).dropDuplicates(["__id", "__source", "__hash"]))
     return taken.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).select(
         *(F.col(f"`{c}`") for c in docs.columns))

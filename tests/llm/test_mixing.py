@@ -50,6 +50,12 @@ def test_odd_rows(spark):
     assert mix_sources(no_documents(spark)).count() == take_mix(no_documents(spark)).count() == 0
 
 
+def test_equal_rows_are_taken_as_often_as_planned(spark):
+    # Made up for the test: one source, so every row is wanted once, also if it is repeated.
+    docs = spark.createDataFrame([(1, "one two", "a")] * 3 + [(1, "two three", "a"), (2, "one two", "a")], "doc_id long, text string, source string")
+    assert sorted(tuple(r) for r in take_mix(docs).collect()) == sorted(tuple(r) for r in docs.collect())
+
+
 def test_documents_without_an_id_are_taken(spark):
     # Made up for the test: one source, so every document is wanted once.
     docs = spark.createDataFrame([(None, "one two", "a"), (None, "three four", "a"), (1, "five", "a")],
