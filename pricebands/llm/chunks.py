@@ -5,7 +5,8 @@ limit. Whether it does depends only on the ``WINDOW`` bytes before, so a passage
 same places wherever it stands, and an insertion moves no boundary beyond its own chunk. Where
 boundaries are far apart, as in texts that repeat themselves, the limit is raised step by step. Chunks
 with equal digests are copies; the first one, by document id and position, stays. Neighbouring
-copies are joined, and a joined span counts as a repeated passage when it is long enough.
+copies are joined while the first ones are neighbours too, so the whole span stands in one earlier
+document. It counts as a repeated passage when it is long enough.
 """
 
 from __future__ import annotations
@@ -107,8 +108,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = 80, id_col: str = "doc_id", t
     """Passages that already stand in a document with a smaller id.
 
     Returns ``doc_id``, ``start`` and ``end`` (bytes of UTF-8) of every passage made of copied
-    chunks that is at least ``min_bytes`` long, and ``kept_doc_id``, the document that holds the
-    first copy of its first chunk. A passage repeated only inside one document is left alone.
+    chunks that is at least ``min_bytes`` long, and ``kept_doc_id`` and ``kept_start``, where the
+    same bytes stand in an earlier document. A passage repeated only inside one document is left alone.
 
     Null and empty texts have no passages, rows with a null id are left out, and repeated rows
     count once. Other columns are ignored.
@@ -117,20 +118,29 @@ def find_repeats(docs: DataFrame, min_bytes: int = 80, id_col: str = "doc_id", t
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
     # As a table of its own it meets the chunks in a plain join, where Spark splits a hot digest.
     shared = stored(shared.where(F.col("kept_doc_id") < F.col("last")).drop("last"), "shared-chunks")
-    copies = chunks.join(shared, "digest").where(F.col("doc_id") != F.col("kept_doc_id"))
-    copies = copies.repartition("doc_id").groupBy("doc_id", "start", "end").agg(F.min("kept_doc_id").alias("kept_doc_id"))
+    places = stored(chunks.join(shared, "digest"), "shared-places")
+    first = places.where(F.col("doc_id") == F.col("kept_doc_id")).groupBy("digest").agg(F.min("start").alias("kept_start"))
+    copies = places.where(F.col("doc_id") != F.col("kept_doc_id")).join(first, "digest")
+    copies = copies.repartition("doc_id").groupBy("doc_id", "start", "end").agg(
+        F.min("kept_doc_id").alias("kept_doc_id"), F.min("kept_start").alias("kept_start"))
     in_text = Window.partitionBy("doc_id").orderBy("start", "end")
-    opens = F.coalesce((F.lag("end").over(in_text) < F.col("start")).cast("int"), F.lit(1))
+    # The copy before ends here, and so does its first occurrence there.
+    follows = (F.lag("end").over(in_text) == F.col("start")) & (F.lag("kept_doc_id").over(in_text) == F.col("kept_doc_id")) & (
+        F.lag(F.col("kept_start") + F.col("end") - F.col("start")).over(in_text) == F.col("kept_start"))
+    opens = F.when(follows, 0).otherwise(1)
     return (copies.withColumn("passage", opens)
             .withColumn("passage", F.sum("passage").over(in_text))
             .groupBy("doc_id", "passage")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                 F.min_by("kept_doc_id", "start").alias("kept_doc_id"))
+                 F.min("kept_doc_id").alias("kept_doc_id"), F.min("kept_start").alias("kept_start"))
             .where(F.col("end") - F.col("start") >= min_bytes).drop("passage"))
 
 
 def cut_repeats(docs: DataFrame, repeats: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the passages that ``find_repeats`` lists; other columns are unchanged."""
+    """``docs`` without the passages that ``find_repeats`` lists; other columns are unchanged.
+
+    Null and empty texts and rows with a null id stay as they are. Repeated rows are all cut alike.
+    """
 
     @F.pandas_udf("string")
     def without(texts, starts, ends):
