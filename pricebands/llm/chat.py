@@ -2,7 +2,7 @@
 
 Prefix sums over the tokens of a conversation's turns cut it into spans of whole turns. Each span
 becomes one window: the system turn first, then the last turns of the span before as history, as
-far as they fit, then the turns of the span. The loss mask covers the texts of assistant turns,
+far as they fit, then the turns of the span. All of it stays within one budget. The loss mask covers the texts of assistant turns,
 but not where they are repeated as history, so every answer is learnt once.
 
 A turn is written as ``<turn ROLE>TEXT</turn>`` and a line break. ``&``, ``<`` and ``>`` inside
@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 # How marks inside texts are written; read back in reverse order.
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 TURN = "<turn ([^<>]*)>([^<>]*)</turn>\\n"
+# Scripts without spaces between words.
+UNSPACED = "".join(f"\\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
 # Turns whose tokens are summed in one task; longer conversations are summed in parts.
 PART_TURNS = 256
 
@@ -37,11 +39,14 @@ def unescaped(text: Column) -> Column:
 
 
 def count_pieces(text: Column) -> Column:
-    """Tokens of a text, estimated as its words and single punctuation marks."""
-    return F.regexp_count(text, F.lit("[\\p{L}\\p{N}]+|[^\\s\\p{L}\\p{N}]"))
+    """Tokens of a text, estimated as its words and single punctuation marks.
+
+    In scripts that put no spaces between words, each character counts.
+    """
+    return F.regexp_count(text, F.lit(f"[{UNSPACED}]|[\\p{{L}}\\p{{N}}&&[^{UNSPACED}]]+|[^\\s\\p{{L}}\\p{{N}}]"))
 
 
-def format_windows(turns: DataFrame, span_tokens: int = 1024, history_tokens: int = 512,
+def format_windows(turns: DataFrame, window_tokens: int = 1024, history_tokens: int = 512,
                    tokens: Callable[[Column], Column] = count_pieces, conv_col: str = "conv_id", turn_col: str = "turn",
                    role_col: str = "role", text_col: str = "text") -> DataFrame:
     """Format every conversation as windows.
@@ -50,8 +55,9 @@ def format_windows(turns: DataFrame, span_tokens: int = 1024, history_tokens: in
     of ``start`` and ``end`` character positions in ``text``) and ``repeated`` (number of leading
     turns that an earlier window already has).
 
-    A span takes the turns that start within its ``span_tokens``, so only its last turn can reach
-    beyond them; turns are never cut. Turns are ordered by number, nulls first, then by role and
+    System turn, history and span together have at most ``window_tokens``, and the history at most
+    ``history_tokens``. Turns are never cut, so a single turn that is too long for that goes beyond,
+    in a window without history; so do windows whose system turn takes more than half of them. Turns are ordered by number, nulls first, then by role and
     text; repeated rows are turns of their own. Null roles and texts count as empty, and rows with
     a null conversation form one. Other columns are ignored.
     """
@@ -72,17 +78,29 @@ def format_windows(turns: DataFrame, span_tokens: int = 1024, history_tokens: in
     rows = rows.join(parts, ["conv", "part"]).select(
         "conv", "role", "text", (F.col("turns_before") + F.col("place")).alias("place"),
         (F.col("size_before") + F.col("upto") - F.col("size")).alias("start"), (F.col("size_before") + F.col("upto")).alias("end"))
-    rows = rows.withColumn("span", F.floor(F.col("start") / span_tokens))
 
-    spans = rows.groupBy("conv", "span").agg(F.max("end").alias("span_end"))
-    spans = spans.withColumn("next", F.lead("span").over(Window.partitionBy("conv").orderBy("span")))
+    # What the system turn leaves is the length of a stretch. Of the turns that start in one stretch only the
+    # last can reach beyond it; if they are too long together, that turn gets a span of its own.
     is_system = (F.col("place") == 1) & (F.col("role") == "system")
-    is_history = F.col("next").isNotNull() & (F.col("span_end") - F.col("start") <= history_tokens) & ~is_system
+    left = F.greatest(F.lit(window_tokens) - (F.col("end") - F.col("start")), F.lit(window_tokens // 2))
+    room = rows.where(is_system).select("conv", left.alias("room"))
+    rows = rows.join(room, "conv", "left").withColumn("room", F.coalesce("room", F.lit(window_tokens)))
+    rows = rows.withColumn("stretch", F.floor(F.col("start") / F.col("room")))
+    stretches = rows.groupBy("conv", "stretch").agg((F.max("end") - F.min("start") > F.max("room")).alias("too_long"))
+    beyond = F.col("end") > (F.col("stretch") + 1) * F.col("room")
+    rows = rows.join(stretches, ["conv", "stretch"]).withColumn(
+        "span", 2 * F.col("stretch") + F.when(F.col("too_long") & beyond, 1).otherwise(0)).drop("stretch", "too_long")
+
+    spans = rows.groupBy("conv", "span").agg(F.max("end").alias("span_end"), (F.max("room") - F.max("end") + F.min("start")).alias("spare"))
+    in_order = Window.partitionBy("conv").orderBy("span")
+    spans = spans.withColumns({"next": F.lead("span").over(in_order), "next_spare": F.lead("spare").over(in_order)}).drop("spare")
+    fits = F.col("span_end") - F.col("start") <= F.least(F.col("next_spare"), F.lit(history_tokens))
+    is_history = F.col("next").isNotNull() & fits & ~is_system
     own = F.struct(F.col("span").alias("window"), F.lit(False).alias("repeated"))
     again = F.struct(F.col("next").alias("window"), F.lit(True).alias("repeated"))
     placed = rows.join(spans, ["conv", "span"]).select(
         "conv", "place", "role", "text", F.inline(F.when(is_history, F.array(own, again)).otherwise(F.array(own))))
-    system = rows.where(is_system).drop("span").join(spans, "conv").where(F.col("span") > 0).select(
+    system = rows.where(is_system).withColumnRenamed("span", "first").join(spans, "conv").where(F.col("span") > F.col("first")).select(
         "conv", "place", "role", "text", F.col("span").alias("window"), F.lit(True).alias("repeated"))
     return _written(placed.unionByName(system))
 

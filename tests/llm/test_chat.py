@@ -2,8 +2,9 @@ from collections import defaultdict
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
-from pricebands.llm.chat import format_windows, read_windows
+from pricebands.llm.chat import TURN, count_pieces, format_windows, read_windows, unescaped
 from pricebands.llm.queries import chat_report
 
 # Turns made up for the test; some imitate the marks and escapes of the format.
@@ -39,7 +40,23 @@ def test_windows_read_back_to_every_turn_once(spark, span, history):
             assert w["text"].count("<turn ") == w["repeated"] + len(w["turns"])
     assert turns == conversations()
     assert learnt == {c: [t for r, t in turns if r == "assistant"] for c, turns in conversations().items()}
-    assert any(w["repeated"] > 1 for w in windows) == (span < 1024 or any(w["window"] for w in windows if w["conv_id"] == 2))
+    assert any(w["repeated"] > 1 for w in windows)
+
+
+@pytest.mark.parametrize("budget, history", [(1024, 512), (60, 30), (200, 1000)])
+def test_no_window_exceeds_its_budget_but_for_one_long_turn(spark, budget, history):
+    texts = F.regexp_extract_all("text", F.lit(TURN), F.lit(2))
+    sizes = F.transform(texts, lambda t: count_pieces(unescaped(t)))
+    windows = format_windows(spark.createDataFrame(made_up(), SCHEMA), budget, history).select("repeated", "text", sizes.alias("sizes")).collect()
+    assert any(sum(w["sizes"]) > budget / 2 for w in windows)
+    for w in windows:
+        system = w["text"].startswith("<turn system>")
+        assert sum(w["sizes"]) <= budget or len(w["sizes"]) == 1 + (system and w["repeated"])
+
+
+def test_tokens_of_scripts_without_spaces(spark):
+    texts = spark.createDataFrame([("two words, one comma",), ("漢字かな",), ("ab漢字 cd",), ("ไทย",), (" \n",)], "t string")
+    assert [r[0] for r in texts.select(count_pieces(F.col("t"))).collect()] == [5, 4, 4, 3, 0]
 
 
 def test_report_sums_up_what_was_formatted(spark):
