@@ -8,7 +8,8 @@ radius are compared exactly.
 
 The codebooks are fitted on a sample of at most about ``SAMPLE_ROWS`` vectors; every vector is
 indexed. The index is dealt to tasks in blocks of about ``BLOCK_ROWS`` vectors with neighbouring
-first halves. Of equal vectors only those with the smallest ids can ever be among the nearest, so
+first halves, and each meets the queries in batches of about ``QUERY_ROWS``, so a task never holds
+more than one of either. Of equal vectors only those with the smallest ids can ever be among the nearest, so
 only that many are kept in the index.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from heapq import heappop, heappush
 
 import numpy as np
@@ -27,6 +29,7 @@ from pricebands.llm.storage import stored
 
 SAMPLE_ROWS = 20_000
 BLOCK_ROWS = 4_000
+QUERY_ROWS = 5_000
 # Centroids of a half, which bounds the codebooks and the list of cell sizes.
 CENTROIDS = 64
 
@@ -105,21 +108,26 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, share: flo
     ``rank`` (from 1), ``vec_id`` and ``score``, the exact cosine in double precision; ties go to
     the smaller id.
 
-    Null vectors, those with null or non-finite components, all-zero ones, those whose length
-    is not the most frequent one, and rows with a null id take no part. Rows that repeat an id
-    and vector count once.
+    Null vectors, those with null or non-finite components, all-zero ones and rows with a null id
+    take no part. Rows that repeat an id and vector count once. Vectors are compared only with those
+    of their own length; few different lengths are expected, since each gets its own index.
     """
     vector = F.col(vector_col).cast("array<double>")
     rows = vectors.where(F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("vec_id"), vector.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     rows = rows.where(_usable(F.col("vector"))).dropDuplicates(["vec_id", "vector"])
-    lengths = {r["n"]: r["count"] for r in rows.groupBy(F.size("vector").alias("n")).count().collect()}
-    result = "query_id {0}, rank int, vec_id {0}, score double".format(rows.schema["vec_id"].dataType.simpleString())
+    lengths = rows.groupBy(F.size("vector").alias("width")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("is_query").alias("queries")).where("queries > 0 AND total > 1").collect()
     if not lengths:
-        return vectors.sparkSession.createDataFrame([], result)
-    width = max(lengths, key=lambda n: (lengths[n], n))
-    rows, total = rows.where(F.size("vector") == width), lengths[width]
+        kind = rows.schema["vec_id"].dataType.simpleString()
+        return vectors.sparkSession.createDataFrame([], f"query_id {kind}, rank int, vec_id {kind}, score double")
+    found = [_nearest_of_length(rows.where(F.size("vector") == n["width"]), **n.asDict(), k=k, share=share, candidates=candidates) for n in lengths]
+    return reduce(DataFrame.unionByName, found)
 
+
+def _nearest_of_length(rows: DataFrame, width: int, total: int, queries: int, k: int, share: float, candidates: int) -> DataFrame:
+    """``nearest_vectors`` among ``total`` vectors of ``width`` components, of which ``queries`` are queries."""
+    query_batches = -(-queries // QUERY_ROWS)
     part = F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) / 1_000_000
     sample = np.array([r[0] for r in rows.where(part < SAMPLE_ROWS / total).select("vector").toLocalIterator()] or
                       [r[0] for r in rows.select("vector").take(1)])
@@ -190,9 +198,12 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, share: flo
 
     blocks = entries.withColumn("draw", F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))).mapInArrow(
         dealt, f"vec_id {kind}, vector array<double>, cell int, block int, part int")
-    queries = rows.where("is_query").select("vec_id", "vector").mapInArrow(
+    blocks = blocks.withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(query_batches - 1))))
+    sent = rows.where("is_query").select("vec_id", "vector").mapInArrow(
         probes, f"query_id {kind}, query array<double>, reach double, block int, part int")
-    near = blocks.groupBy("block", "part").cogroup(queries.groupBy("block", "part")).applyInArrow(
+    sent = sent.withColumn("batch", F.pmod(F.xxhash64("query_id"), F.lit(query_batches)).cast("int"))
+    group = ["block", "part", "batch"]
+    near = blocks.groupBy(*group).cogroup(sent.groupBy(*group)).applyInArrow(
         compare, f"query_id {kind}, vec_id {kind}, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

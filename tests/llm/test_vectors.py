@@ -1,6 +1,7 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from pricebands.llm import vectors
 from pricebands.llm.vectors import nearest_vectors
 
 SCHEMA = "vec_id long, embedding array<float>, cell string"
@@ -40,6 +41,26 @@ def test_ties_copies_and_unusable_vectors(spark):
     assert by_query == {0: [1, 2, 3, 4, 5], 100: [0, 1, 2, 3, 4], 150: [0, 1, 2, 3, 4]}
 
 
+def test_recall_on_given_embeddings(spark, data_root):
+    table = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet")
+    points = {r["vec_id"]: r["embedding"] for r in table.where("embedding IS NOT NULL").collect()}
+    found = nearest_vectors(table, F.col("vec_id") % 50 == 0).collect()
+    true = exact(points, sorted({r["query_id"] for r in found}), 5)
+    assert sum(r["vec_id"] in true[r["query_id"]] for r in found) >= 0.9 * 5 * len(true)
+
+
+def test_batches_of_queries_and_lengths_of_their_own(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    points = {i: random.normal(size=4 if i % 3 else 6).tolist() for i in range(300)}
+    table = spark.createDataFrame([(i, v, "x") for i, v in points.items()], SCHEMA)
+    monkeypatch.setattr(vectors, "QUERY_ROWS", 7)
+    found = nearest_vectors(table, F.col("vec_id") % 5 == 0).orderBy("query_id", "rank").collect()
+    for third in (True, False):
+        same = {i: v for i, v in points.items() if (i % 3 == 0) == third}
+        true = exact(same, [i for i in same if i % 5 == 0], 5)
+        assert {q: [r["vec_id"] for r in found if r["query_id"] == q] for q in true} == true
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0, 0.0], "x"), (1, [0.5, 0.5, 0.0], "x")], SCHEMA)
     assert [(r["query_id"], r["vec_id"], r["rank"]) for r in nearest_vectors(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
