@@ -116,10 +116,11 @@ def find_repeats(docs: DataFrame, min_bytes: int = 80, id_col: str = "doc_id", t
     """
     chunks = chunk_documents(docs.where(F.col(id_col).isNotNull()), id_col, text_col)
     shared = chunks.groupBy("digest").agg(F.min("doc_id").alias("kept_doc_id"), F.max("doc_id").alias("last"))
-    # As a table of its own it meets the chunks in a plain join, where Spark splits a hot digest.
+    # Tables of their own meet the chunks in a plain join, where Spark splits a hot digest.
     shared = stored(shared.where(F.col("kept_doc_id") < F.col("last")).drop("last"), "shared-chunks")
     places = stored(chunks.join(shared, "digest"), "shared-places")
     first = places.where(F.col("doc_id") == F.col("kept_doc_id")).groupBy("digest").agg(F.min("start").alias("kept_start"))
+    first = stored(first, "first-places")
     copies = places.where(F.col("doc_id") != F.col("kept_doc_id")).join(first, "digest")
     copies = copies.repartition("doc_id").groupBy("doc_id", "start", "end").agg(
         F.min("kept_doc_id").alias("kept_doc_id"), F.min("kept_start").alias("kept_start"))
