@@ -45,6 +45,26 @@ def nearest_rank_quantiles(df: DataFrame, keys: Sequence[str], value: str,
     return cum.groupBy(*keys).agg(F.max("_n").alias("n"), *aggs)
 
 
+def exact_medians(df: DataFrame, keys: Sequence[str], value: str, accuracy: int = 10_000) -> DataFrame:
+    """The median of ``value`` per group, the mean of the two middle values if their number is even.
+
+    An approximate median tells between which two values the middle lies. Only the few rows between
+    them are put in order; those below are counted. ``df`` is read twice. Nulls are left out.
+    """
+    df = df.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    around = F.percentile_approx("_v", [0.5 - 2 / accuracy, 0.5 + 2 / accuracy], accuracy)
+    limits = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), around.alias("_a")).select(
+        *keys, "_n", F.col("_a")[0].alias("_lo"), F.col("_a")[1].alias("_hi"))
+    # All values below the middle count as one, which comes first in order.
+    limits = checked_broadcast(limits, DEFAULT_CONFIG.broadcast_max_rows)
+    near = df.join(limits, list(keys)).where(F.col("_v") <= F.col("_hi"))
+    counts = near.groupBy(*keys, "_n", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    upto = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("_v")).rowsBetween(Window.unboundedPreceding, 0)
+    counts = counts.withColumn("_upto", F.sum("_c").over(upto))
+    lower, upper = (F.min(F.when(F.col("_upto") >= rank, F.col("_v"))) for rank in (F.ceil(F.col("_n") / 2), F.floor(F.col("_n") / 2) + 1))
+    return counts.groupBy(*keys).agg(((lower + upper) / 2).alias("median"))
+
+
 def variant_price_quantiles(clean: DataFrame) -> DataFrame:
     q = nearest_rank_quantiles(clean, [KEY], "price", {"p10": (1, 10), "p50": (1, 2), "p90": (9, 10)})
     return q.select(KEY, "n", "p10", "p50", "p90")

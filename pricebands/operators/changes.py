@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricebands.operators.analytics import exact_medians
+from pricebands.plans.materialize import checkpoint_small
+
 KEY = "phone_model_id"
 STATE_COLUMNS = ["price", "is_original", "description", "is_deleted"]
 
@@ -90,12 +93,10 @@ def time_to_withdrawal(listings: DataFrame, changes: DataFrame) -> DataFrame:
     """Days from posting to withdrawal per variant: count, median and maximum."""
     rows = withdrawn_listings(listings, changes).where(F.col(KEY).isNotNull() & F.col("created_at").isNotNull())
     days = F.timestamp_diff("MICROSECOND", F.col("created_at"), F.col("deleted_at")) / 1e6 / 86400
-    rows = rows.withColumn("days", days)
-    return rows.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("withdrawn"),
-        F.median("days").alias("median_days"),
-        F.max("days").alias("max_days"),
-    )
+    rows = checkpoint_small(rows.select(KEY, days.alias("days")))
+    medians = exact_medians(rows, [KEY], "days").withColumnRenamed("median", "median_days")
+    return rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("withdrawn"), F.max("days").alias("max_days")).join(medians, KEY).select(
+        KEY, "withdrawn", "median_days", "max_days")
 
 
 def listing_price_changes(listings: DataFrame, changes: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricebands.config import DEFAULT_CONFIG, BandConfig
 from pricebands.functions.text import compact_text, contains_any
-from pricebands.operators.analytics import band_midpoints, nearest_rank_quantiles
+from pricebands.operators.analytics import band_midpoints, exact_medians, nearest_rank_quantiles
 from pricebands.operators.changes import latest_changes
 from pricebands.operators.cleaning import is_clean
 from pricebands.operators.history import band_month_over_month, month_index, month_of_index
@@ -101,15 +101,17 @@ def price_model_quality(predicted: DataFrame, train: DataFrame) -> DataFrame:
     ``predicted`` has ``phone_model_id``, ``price`` and ``predicted_price`` of the held-out
     listings. A variant without training rows gets the median of all of them.
     """
-    medians = train.groupBy(KEY).agg(F.median("price").alias("_variant"))
-    overall = train.select(F.median("price")).scalar()
+    medians = exact_medians(train, [KEY], "price").withColumnRenamed("median", "_variant")
+    overall = exact_medians(train.withColumn("_all", F.lit(1)), ["_all"], "price").select("median").scalar()
 
-    def error(guess) -> Column:
-        return F.median(F.abs(guess - F.col("price")) / F.col("price"))
+    def error(guess: str, of: Column) -> Column:
+        return F.struct(F.lit(guess).alias("guess"), (F.abs(of - F.col("price")) / F.col("price")).alias("error"))
 
-    return predicted.join(medians, KEY, "left").agg(
-        F.count(F.lit(1)).alias("test_listings"), error(F.col("predicted_price")).alias("model_error"),
-        error(F.coalesce(F.col("_variant"), overall)).alias("baseline_error"))
+    errors = checkpoint_small(predicted.join(medians, KEY, "left").select(F.inline(F.array(
+        error("model", F.col("predicted_price")), error("baseline", F.coalesce(F.col("_variant"), overall))))))
+    return exact_medians(errors, ["guess"], "error").agg(
+        F.lit(errors.where("guess = 'model'").count()).alias("test_listings"),
+        *[F.max(F.when(F.col("guess") == guess, F.col("median"))).alias(f"{guess}_error") for guess in ("model", "baseline")])
 
 
 def time_on_market(positions: DataFrame, changes: DataFrame, end: Column) -> DataFrame:
