@@ -110,7 +110,7 @@ def price_model_quality(predicted: DataFrame, train: DataFrame) -> DataFrame:
     errors = checkpoint_small(predicted.join(medians, KEY, "left").select(F.inline(F.array(
         error("model", F.col("predicted_price")), error("baseline", F.coalesce(F.col("_variant"), overall))))))
     return exact_medians(errors, ["guess"], "error").agg(
-        F.lit(errors.where("guess = 'model'").count()).alias("test_listings"),
+        F.lit(errors.where("guess = 'model'").count()).cast("long").alias("test_listings"),
         *[F.max(F.when(F.col("guess") == guess, F.col("median"))).alias(f"{guess}_error") for guess in ("model", "baseline")])
 
 
