@@ -32,6 +32,7 @@ from pricebands.plans.band_job import plan_band_run
 from pricebands.plans.incremental import IncrementalBands
 from pricebands.plans.keyed_table import KeyedTable
 from pricebands.plans.materialize import checkpoint_small
+from pricebands.plans.repairs import repair_effects
 from pricebands.plans.workspace import run_folder
 from pricebands.sources.tables import read_inputs, read_table
 
@@ -663,3 +664,8 @@ def target_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The catalogue variants with the most similar names for each target that resolves to none."""
     return suggest_targets(unmatched_targets(spark, data_dir), read_table(spark, data_dir, "phone_main"),
                            read_table(spark, data_dir, "phone_models"))
+
+
+def input_repair_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of the band job with each combination of repaired inputs."""
+    return repair_effects(read_inputs(spark, data_dir), _changes(spark, data_dir), CFG)

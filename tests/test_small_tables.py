@@ -2,12 +2,17 @@
 
 import datetime as dt
 import tempfile
+from dataclasses import replace
 from statistics import median, stdev
 
 import pytest
 
 from pricebands.operators.analytics import exact_medians
+from pricebands.operators.changes import apply_changes
 from pricebands.plans import operator_queries, queries
+from pricebands.plans.band_job import plan_band_run
+from pricebands.plans.repairs import repair_effects
+from pricebands.sources.tables import SCHEMAS, read_inputs, read_table
 from tests.small_tables import write_small_tables
 
 JAN, FEB = dt.date(2025, 1, 1), dt.date(2025, 2, 1)
@@ -85,6 +90,27 @@ def test_snapshots_hold_the_state_at_the_end_of_each_month(spark, folder):
     assert found[JAN, 1] == 8 * M and found[FEB, 4] == 31 * M
 
 
+def test_repairs_change_the_error_as_repaired_inputs_do(spark, folder):
+    def rows(table, *made):
+        return spark.createDataFrame(made, SCHEMAS[table])
+
+    # Made up for the test: the target of variant 2 in another spelling, and a listing of variant 1 that names an unknown one.
+    plain = replace(read_inputs(spark, folder), phone_models=rows("phone_models", (1, 10, "4GB", "64GB"), (2, 10, None, "128GB"), (3, 20, "4GB", "64GB")))
+    targets = {right: plain.price_targets.unionByName(rows("price_targets", (name, None, storage, None, "29,000,000", "33000000")))
+               for right, name, storage in ((False, " ALPHA", "128 gb"), (True, "Alpha", "128GB"))}
+    at = dt.datetime(2025, 2, 1)
+    posts = {right: plain.market_posts.unionByName(rows(
+        "market_posts", (20, 10, variant, "4 gb", "64gb", 11e6, True, "x", at), (21, 10, 2, None, None, 31e6, True, "x", at)))
+        for right, variant in ((False, 555), (True, 1))}
+    changes = read_table(spark, folder, "post_changes")
+    found = {tuple(r)[:3]: tuple(r)[3:] for r in repair_effects(replace(plain, market_posts=posts[False], price_targets=targets[False]), changes).collect()}
+    assert len(found) == 8 and len({found[False, a, b] for a in (False, True) for b in (False, True)}) == 4
+    for current, recovered, respelt in found:
+        listings = apply_changes(posts[recovered], changes).drop("last_changed_at") if current else posts[recovered]
+        run = plan_band_run(replace(plain, market_posts=listings, price_targets=targets[respelt]))
+        assert found[current, recovered, respelt] == pytest.approx(tuple(run.summary.first()))
+
+
 def test_exact_medians_order_only_the_middle(spark):
     values = {1: [5.0], 2: [1.0, 2.0], 3: [i * i % 997 / 7 for i in range(5000)], 4: [3.0] * 40 + [9.0] * 40, 5: [1.0, 2.0, 2.0, 50.0, 7.0]}
     table = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs] + [(1, None), (6, None)], "g long, v double")
