@@ -28,6 +28,7 @@ from pricebands.operators.ordering import order_bands
 from pricebands.operators.pooling import pooled_bands
 from pricebands.operators.suggestions import suggest_targets
 from pricebands.operators.summaries import price_shifts, read_price_summaries, store_price_summaries
+from pricebands.operators.supply import daily_supply
 from pricebands.plans.band_job import plan_band_run
 from pricebands.plans.incremental import IncrementalBands
 from pricebands.plans.keyed_table import KeyedTable
@@ -404,6 +405,13 @@ def time_to_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     return CH.time_to_withdrawal(_posts(spark, data_dir), _changes(spark, data_dir))
 
 
+def daily_market_supply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings of each variant that are up at the end of each day, and their mean price."""
+    posts, changes = _posts(spark, data_dir), _changes(spark, data_dir)
+    times = posts.select("created_at").unionByName(changes.select(F.col("changed_at").alias("created_at")))
+    return daily_supply(posts, changes, F.to_date(S.latest_timestamp_value(times)), CFG)
+
+
 # Approximate statistics.
 
 def approx_variant_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

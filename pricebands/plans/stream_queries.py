@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pricebands.config import DEFAULT_CONFIG
-from pricebands.operators.changes import price_drop_alerts
+from pricebands.operators.changes import merge_changes, price_drop_alerts
 from pricebands.plans.keyed_table import KeyedTable
 from pricebands.plans.queries import monthly_band_history
 from pricebands.sources.tables import SCHEMAS, read_table, stream_path
@@ -44,16 +44,15 @@ def stream_monthly_variant_stats(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_changes_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing table kept current from a stream of edits and withdrawals."""
+    """Listing table kept current from a stream of edits and withdrawals.
+
+    Micro-batches store only the listings that they touch; the listing table takes them in one merge.
+    """
     work = run_folder(spark, "changes-upsert")
-    state = KeyedTable(spark, f"{work}/state", ["post_id"])
-    SC.upsert_changes(SC.change_stream(spark, stream_path(data_dir, "post_changes")), state, f"{work}/_progress")
-    current = state.read()
-    listings = read_table(spark, data_dir, "market_posts")
-    if current is None:
-        current = spark.createDataFrame([], "post_id long, change_id long, changed_at timestamp_ntz, price double, "
-                                            "is_original boolean, description string, is_deleted boolean")
-    return SC.current_listings(listings, current)
+    SC.changes_in_force(SC.change_stream(spark, stream_path(data_dir, "post_changes")), f"{work}/changes", f"{work}/_progress")
+    table = KeyedTable(spark, f"{work}/listings", ["post_id"])
+    merge_changes(table, read_table(spark, data_dir, "market_posts"), SL.read_batches(spark, f"{work}/changes"))
+    return table.read()
 
 
 def stream_withdrawal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

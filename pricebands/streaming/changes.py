@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebands.operators.changes import STATE_COLUMNS
-from pricebands.plans.keyed_table import KeyedTable
+from pricebands.operators.changes import latest_changes
 from pricebands.sources.tables import SCHEMAS
 
 KEY = "phone_model_id"
@@ -24,40 +23,20 @@ def _run(stream: DataFrame, write_batch, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def _latest_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Per listing, the change with the greatest (changed_at, change_id) among both inputs."""
-    cols = ["post_id", "change_id", "changed_at", *STATE_COLUMNS]
-    rows = batch.select(*cols) if current is None else current.select(*cols).unionByName(batch.select(*cols))
-    best = rows.groupBy("post_id").agg(F.max_by(F.struct(*cols), F.struct("changed_at", "change_id")).alias("c"))
-    return best.select("c.*")
+def changes_in_force(stream: DataFrame, table: str, checkpoint: str) -> None:
+    """Store, for each micro-batch, the change in force of every listing that the batch names.
 
-
-def upsert_changes(stream: DataFrame, state: KeyedTable, checkpoint: str) -> None:
-    """Keep, per listing, the change in force, whatever order changes arrive in.
-
-    Withdrawals stay in the state as tombstones, so a later change (by ``changed_at``) can
-    bring a listing back and an older change arriving late cannot.
+    A batch writes only its own rows, into its own folder, and replaces them when it is replayed.
+    The change in force of a listing is the newest one of all batches, whatever order they arrived
+    in. Withdrawals are stored like edits, so an older edit that arrives late can't undo one.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        state.merge(batch, batch_id, combine=_latest_state)
+        newest = latest_changes(batch).withColumnsRenamed({"last_changed_at": "changed_at", "last_change_id": "change_id"})
+        newest.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     _run(stream, write_batch, checkpoint)
 
 
-def current_listings(listings: DataFrame, state: DataFrame) -> DataFrame:
-    """Listings with the change in force applied; withdrawn ones removed."""
-    base = listings.dropDuplicates(["post_id"])
-    s = state.select("post_id", *[F.col(c).alias(f"_{c}") for c in STATE_COLUMNS],
-                     F.col("changed_at").alias("last_changed_at"))
-    joined = base.join(s, "post_id", "left").where(~F.coalesce(F.col("_is_deleted"), F.lit(False)))
-    changed = F.col("last_changed_at").isNotNull()
-    return joined.select(
-        "post_id", "phone_id", KEY, "ram", "internal_memory",
-        *[F.when(changed, F.col(f"_{c}")).otherwise(F.col(c)).alias(c) for c in ("price", "is_original", "description")],
-        "created_at", "last_changed_at",
-    )
-
-
 def withdrawal_alerts(stream: DataFrame, table: str, checkpoint: str) -> None:
     """Store the earliest withdrawal of each listing within each micro-batch.
 

@@ -116,3 +116,22 @@ def test_exact_medians_order_only_the_middle(spark):
     table = spark.createDataFrame([(g, v) for g, vs in values.items() for v in vs] + [(1, None), (6, None)], "g long, v double")
     for accuracy in (20, 10_000):
         assert {r["g"]: r["median"] for r in exact_medians(table, ["g"], "v", accuracy).collect()} == {g: median(v) for g, v in values.items()}
+
+
+def test_supply_of_each_day(spark, folder):
+    rows = {(r["phone_model_id"], r["day"]): tuple(r)[2:] for r in queries.daily_market_supply(spark, folder).collect()}
+    # One row for each day until the newest change, on 12 February.
+    first = {1: dt.date(2025, 1, 5), 2: dt.date(2025, 2, 10), 3: dt.date(2025, 1, 7)}
+    last = dt.date(2025, 2, 12)
+    assert set(rows) == {(v, f + dt.timedelta(n)) for v, f in first.items() for n in range((last - f).days + 1)}
+    assert rows[1, dt.date(2025, 1, 5)] == (1, 1, 10 * M)
+    # Three listings more on the 6th and a dear one on the 7th, none of them with a valid price.
+    assert rows[1, dt.date(2025, 1, 6)] == (4, 1, 10 * M) and rows[1, dt.date(2025, 1, 9)] == (5, 1, 10 * M)
+    # Edited on the 10th and 12th; a listing without a price is withdrawn on the 16th.
+    assert rows[1, dt.date(2025, 1, 11)] == (5, 1, 9 * M) and rows[1, dt.date(2025, 1, 16)] == (4, 1, 8 * M)
+    # Listing 3 was edited before it was created, and is withdrawn a day after; listing 2 is gone since the 7th.
+    assert rows[1, dt.date(2025, 2, 6)] == (5, 2, 10 * M) and rows[1, dt.date(2025, 2, 9)] == (5, 2, 4.5 * M)
+    assert rows[1, dt.date(2025, 2, 10)] == (4, 1, 8 * M)
+    # Withdrawn and listed again at the same moment: the greater change id counts.
+    assert rows[2, dt.date(2025, 2, 11)] == (1, 1, 30 * M) and rows[2, last] == (1, 1, 31 * M)
+    assert rows[3, last] == (1, 0, None)

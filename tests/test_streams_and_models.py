@@ -1,22 +1,25 @@
 """Streaming restarts, keyed merges, the learnt models and the approximate statistics."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from pricebands.operators.analytics import clean_rows
+from pricebands.operators.changes import apply_changes
 from pricebands.operators.learning import fit_price_model, predict_price
 from pricebands.operators.sketches import approx_quantiles, stratified_sample
 from pricebands.plans.keyed_table import KeyedTable
 from pricebands.plans.stream_queries import listings_stream_ingest
 from pricebands.sources.tables import SCHEMAS, read_table
+from pricebands.streaming.changes import change_stream, changes_in_force
 from pricebands.streaming.listings import ingest_listings, listing_stream, read_batches
 
 
-def _split(spark, data_dir, folder, parts=3):
-    """Write the listings as ``parts`` files, in stored order, so a stream sees several batches."""
-    posts = read_table(spark, data_dir, "market_posts").withColumn("_part", F.col("post_id") % parts)
+def _split(spark, data_dir, folder, parts=3, table="market_posts", key="post_id"):
+    """Write a table as ``parts`` files, so a stream sees several batches."""
+    posts = read_table(spark, data_dir, table).withColumn("_part", F.col(key) % parts)
     paths = []
     for i in range(parts):
         p = os.path.join(folder, f"part{i}")
@@ -43,6 +46,24 @@ def test_ingest_restart_neither_loses_nor_duplicates(spark, data_root, scratch):
     assert got.exceptAll(expected).count() == 0
 
 
+def test_changes_restart_gives_the_same_table(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    # Changes of one listing lie in several files, so older ones arrive after newer ones.
+    parts = _split(spark, data_dir, os.path.join(scratch, "src"), table="post_changes", key="change_id")
+    source, table, progress = (os.path.join(scratch, n) for n in ("incoming", "changes", "progress"))
+    os.makedirs(source)
+    for stop in ([2, 0], [1], []):
+        for i in stop:
+            os.symlink(parts[i], os.path.join(source, f"d{i}"))
+        changes_in_force(change_stream(spark, f"{source}/*", 1), table, progress)
+    stored = read_batches(spark, table)
+    changes = read_table(spark, data_dir, "post_changes")
+    assert stored.count() < changes.count()
+    posts = read_table(spark, data_dir, "market_posts")
+    got, expected = (Counter(map(str, apply_changes(posts, c).collect())) for c in (stored, changes))
+    assert got == expected and got
+
+
 def test_ingest_query_returns_each_listing_once(spark, data_root):
     expected = read_table(spark, f"{data_root}/odd", "market_posts").dropDuplicates(["post_id"])
     got = listings_stream_ingest(spark, f"{data_root}/odd")
