@@ -47,6 +47,11 @@ def normalize_letters(c) -> Column:
     return F.translate(_col(c), ARABIC_LETTERS, PERSIAN_LETTERS)
 
 
+def distinct_words(c) -> Column:
+    """The words of a text, unbroken runs of letters in lower case, each once."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(_col(c), F.lit(r"\p{L}+"), F.lit(0)), F.lower))
+
+
 def strip_whitespace(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs and line breaks)."""
     return F.regexp_replace(_col(c), r"^\s+|\s+$", "")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebands.config import DEFAULT_CONFIG, BandConfig
-from pricebands.functions.text import compact_text, contains_any
+from pricebands.functions.text import compact_text, contains_any, distinct_words
 from pricebands.operators.analytics import band_midpoints, exact_medians, nearest_rank_quantiles
 from pricebands.operators.changes import latest_changes
 from pricebands.operators.cleaning import is_clean
@@ -143,9 +143,8 @@ def blocked_term_candidates(posts: DataFrame, bands: DataFrame, cfg: BandConfig
     limits = checked_broadcast(band_midpoints(bands).select(KEY, "lower_bound"), cfg.broadcast_max_rows)
     rows = posts.where(is_clean(cfg, except_rule="blocked_text") & F.col("description").isNotNull())
     rows = rows.select("post_id", KEY, "price", "description").dropDuplicates(["post_id"]).join(limits, KEY)
-    words = F.array_distinct(F.transform(F.regexp_extract_all("description", F.lit(r"\p{L}+"), F.lit(0)), F.lower))
     # The NULL word stands for all listings.
-    words = F.array_append(words, F.lit(None).cast("string"))
+    words = F.array_append(distinct_words("description"), F.lit(None).cast("string"))
     counts = checkpoint_small(
         rows.select((F.col("price") < F.col("lower_bound")).alias("_below"), F.explode(words).alias("word"))
         .groupBy("word").agg(F.count(F.lit(1)).alias("listings"), F.count_if("_below").alias("below")))

@@ -22,6 +22,7 @@ from pricebands.operators import relisting as RL
 from pricebands.operators import sketches as SK
 from pricebands.operators import tuning as T
 from pricebands.operators.arrival import arrival_lateness
+from pricebands.operators.effects import word_price_effects
 from pricebands.operators.graph import text_components
 from pricebands.operators.levels import price_levels
 from pricebands.operators.ordering import order_bands
@@ -634,6 +635,12 @@ def blocklist_term_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.blocked_term_candidates(_posts(spark, data_dir), checkpoint_small(_variant_bands(spark, data_dir)), CFG)
 
 
+def description_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each word of a description raises or lowers the price of the same variant in the same month."""
+    rows = _clean(spark, data_dir).where(F.col("description").isNotNull() & F.col("created_at").isNotNull())
+    return word_price_effects(rows.dropDuplicates(["post_id"]), cfg=CFG)
+
+
 # Bands made more useful: thin variants, price levels, capacities, deliveries and lost names.
 
 def _trimmed_clean(spark: SparkSession, data_dir: str) -> DataFrame:
