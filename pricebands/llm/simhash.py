@@ -7,8 +7,8 @@ bits are linked, and linked documents form groups. The search is exact:
 2. The 64 bits are cut into ``max_bits + 1`` parts. Linked fingerprints agree on at least one
    part, so each fingerprint is sent to one bucket per part. A bucket with more than
    ``bucket_rows`` rows is cut again in the same way on the bits that are still free, up to
-   ``SPLITS`` times; what is still larger, a dense cluster of near copies, is searched whole. No
-   row is dropped.
+   ``SPLITS`` times. What is still larger, a dense cluster of near copies, is dealt into blocks and
+   searched by pairs of blocks, so a task never holds more than two blocks of it. No row is dropped.
 3. A task sorts the fingerprints of its buckets by Gray rank, which puts similar bit patterns
    side by side, and builds an index on them. An upper node holds the bits that all its members
    share; lower nodes add only what their parent lacks. The index is searched from the top,
@@ -187,21 +187,26 @@ def _signed(mask: int) -> int:
 
 
 def _buckets(codes: DataFrame, max_bits: int, bucket_rows: int) -> DataFrame:
-    """``codes`` with the buckets each row belongs to: ``mask``, the bits that agree, and ``pattern``."""
+    """``codes`` with the buckets each row belongs to: ``mask``, the bits that agree, ``pattern`` and ``block``."""
     everything = (1 << BITS) - 1
     masks = _bit_parts(everything, max_bits + 1)
 
     def dealt(rows: DataFrame, masks) -> DataFrame:
-        return rows.withColumn("mask", F.explode(masks)).withColumn("pattern", F.col("fingerprint").bitwiseAND(F.col("mask")))
+        return rows.withColumn("mask", F.explode(masks)).withColumns(
+            {"pattern": F.col("fingerprint").bitwiseAND(F.col("mask")), "block": F.lit(0).cast("long")})
 
     rows = dealt(codes, F.array(*(F.lit(_signed(m)) for m in masks)))
     done = []
-    for _ in range(SPLITS):
+    for split in range(SPLITS + 1):
         counts = rows.groupBy("mask", "pattern").agg(F.count(F.lit(1)).alias("n"))
-        large = stored(counts.where(F.col("n") > bucket_rows).select("mask", "pattern"), "large-buckets")
+        blocks = F.ceil(F.col("n") / bucket_rows)
+        large = stored(counts.where(F.col("n") > bucket_rows).select("mask", "pattern", blocks.alias("blocks")), "large-buckets")
         if large.isEmpty():
             break
         done.append(rows.join(large, ["mask", "pattern"], "left_anti"))
+        if split == SPLITS:
+            rows = _pairs_of_blocks(rows.join(large, ["mask", "pattern"])).select(rows.columns)
+            break
         finer = {m: [m | part for part in _bit_parts(everything & ~m, max_bits + 1)] for m in masks}
         choices = F.create_map(*(x for m, children in finer.items()
                                  for x in (F.lit(_signed(m)), F.array(*(F.lit(_signed(c)) for c in children)))))
@@ -213,6 +218,17 @@ def _buckets(codes: DataFrame, max_bits: int, bucket_rows: int) -> DataFrame:
     return rows
 
 
+def _pairs_of_blocks(rows: DataFrame) -> DataFrame:
+    """Deal each bucket into ``blocks`` blocks and repeat every row for each pair that its block is in.
+
+    Any two rows of a bucket meet in at least one pair.
+    """
+    own, other, blocks = F.col("own"), F.col("other"), F.col("blocks")
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("fingerprint"), blocks))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1))).where(own != other)
+    return rows.withColumn("block", F.least(own, other) * blocks + F.greatest(own, other))
+
+
 def linked_codes(codes: DataFrame, max_bits: int, bucket_rows: int = 20_000) -> DataFrame:
     """Links between the rows of ``codes`` (``first_id``, ``fingerprint``, each fingerprint once).
 
@@ -222,6 +238,7 @@ def linked_codes(codes: DataFrame, max_bits: int, bucket_rows: int = 20_000) ->
     if max_bits >= BITS:
         raise ValueError("max_bits must be below 64")
     kind = codes.schema["first_id"].dataType.simpleString()
+    keys = ["mask", "pattern", "block"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
@@ -229,15 +246,15 @@ def linked_codes(codes: DataFrame, max_bits: int, bucket_rows: int = 20_000) ->
             return
         table = pa.Table.from_batches([first, *batches])
         codes = table["fingerprint"].to_numpy().view(np.uint64)
-        bucket = np.unique(np.stack([table["mask"].to_numpy(), table["pattern"].to_numpy()]), axis=1, return_inverse=True)[1]
+        bucket = np.unique(np.stack([table[c].to_numpy() for c in keys]), axis=1, return_inverse=True)[1]
         order = np.lexsort((gray_rank(codes), bucket.reshape(-1)))
         label = GrayIndex(bucket.reshape(-1)[order], codes[order]).links(max_bits)
         moved = np.flatnonzero(label != np.arange(len(label)))
         ids = table["first_id"].combine_chunks()
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(order[moved])), ids.take(pa.array(order[label[moved]]))], ["a", "b"])
 
-    rows = _buckets(codes, max_bits, bucket_rows).select("first_id", "fingerprint", "mask", "pattern")
-    return rows.repartition("mask", "pattern").mapInArrow(run, f"a {kind}, b {kind}")
+    rows = _buckets(codes, max_bits, bucket_rows).select("first_id", "fingerprint", *keys)
+    return rows.repartition(*keys).mapInArrow(run, f"a {kind}, b {kind}")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4, id_col: str = "doc_id",

@@ -59,6 +59,9 @@ def test_large_buckets_are_split_without_losing_links(spark):
     codes = np.unique(np.int64(77) ^ (np.int64(1) << random.integers(0, 40, 400)) ^ (np.int64(1) << random.integers(0, 40, 400))
                       ^ (np.int64(1) << random.integers(20, 60, 400)))
     table = spark.createDataFrame([(i, int(c)) for i, c in enumerate(codes)], "first_id long, fingerprint long")
+    # Some buckets stay large after all splits, and are searched in pairs of blocks.
+    blocks = simhash._buckets(table, 4, 20).groupBy("mask", "pattern", "block").count()
+    assert blocks.where("block > 0").count() > 0 and blocks.agg({"count": "max"}).first()[0] < 60
     links = simhash.linked_codes(table, 4, bucket_rows=20)
     found = {r["node"]: r["label"] for r in simhash.connected_components(links, "a", "b").collect()}
     expected = slow_groups({i: int(c) for i, c in enumerate(codes)}, 4)
