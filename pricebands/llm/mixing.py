@@ -19,7 +19,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebands.llm.storage import stored
@@ -34,27 +34,46 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
 
 
-def share_targets(sizes: Sequence[int], weights: Sequence[float], max_repeats: float = MAX_REPEATS) -> list[float]:
-    """Split the total of ``sizes`` by ``weights``, no share above ``max_repeats`` times its size.
+def share_targets(sources: DataFrame, max_repeats: float = MAX_REPEATS) -> DataFrame:
+    """Add ``target``: the total of ``source_size`` split by ``weight``, at most ``max_repeats`` times a source's size.
 
     What a full source cannot take is shared among the others by weight, until none is above
-    its limit.
+    its limit. Each step only sums up the sources, so there can be any number of them.
     """
-    limits = np.asarray(sizes, float) * max_repeats
-    weights = np.asarray(weights, float)
-    targets = np.zeros(len(limits))
-    open_ = limits > 0
-    left = float(sum(sizes))
-    while open_.any():
-        share = left * weights / weights[open_].sum()
-        full = open_ & (share > limits)
-        if not full.any():
-            targets[open_] = share[open_]
+    limit, weight, has_words = F.col("source_size") * float(max_repeats), F.col("weight"), F.col("source_size") > 0
+    full, share, closed_before = F.lit(False), F.lit(0.0), -1
+    while True:
+        total, taken, open_weight, closed = sources.agg(
+            F.sum("source_size"), F.sum(F.when(full, limit).otherwise(0.0)), F.sum(F.when(has_words & ~full, weight)), F.count_if(full)).first()
+        if not open_weight:
+            break
+        share = F.lit(total - taken) * weight / F.lit(open_weight)
+        if closed == closed_before:
             break
-        targets[full] = limits[full]
-        left -= limits[full].sum()
-        open_ &= ~full
-    return targets.tolist()
+        full, closed_before = has_words & (share > limit), closed
+    return sources.withColumn("target", F.when(full, limit).when(has_words, share).otherwise(0.0))
+
+
+def _ranked(sources: DataFrame) -> DataFrame:
+    """``sources`` with ``source_no``, their place in code-point order from 0, null last."""
+    parts = sources.repartitionByRange(F.asc_nulls_last("source")).withColumn("part", F.spark_partition_id())
+    parts = stored(parts, "sources")
+    # One row for each partition.
+    before = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "before", F.sum("n").over(Window.orderBy("part")) - F.col("n")).drop("n")
+    place = F.row_number().over(Window.partitionBy("part").orderBy(F.asc_nulls_last("source"))) - 1
+    return parts.withColumn("place", place).join(before, "part").withColumn("source_no", F.col("before") + F.col("place")).drop(
+        "part", "before", "place")
+
+
+def plan_sources(sized: DataFrame, weights: Sequence[float]) -> DataFrame:
+    """One row per source: its number, size, target, how often its words are wanted, and its number of groups."""
+    sources = _ranked(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("rows")))
+    turns = F.array(*(F.lit(float(w)) for w in weights))
+    sources = stored(sources.withColumn("weight", F.get(turns, F.col("source_no") % len(weights))), "weighted-sources")
+    wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    return share_targets(sources).select("source_no", "source", "source_size", "target", wanted.alias("wanted"),
+                                         F.ceil(F.col("rows") / GROUP_ROWS).alias("groups"))
 
 
 def round_in_pairs(sizes: np.ndarray, chances: np.ndarray, draws: np.ndarray) -> np.ndarray:
@@ -100,7 +119,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
     """Choose how often each document is taken so that every source comes near its target.
 
     Sources in code-point order, null last, weigh ``weights``, repeating, and share the total
-    number of words; see ``share_targets``. The list of sources is expected to fit in memory.
+    number of words; see ``share_targets``.
 
     Returns one row per row of ``docs``: ``doc_id``, ``source``, ``size`` (words),
     ``source_size``, ``target`` (words wanted of the source), ``copies`` (0 to 3) and ``text_hash``
@@ -108,16 +127,9 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
     without words, null texts included, are never taken. Repeated rows and null ids are drawn
     for like any other row. Other columns are ignored.
     """
-    spark = docs.sparkSession
     sized = stored(docs.select(F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"),
                                word_count(F.col(text_col)).alias("size"), F.xxhash64(text_col).alias("text_hash")), "sizes")
-    totals = sized.groupBy("source").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("rows")).collect()
-    totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
-    targets = share_targets([r["size"] for r in totals], [weights[i % len(weights)] for i in range(len(totals))])
-    plan = spark.createDataFrame(
-        [(i, r["source"], r["size"], t, t / r["size"] if r["size"] else 0.0, -(-r["rows"] // GROUP_ROWS))
-         for i, (r, t) in enumerate(zip(totals, targets))],
-        "source_no int, source string, source_size long, target double, wanted double, groups long")
+    plan = stored(plan_sources(sized, weights), "source-plan")
 
     keys = plan.select("source_no", F.col("source").alias("_source"), "wanted", "groups")
     sure = F.floor(F.col("wanted") + EXACT).cast("int")
@@ -129,7 +141,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), seed: int
 
     is_open = (F.col("chance") > EXACT) & (F.col("chance") < 1 - EXACT)
     settled, rows = rows.where(~is_open), rows.where(is_open)
-    groups = -(-max((r["rows"] for r in totals), default=1) // GROUP_ROWS)
+    groups = plan.agg(F.max("groups")).first()[0] or 1
     while True:
         rounded = stored(_round(rows, seed), "rounded")
         if groups == 1:

@@ -1,15 +1,33 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
-from pricebands.llm.mixing import mix_sources, round_in_pairs, share_targets, take_mix
+from pricebands.llm.mixing import mix_sources, plan_sources, round_in_pairs, share_targets, take_mix
 from tests.llm.odd_rows import documents, no_documents, rows
 
 
-def test_full_sources_pass_their_excess_on():
-    assert share_targets([10, 1000, 1000], [5, 2, 1]) == [30.0, 1980 * 2 / 3, 660.0]
-    assert share_targets([0, 10], [5, 2]) == [0.0, 10.0]
-    assert share_targets([], []) == []
+def test_full_sources_pass_their_excess_on(spark):
+    def targets(*sources):
+        rows = spark.createDataFrame([(i, *s) for i, s in enumerate(sources)], "i long, source_size long, weight double")
+        return [r["target"] for r in share_targets(rows).orderBy("i").collect()]
+
+    assert targets((10, 5.0), (1000, 2.0), (1000, 1.0)) == [30.0, 1980 * 2 / 3, 660.0]
+    # What the first source leaves fills the second one.
+    assert targets((10, 8.0), (60, 2.0), (930, 1.0)) == [30.0, 180.0, 790.0]
+    assert targets((0, 5.0), (10, 2.0)) == [0.0, 10.0]
+    assert targets((0, 5.0)) == [0.0] and targets() == []
+
+
+def test_sources_are_weighed_in_code_point_order(spark):
+    names = [None, "", "Z", "a", "é", "\uffee", "\U0001f600", *(f"s{i:03}" for i in range(300))]
+    sized = spark.createDataFrame([(n, 7) for n in names], "source string, size long").repartition(9)
+    expected = {n: i for i, n in enumerate(sorted(names[1:]) + [None])}
+    plan = plan_sources(sized, (5, 2, 1)).collect()
+    assert {r["source"]: r["source_no"] for r in plan} == expected
+    shares = {r["source"]: r["target"] for r in plan}
+    assert sum(shares.values()) == pytest.approx(7 * len(names))
+    assert [shares[n] / shares["a"] for n in ("", "Z", "s000")] == pytest.approx([5, 2, 5])
 
 
 def test_pairs_keep_the_expected_words():
