@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from importlib import resources
 
-_PARTS = {"clean": "_clean_listings.sql", "band": "_band_stages.sql"}
+_PARTS = {
+    "clean": "_clean_listings.sql", "band": "_band_stages.sql", "variants": "_variant_bands.sql",
+    "months": "_monthly_bands.sql", "states": "_listing_states.sql",
+}
 # Which shared stages each statement builds on.
 _NEEDS = {
     "price_band_report": ("clean", "band"),
@@ -21,7 +24,28 @@ _NEEDS = {
     "band_scores": ("clean", "band"),
     "error_summary": ("clean", "band"),
     "weighted_mean_check": ("clean",),
-    "variant_recency_band": ("clean",),
+    "band_error_by_family": ("clean", "band"),
+    "worst_bands_top_k": ("clean", "band"),
+    "variant_recency_band": ("clean", "variants"),
+    "family_price_band": ("clean", "variants"),
+    "band_calibration": ("clean", "variants"),
+    "listing_price_position": ("clean", "variants"),
+    "storage_upgrade_premium": ("clean", "variants"),
+    "pooled_variant_bands": ("clean", "variants"),
+    "blocklist_term_candidates": ("clean", "variants"),
+    "time_on_market_by_position": ("clean", "variants", "states"),
+    "monthly_band_history": ("clean", "months"),
+    "band_month_over_month": ("clean", "months"),
+    "band_drift_alerts": ("clean", "months"),
+    "band_backtest": ("clean", "months"),
+    "stream_bargain_alerts": ("clean", "months"),
+    "market_price_index": ("clean",),
+    "stream_clean_counts": ("clean",),
+    "stream_monthly_variant_stats": ("clean",),
+    "listing_variant_recovery": ("states",),
+    "listing_changes_upsert": ("states",),
+    "stream_withdrawal_alerts": ("states",),
+    "stream_price_drop_alerts": ("states",),
     "variant_price_quantiles": ("clean",),
     "monthly_variant_price": ("clean",),
     "price_histogram": ("clean",),

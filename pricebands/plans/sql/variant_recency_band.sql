@@ -1,18 +1,2 @@
 -- Trimmed recency-weighted band of every variant from clean listings.
-WITH a AS (SELECT max(created_at) AS a FROM clean),
-w AS (
-  SELECT phone_model_id, price, exp(-1e-1 * ((year(a) - year(created_at)) * 12 + month(a) - month(created_at))) AS weight
-  FROM clean, a
-), lim AS (
-  SELECT phone_model_id,
-         round_even(sum(price * weight) / sum(CASE WHEN weight IS NOT NULL THEN 1e0 END * weight) - 2e0 * stddev_samp(price), 0) AS lo,
-         round_even(sum(price * weight) / sum(weight) + 2e0 * stddev_samp(price), 0) AS hi
-  FROM w GROUP BY phone_model_id
-), kept AS (
-  SELECT w.* FROM w JOIN lim USING (phone_model_id) WHERE price BETWEEN lo AND hi
-)
-SELECT phone_model_id,
-       round_even(round_even(sum(price * weight) / sum(weight), 0) - 8e-1 * stddev_samp(price), 0) AS lower_bound,
-       round_even(round_even(sum(price * weight) / sum(weight), 0) + 12e-1 * stddev_samp(price), 0) AS upper_bound,
-       CAST(count(*) AS BIGINT) AS preprocess_posts_count
-FROM kept GROUP BY phone_model_id
+SELECT * FROM variant_bands

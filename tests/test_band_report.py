@@ -2,13 +2,14 @@
 
 import pytest
 
-from pricebands.plans import queries
+from pricebands.plans import queries, stream_queries
 from pricebands.plans.oracle import needs_targets, reference_queries, reference_sql
 from tests.compare import assert_same_bag, duckdb_rows
 
 
 def _check(spark, data_dir, name):
-    df = getattr(queries, name)(spark, data_dir)
+    query = getattr(queries, name, None) or getattr(stream_queries, name)
+    df = query(spark, data_dir)
     cols, expected = duckdb_rows(reference_sql(name), data_dir)
     assert df.columns == cols
     assert_same_bag([tuple(r) for r in df.collect()], expected, cols)
