@@ -6,7 +6,8 @@ import time
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from pricebands.config import DEFAULT_CONFIG, BandConfig
 from pricebands.operators.bands import REPORT_COLUMNS
@@ -97,10 +98,11 @@ def write_band_report(spark: SparkSession, inputs: BandInputs, output_dir: str,
     start = time.time()
     run = StagedBandRun(spark, inputs, work_dir, cfg, stop_after) if work_dir else BandRun(inputs, cfg)
     folder = f"{output_dir.rstrip('/')}/{REPORT_FOLDER}"
-    report = run.report
-    write_report_csv(report, folder)
+    # The rows are counted while they are written.
+    written = Observation()
+    write_report_csv(run.report.observe(written, F.count(F.lit(1)).alias("rows")), folder)
     summary = run.summary.first()
-    return JobResult(True, summary["mean_error"], summary["std"], report.count(), time.time() - start)
+    return JobResult(True, summary["mean_error"], summary["std"], written.get["rows"], time.time() - start)
 
 
 def run_band_job(spark: SparkSession, input_dir: str, output_dir: str, cfg: BandConfig = DEFAULT_CONFIG,
