@@ -3,7 +3,8 @@
 Prefix sums over the tokens of a conversation's turns cut it into spans of whole turns. Each span
 becomes one window: the system turn first, then the last turns of the span before as history, as
 far as they fit, then the turns of the span. All of it stays within one budget. The loss mask covers the texts of assistant turns,
-but not where they are repeated as history, so every answer is learnt once.
+but not where they are repeated as history, so every answer is learnt once. The turns are sorted and
+stored once; windows are then worked out from their sizes, and the texts join them at the end.
 
 A turn is written as ``<turn ROLE>TEXT</turn>`` and a line break. ``&``, ``<`` and ``>`` inside
 roles and texts are written as ``&amp;``, ``&lt;`` and ``&gt;``, so nothing that a text says can
@@ -17,11 +18,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebands.llm.storage import stored
+
 # How marks inside texts are written; read back in reverse order.
 ESCAPES = (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"))
 TURN = "<turn ([^<>]*)>([^<>]*)</turn>\\n"
 # Scripts without spaces between words.
 UNSPACED = "".join(f"\\p{{Is{script}}}" for script in ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar"))
+# These scripts begin at U+0E00, so most characters need no look at their script.
+PIECE = (f"[\\p{{L}}\\p{{N}}&&[\\x00-\\x{{DFF}}[^{UNSPACED}]]]++|[^\\s\\p{{L}}\\p{{N}}]"
+         f"|[\\x{{E00}}-\\x{{10FFFF}}&&[{UNSPACED}]]")
 # Turns whose tokens are summed in one task; longer conversations are summed in parts.
 PART_TURNS = 256
 
@@ -43,7 +49,7 @@ def count_pieces(text: Column) -> Column:
 
     In scripts that put no spaces between words, each character counts.
     """
-    return F.regexp_count(text, F.lit(f"[{UNSPACED}]|[\\p{{L}}\\p{{N}}&&[^{UNSPACED}]]+|[^\\s\\p{{L}}\\p{{N}}]"))
+    return F.regexp_count(text, F.lit(PIECE))
 
 
 def format_windows(turns: DataFrame, window_tokens: int = 1024, history_tokens: int = 512,
@@ -62,47 +68,57 @@ def format_windows(turns: DataFrame, window_tokens: int = 1024, history_tokens:
     a null conversation form one. Other columns are ignored.
     """
     rows = turns.select(
-        F.struct(F.col(conv_col).alias("id")).alias("conv"), F.col(turn_col).alias("turn"),
-        F.coalesce(F.col(role_col), F.lit("")).alias("role"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-        F.struct(F.floor(F.col(turn_col) / PART_TURNS).alias("no")).alias("part"))
-    rows = rows.withColumn("size", tokens(F.col("text")))
-
-    # Turns and tokens before each turn: those in earlier parts, and those in its own part.
-    earlier = Window.partitionBy("conv").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy("conv", "part").agg(F.count(F.lit(1)).alias("_turns"), F.sum("size").alias("_size")).select(
-        "conv", "part", F.coalesce(F.sum("_turns").over(earlier), F.lit(0)).alias("turns_before"),
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("size_before"))
+        F.struct(F.col(conv_col).alias("id")).alias("conv"), F.struct(F.floor(F.col(turn_col) / PART_TURNS).alias("no")).alias("part"),
+        F.col(turn_col).alias("turn"), F.coalesce(F.col(role_col), F.lit("")).alias("role"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     in_part = Window.partitionBy("conv", "part").orderBy("turn", "role", "text")
-    rows = rows.withColumns({"place": F.row_number().over(in_part),
-                             "upto": F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0))})
+    rows = rows.withColumn("size", tokens(F.col("text"))).withColumns({
+        "nth": F.row_number().over(in_part), "upto": F.sum("size").over(in_part.rowsBetween(Window.unboundedPreceding, 0))})
+    rows = stored(rows.drop("turn"), "turns")
+    placed = _place_turns(rows.drop("text"), window_tokens, history_tokens)
+    texts = rows.select("conv", "part", "nth", "role", "text")
+    return _written(placed.join(texts, ["conv", "part", "nth"]))
+
+
+def _place_turns(rows: DataFrame, window_tokens: int, history_tokens: int) -> DataFrame:
+    """The windows of each turn, worked out from sizes alone; a turn that is repeated has several rows."""
+    # What earlier parts hold, and what the system turn leaves of a window.
+    by_part = Window.partitionBy("conv").orderBy("part")
+    earlier = by_part.rowsBetween(Window.unboundedPreceding, -1)
+    opening = F.first("opening").over(by_part)
+    left = F.when(opening["role"] == "system", F.greatest(F.lit(window_tokens) - opening["size"], F.lit(window_tokens // 2)))
+    parts = rows.groupBy("conv", "part").agg(
+        F.count(F.lit(1)).alias("turns"), F.sum("size").alias("tokens"), F.min_by(F.struct("role", "size"), "nth").alias("opening"))
+    parts = parts.select("conv", "part", F.coalesce(F.sum("turns").over(earlier), F.lit(0)).alias("turns_before"),
+                         F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("tokens_before"),
+                         F.coalesce(left, F.lit(window_tokens)).alias("room"))
+    end = F.col("tokens_before") + F.col("upto")
     rows = rows.join(parts, ["conv", "part"]).select(
-        "conv", "role", "text", (F.col("turns_before") + F.col("place")).alias("place"),
-        (F.col("size_before") + F.col("upto") - F.col("size")).alias("start"), (F.col("size_before") + F.col("upto")).alias("end"))
+        "conv", "part", "nth", (F.col("turns_before") + F.col("nth")).alias("place"), (end - F.col("size")).alias("start"),
+        end.alias("end"), "room", F.col("role").alias("by"))
 
     # What the system turn leaves is the length of a stretch. Of the turns that start in one stretch only the
     # last can reach beyond it; if they are too long together, that turn gets a span of its own.
-    is_system = (F.col("place") == 1) & (F.col("role") == "system")
-    left = F.greatest(F.lit(window_tokens) - (F.col("end") - F.col("start")), F.lit(window_tokens // 2))
-    room = rows.where(is_system).select("conv", left.alias("room"))
-    rows = rows.join(room, "conv", "left").withColumn("room", F.coalesce("room", F.lit(window_tokens)))
     rows = rows.withColumn("stretch", F.floor(F.col("start") / F.col("room")))
     stretches = rows.groupBy("conv", "stretch").agg((F.max("end") - F.min("start") > F.max("room")).alias("too_long"))
     beyond = F.col("end") > (F.col("stretch") + 1) * F.col("room")
-    rows = rows.join(stretches, ["conv", "stretch"]).withColumn(
-        "span", 2 * F.col("stretch") + F.when(F.col("too_long") & beyond, 1).otherwise(0)).drop("stretch", "too_long")
+    span = 2 * F.col("stretch") + F.when(F.col("too_long") & beyond, 1).otherwise(0)
+    rows = stored(rows.join(stretches, ["conv", "stretch"]).select(
+        "conv", "part", "nth", "place", "start", "end", "room", span.alias("span"),
+        ((F.col("place") == 1) & (F.col("by") == "system")).alias("is_system")), "spans")
 
     spans = rows.groupBy("conv", "span").agg(F.max("end").alias("span_end"), (F.max("room") - F.max("end") + F.min("start")).alias("spare"))
     in_order = Window.partitionBy("conv").orderBy("span")
     spans = spans.withColumns({"next": F.lead("span").over(in_order), "next_spare": F.lead("spare").over(in_order)}).drop("spare")
     fits = F.col("span_end") - F.col("start") <= F.least(F.col("next_spare"), F.lit(history_tokens))
-    is_history = F.col("next").isNotNull() & fits & ~is_system
+    is_history = F.col("next").isNotNull() & fits & ~F.col("is_system")
     own = F.struct(F.col("span").alias("window"), F.lit(False).alias("repeated"))
     again = F.struct(F.col("next").alias("window"), F.lit(True).alias("repeated"))
-    placed = rows.join(spans, ["conv", "span"]).select(
-        "conv", "place", "role", "text", F.inline(F.when(is_history, F.array(own, again)).otherwise(F.array(own))))
-    system = rows.where(is_system).withColumnRenamed("span", "first").join(spans, "conv").where(F.col("span") > F.col("first")).select(
-        "conv", "place", "role", "text", F.col("span").alias("window"), F.lit(True).alias("repeated"))
-    return _written(placed.unionByName(system))
+    turn = ["conv", "part", "nth", "place"]
+    placed = rows.join(spans, ["conv", "span"]).select(*turn, F.inline(F.when(is_history, F.array(own, again)).otherwise(F.array(own))))
+    system = rows.where("is_system").withColumnRenamed("span", "first").join(spans, "conv").where(F.col("span") > F.col("first")).select(
+        *turn, F.col("span").alias("window"), F.lit(True).alias("repeated"))
+    return placed.unionByName(system)
 
 
 def _written(turns: DataFrame) -> DataFrame:
