@@ -9,6 +9,7 @@ instead of every listing of a hot group.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -266,30 +267,32 @@ def worst_bands(report: DataFrame, k: int = 20) -> DataFrame:
 
 
 def listing_null_profile(posts: DataFrame) -> DataFrame:
-    """Missing, blank and distinct values of every listing column, over all rows."""
+    """Missing, blank and distinct values of every listing column, over all rows.
+
+    Each column is grouped by itself, so a task holds the values of one column and no others.
+    """
     from pricebands.functions.text import strip_whitespace
     from pyspark.sql import types as T
 
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(posts.schema.fields):
-        c = F.col(f.name)
-        missing = c.isNull()
-        value = c
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            missing = missing | F.isnan(c)
+    def profile(name: str, dtype: T.DataType) -> DataFrame:
+        c = F.col(name)
+        value, blank = c, F.lit(False)
+        if isinstance(dtype, (T.DoubleType, T.FloatType)):
             value = F.when(~F.isnan(c), c)
-        blank = F.lit(0)
-        if isinstance(f.dataType, T.StringType):
-            blank = F.count_if(c.isNotNull() & (strip_whitespace(c) == ""))
+        if isinstance(dtype, T.StringType):
+            blank = strip_whitespace(c) == ""
             value = F.unhex(F.md5(c))  # long texts are told apart by a digest
-        aggs += [F.count_if(missing).alias(f"n{i}"), blank.alias(f"b{i}"), F.count_distinct(value).alias(f"d{i}")]
-    wide = posts.agg(*aggs)
-    rows = [
-        F.struct(F.lit(f.name).alias("column_name"), F.col("_rows").alias("rows"), F.col(f"n{i}").alias("nulls"),
-                 F.col(f"b{i}").cast("bigint").alias("blanks"), F.col(f"d{i}").alias("distinct_values"))
-        for i, f in enumerate(posts.schema.fields)
-    ]
-    return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+        values = posts.groupBy(value.alias("value")).agg(F.count(F.lit(1)).alias("n"), F.count_if(blank).alias("blank"))
+
+        def total(rows: Column) -> Column:
+            return F.coalesce(F.sum(rows), F.lit(0))
+
+        return values.agg(
+            F.lit(name).alias("column_name"), total(F.col("n")).alias("rows"),
+            total(F.when(F.col("value").isNull(), F.col("n"))).alias("nulls"),
+            total(F.col("blank")).alias("blanks"), F.count("value").alias("distinct_values"))
+
+    return reduce(DataFrame.unionByName, [profile(f.name, f.dataType) for f in posts.schema.fields])
 
 
 def duplicate_listings(posts: DataFrame) -> DataFrame:
