@@ -309,5 +309,9 @@ def duplicate_listings(posts: DataFrame) -> DataFrame:
 
 
 def dedup_listings(posts: DataFrame) -> DataFrame:
-    """One row per listing id; copies of a listing are identical, so any one is kept."""
-    return posts.dropDuplicates(["post_id"])
+    """One row per listing id; copies of a listing are identical, so any one is kept.
+
+    Listings are dealt out by id first. They are then sorted once, in partitions of the size that Spark
+    aims at, and not also in the larger ones that it reads.
+    """
+    return posts.repartition("post_id").dropDuplicates(["post_id"])

@@ -38,3 +38,9 @@ def test_profile_groups_each_column_by_itself(spark):
         "internal_memory": (5, 5, 0, 0), "price": (5, 2, 0, 2), "is_original": (5, 1, 0, 2), "description": (5, 1, 2, 2),
         "created_at": (5, 1, 0, 1)}
     assert {tuple(r)[1:] for r in listing_null_profile(_posts(spark, [])).collect()} == {(0, 0, 0, 0)}
+
+
+def test_listings_are_dealt_out_before_copies_are_dropped(spark):
+    found = dedup_listings(_posts(spark, [_post(i % 7) for i in range(20)]))
+    assert "RepartitionByExpression [post_id" in _plan(found)
+    assert sorted(found.collect()) == sorted(_posts(spark, [_post(i) for i in range(7)]).collect())
