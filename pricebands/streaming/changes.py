@@ -51,10 +51,13 @@ def withdrawal_alerts(stream: DataFrame, table: str, checkpoint: str) -> None:
 
 
 def alert_rows(listings: DataFrame, withdrawn: DataFrame) -> DataFrame:
-    """One alert per withdrawn listing, dated by its earliest withdrawal in any batch."""
-    base = listings.dropDuplicates(["post_id"]).select("post_id", KEY, "created_at")
+    """One alert per withdrawn listing, dated by its earliest withdrawal in any batch.
+
+    Copies of a listing are dropped after the join, when only the withdrawn ones are left.
+    """
     alerts = withdrawn.groupBy("post_id").agg(F.min("deleted_at").alias("deleted_at"))
-    return base.join(alerts, "post_id", "inner").select("post_id", KEY, "created_at", "deleted_at")
+    found = listings.select("post_id", KEY, "created_at").join(alerts, "post_id", "inner")
+    return found.dropDuplicates(["post_id"]).select("post_id", KEY, "created_at", "deleted_at")
 
 
 def collect_changes(stream: DataFrame, table: str, checkpoint: str) -> None:

@@ -44,3 +44,11 @@ def test_listings_are_dealt_out_before_copies_are_dropped(spark):
     found = dedup_listings(_posts(spark, [_post(i % 7) for i in range(20)]))
     assert "RepartitionByExpression [post_id" in _plan(found)
     assert sorted(found.collect()) == sorted(_posts(spark, [_post(i) for i in range(7)]).collect())
+
+
+def test_alerts_drop_copies_of_withdrawn_listings_only(spark):
+    gone = spark.createDataFrame([(1, T0), (1, T0 - dt.timedelta(1)), (9, T0)], "post_id long, deleted_at timestamp_ntz")
+    found = alert_rows(_posts(spark, [_post(1), _post(1), _post(2)]), gone)
+    plan = _plan(found)
+    assert plan.index("Aggregate") < plan.index("Join")
+    assert [tuple(r) for r in found.collect()] == [(1, 1, T0, T0 - dt.timedelta(1))]
