@@ -61,12 +61,15 @@ def relisted_phones(listings: DataFrame, changes: DataFrame) -> DataFrame:
     posts = checkpoint_small(posts.join(gone, "post_id", "left"))
     withdrawn = posts.where(F.col("_gone").isNotNull()).select(
         *GROUP, "post_id", F.col("_gone").alias("at"), F.lit(True).alias("opens"), _place("_gone", 0, "post_id", 1).alias("place"))
+    # Only listings that follow the first withdrawal of their phone can pair, which leaves few of them.
+    first = withdrawn.groupBy(*GROUP).agg(F.min("at").alias("_first"))
+    later = checkpoint_small(posts.join(first, GROUP).where(F.col("created_at") >= F.col("_first")).drop("_first"))
 
     # A few changes are dated before their listing, which must not follow itself. Such a listing is moved right
     # before its own withdrawal, where it closes what an earlier one opened.
-    moved = posts.select("post_id").limit(0)
+    moved = later.select("post_id").limit(0)
     while True:
-        new = posts.where(F.col("created_at").isNotNull()).join(moved.withColumn("_moved", F.lit(True)), "post_id", "left").select(
+        new = later.join(moved.withColumn("_moved", F.lit(True)), "post_id", "left").select(
             *GROUP, "post_id", F.col("created_at").alias("at"), F.lit(False).alias("opens"),
             F.when(F.col("_moved"), _place("_gone", 0, "post_id", 0)).otherwise(_place("created_at", 1, "post_id", 0)).alias("place"))
         pairs = checkpoint_small(_pair_brackets(withdrawn.unionByName(new)))

@@ -52,3 +52,15 @@ def test_alerts_drop_copies_of_withdrawn_listings_only(spark):
     plan = _plan(found)
     assert plan.index("Aggregate") < plan.index("Join")
     assert [tuple(r) for r in found.collect()] == [(1, 1, T0, T0 - dt.timedelta(1))]
+
+
+def test_only_listings_after_a_withdrawal_are_paired(spark, monkeypatch):
+    from pricebands.operators import relisting
+
+    seen, pair = [], relisting._pair_brackets
+    monkeypatch.setattr(relisting, "_pair_brackets", lambda events: seen.append(events.count()) or pair(events))
+    at = lambda d: T0 + dt.timedelta(d)
+    posts = _posts(spark, [_post(1, "x", at(0)), _post(2, "x", at(3)), *[_post(i, f"other {i}", at(5)) for i in range(3, 40)]])
+    changes = spark.createDataFrame([(1, 1, at(2), None, None, None, True)], SCHEMAS["post_changes"])
+    assert [tuple(r) for r in relisted_phones(posts, changes).collect()] == [(1, 2, 1, 1.0)]
+    assert seen == [2]
