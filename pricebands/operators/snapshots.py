@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pricebands.config import DEFAULT_CONFIG, BandConfig
 from pricebands.functions.expressions import exp_decay
 from pricebands.operators.bands import recency_band
-from pricebands.operators.changes import distinct_changes
 from pricebands.operators.history import month_index, month_of_index
 from pricebands.operators.stats import row_count
 
@@ -21,27 +20,26 @@ def month_end_snapshots(listings: DataFrame, changes: DataFrame, first_month: in
 
     Each listing's history is cut into intervals in which one state holds (its own values until
     its first change, then each change until the next one); every interval is expanded to the
-    month ends it covers, so the work is proportional to the output.
+    month ends it covers, so the work is proportional to the output. Listings and changes are
+    brought together once, as one time line for each listing.
     """
-    base = listings.dropDuplicates(["post_id"]).where(F.col("created_at").isNotNull())
-    ch = distinct_changes(changes).join(base.select("post_id"), "post_id", "left_semi")
-    w = Window.partitionBy("post_id").orderBy("changed_at", "change_id")
-    ch = ch.withColumns({"_next": F.lead("changed_at").over(w), "_first": F.row_number().over(w) == 1})
-    states = ch.select(
-        "post_id", F.col("changed_at").alias("_from"), "_next", "price", "is_original", "is_deleted"
-    )
-    firsts = ch.where("_first").select("post_id", F.col("changed_at").alias("_first_change"))
-    initial = base.join(firsts, "post_id", "left").select(
-        "post_id", F.lit(None).cast("timestamp_ntz").alias("_from"), F.col("_first_change").alias("_next"),
-        "price", "is_original", F.lit(False).alias("is_deleted"),
-    )
-    spans = initial.unionByName(states).join(base.select("post_id", KEY, "created_at"), "post_id", "inner")
+    own = listings.where(F.col("created_at").isNotNull()).select(
+        "post_id", KEY, "created_at", F.lit(None).cast("timestamp_ntz").alias("_from"), F.lit(None).cast("long").alias("change_id"),
+        "price", "is_original", F.lit(False).alias("is_deleted"))
+    later = changes.select("post_id", F.col("changed_at").alias("_from"), "change_id", "price", "is_original", "is_deleted")
+    line = Window.partitionBy("post_id").orderBy("_from", "change_id")  # the listing itself comes first
+    so_far = line.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    event = F.struct("_from", "change_id")
+    spans = own.unionByName(later, allowMissingColumns=True).select(
+        "post_id", "price", "is_original", "is_deleted", "_from", event.alias("_event"), F.lead(event).over(line).alias("_then"),
+        *[F.first(c).over(so_far).alias(c) for c in (KEY, "created_at")])
+    # Of copies, the last one holds. Changes of unknown listings have no date of posting.
+    spans = spans.where(F.col("created_at").isNotNull() & ~F.col("is_deleted") & ~F.col("_event").eqNullSafe(F.col("_then")))
     start = F.greatest(
         F.coalesce(month_index("_from"), F.lit(first_month)), month_index("created_at"), F.lit(first_month)
     )
-    stop = F.least(F.coalesce(month_index("_next") - 1, F.lit(last_month)), F.lit(last_month))
-    live = spans.where(~F.col("is_deleted") & (start <= stop))
-    out = live.select("post_id", KEY, "price", "is_original", F.explode(F.sequence(start, stop)).alias("_m"))
+    stop = F.least(F.coalesce(month_index("_then._from") - 1, F.lit(last_month)), F.lit(last_month))
+    out = spans.where(start <= stop).select("post_id", KEY, "price", "is_original", F.explode(F.sequence(start, stop)).alias("_m"))
     return out.select(month_of_index("_m").alias("snapshot_month"), "post_id", KEY, "price", "is_original")
 
 

@@ -522,8 +522,15 @@ def monthly_listing_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     _, last = _month_span(posts.select("created_at").unionByName(changes.select(F.col("changed_at").alias("created_at"))), "created_at")
     snaps = month_end_snapshots(posts, changes, first, last)
     folder = run_folder(spark, "snapshots")
-    (snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_month").parquet(folder))
+    # With a file open for each month, a task needn't sort its rows by month before it writes them.
+    open_files = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(open_files)
+    spark.conf.set(open_files, last - first + 2)  # at the limit itself, Spark begins to sort
+    try:
+        (snaps.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("snapshot_month").parquet(folder, compression="zstd"))
+    finally:
+        spark.conf.set(open_files, before)
     return spark.read.parquet(folder).select("snapshot_month", "post_id", KEY, "price", "is_original")
 
 

@@ -54,6 +54,21 @@ def test_alerts_drop_copies_of_withdrawn_listings_only(spark):
     assert [tuple(r) for r in found.collect()] == [(1, 1, T0, T0 - dt.timedelta(1))]
 
 
+def test_snapshots_join_listings_and_changes_once(spark):
+    day = lambda month, d: dt.datetime(2025, month, d)
+    posts = [_post(1, at=day(1, 3)), _post(1, at=day(1, 3)), _post(2, at=day(2, 3), variant=None), _post(3, at=None), _post(4, at=day(3, 1))]
+    changes = [(1, 1, day(2, 4), 7.0, False, None, False), (1, 1, day(2, 4), 7.0, False, None, False), (2, 1, day(2, 4), 8.0, None, None, False),
+               (3, 1, day(4, 1), None, None, None, True), (4, 3, day(2, 1), 5.0, True, None, False), (5, 8, day(2, 1), 5.0, True, None, False),
+               (6, 4, day(1, 1), 9.0, True, None, False)]
+    first = 2025 * 12
+    found = month_end_snapshots(_posts(spark, posts), spark.createDataFrame(changes, SCHEMAS["post_changes"]), first, first + 3)
+    assert "Join" not in _plan(found)
+    month = lambda m: dt.date(2025, m, 1)
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([
+        (month(1), 1, 1, 1.0, True), (month(2), 1, 1, 8.0, None), (month(3), 1, 1, 8.0, None),
+        *((month(m), 2, None, 2.0, True) for m in (2, 3, 4)), *((month(m), 4, 1, 9.0, True) for m in (3, 4))], key=str)
+
+
 def test_only_listings_after_a_withdrawal_are_paired(spark, monkeypatch):
     from pricebands.operators import relisting
 
