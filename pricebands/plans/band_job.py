@@ -35,9 +35,10 @@ class BandRun:
     """
 
     def __init__(self, inputs: BandInputs, cfg: BandConfig = DEFAULT_CONFIG, validate: bool = True,
-                 materialize: bool = True):
+                 materialize: bool = True, counted: DataFrame | None = None):
         self.inputs = inputs
         self.cfg = cfg
+        self.counted = counted
         self.materialize = materialize
         self._cache: dict[str, DataFrame] = {}
         if validate:
@@ -55,13 +56,16 @@ class BandRun:
     def listings(self) -> DataFrame:
         """Listings of targeted variants, counted by quality, variant, family, price and month.
 
-        This is the one scan of the listings; every later stage works on the counts.
+        This is the one scan of the listings; every later stage works on the counts. If another
+        run has ``counted`` them for these variants and more, its counts are taken.
         """
         def build():
             cfg = self.cfg
             variants = self.targets.select(KEY).distinct()
             if self.target_rows <= cfg.broadcast_max_rows:
                 variants = F.broadcast(variants)
+            if self.counted is not None:
+                return self.counted.join(variants, KEY, "left_semi")
             posts = self.inputs.market_posts.where(F.col(KEY).isNotNull()).join(variants, KEY, "left_semi")
             cols = [F.when(F.col("_clean"), F.col(c)).alias(c) for c in ("phone_id", "price", "created_at")]
             counts = count_listings(
@@ -154,6 +158,9 @@ class BandRun:
 
 
 def plan_band_run(inputs: BandInputs, cfg: BandConfig = DEFAULT_CONFIG, validate: bool = True,
-                  materialize: bool = True) -> BandRun:
-    """Declare the band job over ``inputs``."""
-    return BandRun(inputs, cfg, validate, materialize)
+                  materialize: bool = True, counted: DataFrame | None = None) -> BandRun:
+    """Declare the band job over ``inputs``.
+
+    ``counted`` may hold the ``listings`` of a run over the same listings that had all these targets.
+    """
+    return BandRun(inputs, cfg, validate, materialize, counted)

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from dataclasses import replace
 from functools import reduce
-from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricebands.config import DEFAULT_CONFIG, BandConfig
-from pricebands.functions.text import name_key
+from pricebands.functions.text import first_term, name_key
 from pricebands.operators.catalogue import unmatched_targets
 from pricebands.operators.changes import apply_changes
 from pricebands.operators.market import recover_variants
 from pricebands.plans.band_job import plan_band_run
+from pricebands.plans.materialize import checkpoint_small
 from pricebands.sources.tables import BandInputs
 
 KEY = "phone_model_id"
@@ -49,21 +49,33 @@ def with_respelt_targets(inputs: BandInputs, cfg: BandConfig = DEFAULT_CONFIG) -
     return inputs.price_targets.unionByName(missing.join(catalogue, same).select(*inputs.price_targets.columns))
 
 
+def _only_blocked_terms(rows: DataFrame, cfg: BandConfig) -> DataFrame:
+    """``rows`` with each description cut to the first blocked term in it, which is all that the quality rules look for."""
+    return rows.withColumn("description", first_term("description", cfg.blocked_terms))
+
+
 def repair_effects(inputs: BandInputs, changes: DataFrame, cfg: BandConfig = DEFAULT_CONFIG) -> DataFrame:
     """The error summary of the band job for each combination of three repairs.
 
     ``current`` applies edits and withdrawals, ``recovered`` finds lost variants and ``respelt`` the
     catalogue's spelling of targets. Raises ValueError when a kept target bound is not a whole number.
+
+    Edits are applied once. Respelt targets include the others, so both runs over the same listings
+    share one count of them.
     """
+    respelt_targets = checkpoint_small(with_respelt_targets(inputs, cfg))
+    delivered = _only_blocked_terms(inputs.market_posts, cfg)
     rows = []
-    for current, recovered, respelt in product((False, True), repeat=3):
-        posts = inputs.market_posts
+    for current in (False, True):
+        posts = delivered
         if current:
-            posts = apply_changes(posts, changes).drop("last_changed_at")
-        if recovered:
-            posts = with_recovered_variants(posts, inputs.phone_models)
-        targets = with_respelt_targets(inputs, cfg) if respelt else inputs.price_targets
-        run = plan_band_run(replace(inputs, market_posts=posts, price_targets=targets), cfg)
-        rows.append(run.summary.select(F.lit(current).alias("current"), F.lit(recovered).alias("recovered"),
-                                       F.lit(respelt).alias("respelt"), "listings", "mean_error", "std"))
+            posts = checkpoint_small(apply_changes(delivered, _only_blocked_terms(changes, cfg)).drop("last_changed_at"))
+        for recovered in (False, True):
+            repaired = replace(inputs, market_posts=with_recovered_variants(posts, inputs.phone_models) if recovered else posts)
+            counted = None
+            for respelt in (True, False):
+                run = plan_band_run(replace(repaired, price_targets=respelt_targets) if respelt else repaired, cfg, counted=counted)
+                counted = run.listings
+                rows.append(run.summary.select(F.lit(current).alias("current"), F.lit(recovered).alias("recovered"),
+                                               F.lit(respelt).alias("respelt"), "listings", "mean_error", "std"))
     return reduce(DataFrame.unionByName, rows)

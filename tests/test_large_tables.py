@@ -79,3 +79,12 @@ def test_only_listings_after_a_withdrawal_are_paired(spark, monkeypatch):
     changes = spark.createDataFrame([(1, 1, at(2), None, None, None, True)], SCHEMAS["post_changes"])
     assert [tuple(r) for r in relisted_phones(posts, changes).collect()] == [(1, 2, 1, 1.0)]
     assert seen == [2]
+
+
+def test_repairs_apply_edits_once(spark, data_root, monkeypatch):
+    folder, calls, apply = f"{data_root}/sf0.001", [], repairs.apply_changes
+    monkeypatch.setattr(repairs, "apply_changes", lambda *a: calls.append(1) or apply(*a))
+    found = repairs.repair_effects(read_inputs(spark, folder), read_table(spark, folder, "post_changes")).collect()
+    assert len(calls) == 1 and len({tuple(r)[:3] for r in found}) == len(found) == 8
+    plain = repairs.plan_band_run(read_inputs(spark, folder)).summary.first()
+    assert next(tuple(r)[3:] for r in found if not any(tuple(r)[:3])) == pytest.approx(tuple(plain))
