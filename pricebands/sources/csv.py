@@ -144,8 +144,12 @@ def write_report_csv(report: DataFrame, folder: str) -> str:
     return folder
 
 
-def write_listings_csv(listings: DataFrame, folder: str, column_order=None) -> str:
-    """Write listings as CSV with a header: keys as decimals, booleans as True/False, NaN as NaN."""
+def write_listings_csv(listings: DataFrame, folder: str, column_order=None, rows_per_file: int = 250_000) -> str:
+    """Write listings as CSV with a header: keys as decimals, booleans as True/False, NaN as NaN.
+
+    Quoted fields may span lines, so a file can't be split and one task reads all of it. No file
+    gets more than ``rows_per_file`` rows, however many there are in all.
+    """
     order = column_order or listings.columns
     cols = []
     for name in order:
@@ -163,6 +167,7 @@ def write_listings_csv(listings: DataFrame, folder: str, column_order=None) -> s
     (
         listings.select(*cols)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", rows_per_file)
         .option("header", "true")
         .option("escape", '"')
         .option("quoteAll", "false")

@@ -28,6 +28,14 @@ def _plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch):
+    posts = _posts(spark, [_post(i) for i in range(25)]).coalesce(1)
+    write_listings_csv(posts, f"{scratch}/posts", rows_per_file=10)
+    assert len([f for f in os.listdir(f"{scratch}/posts") if f.startswith("part-")]) == 3
+    found = read_listings_csv(spark, f"{scratch}/posts")
+    assert sorted(found.collect()) == sorted(posts.collect())
+
+
 def test_profile_groups_each_column_by_itself(spark):
     nan = float("nan")
     rows = [_post(1, " "), _post(1, " "), _post(2, None), (3, None, None, "", None, nan, None, "x", None), (4, 1, 1, "", None, None, False, "x", T0)]
