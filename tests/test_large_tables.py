@@ -9,7 +9,7 @@ from pricebands.operators.analytics import dedup_listings, listing_null_profile
 from pricebands.operators.relisting import relisted_phones
 from pricebands.operators.snapshots import month_end_snapshots
 from pricebands.plans import repairs
-from pricebands.sources.csv import read_listings_csv, write_listings_csv
+from pricebands.sources.csv import CSV_FILES, CSV_HEADERS, read_csv_inputs, read_listings_csv, write_listings_csv
 from pricebands.sources.tables import SCHEMAS, read_inputs, read_table
 from pricebands.streaming.changes import alert_rows
 
@@ -36,6 +36,17 @@ def test_csv_files_hold_a_bounded_number_of_rows(spark, scratch):
     assert sorted(found.collect()) == sorted(posts.collect())
 
 
+def test_band_job_reads_tables_of_many_csv_files(spark, data_root, scratch):
+    for name, file in CSV_FILES.items():
+        written = {column: header for header, column in CSV_HEADERS.get(name, {}).items()}
+        write_listings_csv(read_table(spark, f"{data_root}/sf0.001", name).withColumnsRenamed(written), f"{scratch}/{file}", rows_per_file=500)
+    assert len([f for f in os.listdir(f"{scratch}/{CSV_FILES['market_posts']}") if f.startswith("part-")]) > 5
+    found = read_csv_inputs(spark, scratch)
+    for name in CSV_FILES:
+        expected = read_table(spark, f"{data_root}/sf0.001", name)
+        assert sorted(map(str, getattr(found, name).collect())) == sorted(map(str, expected.collect())) != []
+
+
 def test_profile_groups_each_column_by_itself(spark):
     nan = float("nan")
     rows = [_post(1, " "), _post(1, " "), _post(2, None), (3, None, None, "", None, nan, None, "x", None), (4, 1, 1, "", None, None, False, "x", T0)]
